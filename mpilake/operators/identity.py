@@ -258,12 +258,26 @@ def _decide_masters(view: DataFrame, edges: DataFrame, max_rounds: int) -> DataF
     raise RuntimeError(f"identity resolution did not converge in {max_rounds} rounds")
 
 
-def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000) -> DataFrame:
-    """Decisions (master_patient_id, source_system, source_patient_id, method, score) for a match view."""
+def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000,
+                 existing: DataFrame | None = None, offset: int = 0) -> DataFrame:
+    """Decisions (master_patient_id, source_system, source_patient_id, method, score) for a match view.
+
+    ``existing`` lists masters decided earlier (source_system, source_patient_id, master_patient_id): they
+    keep their ids and get no new decision; new masters are numbered from ``offset`` + 1.
+    """
     edges = match_edges(view, spec).checkpoint(eager=True)
     state = _decide_masters(view, edges, max_rounds)
-    masters = dense_number(state.where(F.col("st") == 1).select(*_KEY, "src_rank"), ["src_rank", "source_patient_id"], "master_no")
-    masters = masters.select(*_KEY, master_id("master_no").alias("master_patient_id"), "master_no")
+    all_masters = state.where(F.col("st") == 1).select(*_KEY, "src_rank")
+    if existing is not None:
+        old = all_masters.join(existing.select(*_KEY, "master_patient_id"), _KEY)
+        new = all_masters.join(existing.select(*_KEY), _KEY, "left_anti")
+    else:
+        old, new = None, all_masters
+    numbered = dense_number(new, ["src_rank", "source_patient_id"], "master_no")
+    masters = numbered.select(*_KEY, master_id(F.col("master_no") + F.lit(offset)).alias("master_patient_id"))
+    new_masters_only = masters
+    if old is not None:
+        masters = masters.unionByName(old.select(*_KEY, "master_patient_id"))
     master_side = masters.select(
         F.col("source_system").alias("e_source_system"),
         F.col("source_patient_id").alias("e_source_patient_id"),
@@ -294,7 +308,7 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int
         F.when(F.col("b.exact"), F.lit("exact")).otherwise(F.lit("probabilistic")).alias("method"),
         F.when(F.col("b.exact"), F.lit(1.0)).otherwise(F.col("b.score") / F.lit(1000.0)).alias("score"),
     )
-    new_masters = masters.select("master_patient_id", *_KEY, F.lit("new_master").alias("method"), F.lit(1.0).alias("score"))
+    new_masters = new_masters_only.select("master_patient_id", *_KEY, F.lit("new_master").alias("method"), F.lit(1.0).alias("score"))
     return new_masters.unionByName(linked_decisions)
 
 
@@ -303,6 +317,21 @@ def resolve_identities(records: DataFrame, spec: MatchSpec = CIN_PROFILE, max_ro
     return resolve_view(match_view(records, spec), spec, max_rounds)
 
 
+def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, offset: int,
+                        spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000) -> DataFrame:
+    """Resolve newly arrived canonical records against masters decided before them.
+
+    ``prior_masters`` are canonical records with their ``master_patient_id``; every one of them precedes every
+    arrival in the processing order. Decisions are returned for the arrivals only.
+    """
+    late = match_view(arrivals, spec).withColumn("src_rank", F.col("src_rank") + F.lit(len(SOURCE_RANK) + 1))
+    if prior_masters is None:
+        return resolve_view(late, spec, max_rounds, None, offset)
+    early = match_view(prior_masters, spec)
+    existing = prior_masters.select(*_KEY, "master_patient_id")
+    return resolve_view(early.unionByName(late), spec, max_rounds, existing, offset)
+
+
 # --- blocking, scoring and clusters as published tables --------------------------------------------------
 
 

@@ -550,3 +550,88 @@ def table_publish(spark, tables_dir):
     first = TB.publish(master_index(spark, tables_dir).records, root, name="canonical_patients")
     TB.publish(first, root, name="canonical_patients")
     return TB.read_current(spark, root)
+
+
+# --- whole pipelines --------------------------------------------------------------------------------------
+
+
+def raw_zone_extract(spark, tables_dir):
+    """Extraction job, default (full) run mode, into a fresh lake folder."""
+    from mpilake.plans import pipelines as P
+
+    return P.raw_zone_extract(spark, tables_dir, new_work_dir(spark, "lake"))
+
+
+def silver_build(spark, tables_dir):
+    from mpilake.plans import pipelines as P
+
+    return P.silver_build(spark, lambda t: read_table(spark, tables_dir, t), new_work_dir(spark, "lake"))
+
+
+def gold_build(spark, tables_dir):
+    from mpilake.plans import pipelines as P
+
+    idx = master_index(spark, tables_dir)
+    return P.gold_build(spark, lambda t: read_table(spark, tables_dir, t), idx.decisions, idx.records, idx.consent_events,
+                        new_work_dir(spark, "lake"))
+
+
+def mpi_load(spark, tables_dir):
+    from mpilake.plans import pipelines as P
+
+    return P.mpi_load(spark, tables_dir, new_work_dir(spark, "mpi"))
+
+
+def lake_resume_run(spark, tables_dir):
+    """The lake run stopped after the SILVER step, then resumed; returns the resulting GOLD events."""
+    from mpilake.plans import pipelines as P
+
+    root = new_work_dir(spark, "lake")
+    P.lake_run(spark, tables_dir, root, resume=True, stop_after="silver_build")
+    gold = P.lake_run(spark, tables_dir, root, resume=True)
+    return gold.select("encounter_id", "diagnosis_code", "patient_uuid", "master_patient_id", "admission_date", "mortality")
+
+
+# --- streams ----------------------------------------------------------------------------------------------
+
+
+def consent_state_stream(spark, tables_dir):
+    from mpilake.streaming import jobs as ST
+
+    path = table_path(tables_dir, "consent_events")
+    events = ST.open_stream(spark, path, spark.read.parquet(path).schema)
+    root = new_work_dir(spark, "consent-stream")
+    return ST.consent_state_stream(events, f"{root}/state", f"{root}/checkpoint")
+
+
+def access_audit_stream(spark, tables_dir):
+    from mpilake.streaming import jobs as ST
+
+    idx = master_index(spark, tables_dir)
+    path = table_path(tables_dir, "access_requests")
+    requests = ST.open_stream(spark, path, spark.read.parquet(path).schema)
+    root = new_work_dir(spark, "audit-stream")
+    audit = ST.access_audit_stream(requests, read_table(spark, tables_dir, "api_users"), idx.current_consent, idx.golden,
+                                   f"{root}/audit", f"{root}/checkpoint")
+    return audit.select("request_id", "user_id", "username", "endpoint", "response_status", "ip_address", "accessed_at")
+
+
+def hourly_access_counts_stream(spark, tables_dir):
+    from mpilake.streaming import jobs as ST
+
+    path = table_path(tables_dir, "access_requests")
+    requests = ST.open_stream(spark, path, spark.read.parquet(path).schema)
+    root = new_work_dir(spark, "hourly-stream")
+    return ST.hourly_access_counts_stream(requests, f"{root}/counts", f"{root}/checkpoint")
+
+
+def patient_arrival_matching(spark, tables_dir):
+    """Canonical records arrive one source register at a time (one file each) and are matched as they come."""
+    from mpilake.streaming import jobs as ST
+
+    idx = master_index(spark, tables_dir)
+    root = new_work_dir(spark, "arrivals")
+    for system in C.LAYOUTS:
+        idx.records.where(F.col("source_system") == system).coalesce(1).write.parquet(f"{root}/inbox/{C.SOURCE_RANK[system]}-{system}")
+    inbox = ST.open_stream(spark, f"{root}/inbox/*", idx.records.schema, max_files_per_trigger=1)
+    return ST.patient_arrival_matching(inbox, f"{root}/decisions", f"{root}/checkpoint")
