@@ -265,6 +265,8 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int
     ``existing`` lists masters decided earlier (source_system, source_patient_id, master_patient_id): they
     keep their ids and get no new decision; new masters are numbered from ``offset`` + 1.
     """
+    # The view feeds several self-joins; materialise it once instead of re-deriving its keys per join.
+    view = view.checkpoint(eager=True)
     edges = match_edges(view, spec).checkpoint(eager=True)
     state = _decide_masters(view, edges, max_rounds)
     all_masters = state.where(F.col("st") == 1).select(*_KEY, "src_rank")
@@ -338,7 +340,8 @@ def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, of
 def block_candidates(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
     """Every pair sharing a block key (folded-name prefix, birth date, strong id), oriented earlier -> later,
     with the first shared block kind and the unrounded Indel similarity of the lower-cased names."""
-    feats = _pair_features(candidate_pairs(match_view(records, spec), spec, "blocks"), spec)
+    view = match_view(records, spec).checkpoint(eager=True)
+    feats = _pair_features(candidate_pairs(view, spec, "blocks"), spec)
     with_lcs = _with_lcs(feats, F.lit(True))
     sim = F.when(F.col("total_len") == 0, F.lit(1.0)).otherwise(2.0 * F.col("lcs") / F.col("total_len"))
     kinds = F.when(F.col("block_rank") == 0, "prefix").when(F.col("block_rank") == 1, "birth").otherwise("cin")

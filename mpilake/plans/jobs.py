@@ -635,3 +635,19 @@ def patient_arrival_matching(spark, tables_dir):
         idx.records.where(F.col("source_system") == system).coalesce(1).write.parquet(f"{root}/inbox/{C.SOURCE_RANK[system]}-{system}")
     inbox = ST.open_stream(spark, f"{root}/inbox/*", idx.records.schema, max_files_per_trigger=1)
     return ST.patient_arrival_matching(inbox, f"{root}/decisions", f"{root}/checkpoint")
+
+
+def split_into_sources(spark, tables_dir):
+    """Each customer is one clean person (ground truth = c_custkey), placed into the three sources."""
+    people = read_table(spark, tables_dir, "customer").select(F.col("c_custkey").alias("ground_truth_id"))
+    return V.split_into_sources(people, seed=42)
+
+
+def source_freshness(spark, tables_dir):
+    """Freshness per source from the batch ledger left by an extraction run of the file sources."""
+    from mpilake.plans import pipelines as P
+
+    root = new_work_dir(spark, "lake")
+    P.raw_zone_extract(spark, tables_dir, root)
+    ledger = TB.read_current(spark, f"{root}/ledger")
+    return ING.source_freshness(ledger.where(F.col("source").isin("pharmacy", "imaging")))
