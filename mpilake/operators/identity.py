@@ -28,6 +28,7 @@ from mpilake.functions import text as T
 from mpilake.functions.similarity import lcs_length, name_term
 from mpilake.operators.canonical import SOURCE_RANK
 from mpilake.operators.numbering import dense_number, master_id
+from mpilake.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -266,6 +267,7 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int
     keep their ids and get no new decision; new masters are numbered from ``offset`` + 1.
     """
     # The view feeds several self-joins; materialise it once instead of re-deriving its keys per join.
+    checkpoint_root(view.sparkSession)
     view = view.checkpoint(eager=True)
     edges = match_edges(view, spec).checkpoint(eager=True)
     state = _decide_masters(view, edges, max_rounds)
@@ -340,6 +342,7 @@ def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, of
 def block_candidates(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
     """Every pair sharing a block key (folded-name prefix, birth date, strong id), oriented earlier -> later,
     with the first shared block kind and the unrounded Indel similarity of the lower-cased names."""
+    checkpoint_root(records.sparkSession)
     view = match_view(records, spec).checkpoint(eager=True)
     feats = _pair_features(candidate_pairs(view, spec, "blocks"), spec)
     with_lcs = _with_lcs(feats, F.lit(True))
