@@ -139,18 +139,19 @@ def _join_keys(name: str, spec: MatchSpec):
     raise ValueError(name)
 
 
-def _pairs_on(view: DataFrame, key_name: str, spec: MatchSpec) -> DataFrame:
+def _key_entry(key_name: str, spec: MatchSpec) -> Column:
+    """(kind, value) of one join key of a record, NULL when the record does not take part in that key."""
     keys, cond = _join_keys(key_name, spec)
-    side = view.where(cond).select(*[F.col(c) for c in _FIELDS], *[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-    e = side.select(*[F.col(c).alias("e_" + c) for c in side.columns])
-    l = side.select(*[F.col(c).alias("l_" + c) for c in side.columns])
-    on = [F.col(f"e__k{i}") == F.col(f"l__k{i}") for i in range(len(keys))]
-    joined = e.join(l, on=on + [_earlier("e_", "l_")], how="inner")
-    return joined.select(*[f"e_{c}" for c in _FIELDS], *[f"l_{c}" for c in _FIELDS])
+    value = F.concat_ws("\u0001", *[k.cast("string") for k in keys])
+    return F.when(cond, F.struct(F.lit(key_name).alias("kind"), value.alias("value")))
 
 
 def candidate_pairs(view: DataFrame, spec: MatchSpec, mode: str = "resolve") -> DataFrame:
-    """Record pairs (earlier e_*, later l_*) that could match (``resolve``) or share a block (``blocks``)."""
+    """Record pairs (earlier e_*, later l_*) that could match (``resolve``) or share a block (``blocks``).
+
+    Each record's join keys are exploded into (kind, value) rows and paired by one self equi-join, so all key
+    kinds share a single shuffle; a pair found through several keys is kept once.
+    """
     if mode == "blocks" or not spec.birth_required:
         names = ["prefix", "birth", "cin"]
     else:
@@ -162,10 +163,14 @@ def candidate_pairs(view: DataFrame, spec: MatchSpec, mode: str = "resolve") ->
             names += ["birth_lname", "birth_long_name"]
         if spec.w_city > 0 and spec.t - spec.w_birth - spec.w_city <= spec.w_name:
             names.append("birth_city")
-    pairs = None
-    for n in names:
-        p = _pairs_on(view, n, spec)
-        pairs = p if pairs is None else pairs.unionByName(p)
+    entries = F.filter(F.array(*[_key_entry(n, spec) for n in names]), lambda x: x.isNotNull())
+    keyed = view.select(*_FIELDS, F.explode(entries).alias("_k")).select(
+        *_FIELDS, F.col("_k.kind").alias("_kind"), F.col("_k.value").alias("_value")
+    )
+    e = keyed.select(*[F.col(c).alias("e_" + c) for c in keyed.columns])
+    l = keyed.select(*[F.col(c).alias("l_" + c) for c in keyed.columns])
+    on = [F.col("e__kind") == F.col("l__kind"), F.col("e__value") == F.col("l__value"), _earlier("e_", "l_")]
+    pairs = e.join(l, on=on, how="inner").select(*[f"e_{c}" for c in _FIELDS], *[f"l_{c}" for c in _FIELDS])
     return pairs.dropDuplicates(["e_source_system", "e_source_patient_id", "l_source_system", "l_source_patient_id"])
 
 
