@@ -167,7 +167,8 @@ def link_records(frames: dict[str, DataFrame], decisions: DataFrame):
     JSON; rows whose patient is NULL or unknown go to the rejects with a reason."""
     linked, rejects = [], []
     for domain, system, id_col, patient_col in BUSINESS_DOMAINS:
-        df = frames[domain].dropDuplicates()
+        # Rows sharing a record id are copies, so one per id is kept (this also collapses exact repeats).
+        df = frames[domain].dropDuplicates([id_col])
         keyed = df.select(
             F.lit(domain).alias("domain"),
             F.col(id_col).cast("string").alias("source_record_id"),

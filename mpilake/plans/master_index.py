@@ -88,15 +88,10 @@ class MasterIndex:
         """Parsed activity date of a business record, from its JSON payload."""
         from mpilake.functions.text import parse_mixed_dates
 
-        raw = F.coalesce(
-            F.get_json_object("payload", "$.purchase_date"),
-            F.get_json_object("payload", "$.admission_date"),
-            F.get_json_object("payload", "$.exam_date"),
-        )
         field = F.when(F.col("domain") == "purchase", F.get_json_object("payload", "$.purchase_date")).when(
             F.col("domain") == "consultation", F.get_json_object("payload", "$.admission_date")
         ).otherwise(F.get_json_object("payload", "$.exam_date"))
-        return parse_mixed_dates(F.coalesce(field, raw))
+        return parse_mixed_dates(field)
 
 
 # Reference date of ages in the published GOLD table.
