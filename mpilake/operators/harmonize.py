@@ -215,6 +215,16 @@ def discover_join_key(left: DataFrame, right: DataFrame) -> tuple[str | None, in
     return best, best_n, "left_join" if best_n >= 2 else "union"
 
 
+def join_or_union(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Combine two tables of one entity as ``discover_join_key`` decides: a left join on the discovered key
+    (right-side columns repeating left names dropped), or a union by name when no key links them."""
+    key, _, action = discover_join_key(left, right)
+    if action == "union":
+        return left.unionByName(right, allowMissingColumns=True)
+    extra = [c for c in right.columns if c not in left.columns]
+    return left.join(right.select(F.col(key).alias("_rk"), *extra), left[key] == F.col("_rk"), "left").drop("_rk")
+
+
 def merge_fragments(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Full outer join of two fragments on ``key``; right-side columns repeating left names are dropped."""
     if key not in left.columns or key not in right.columns:

@@ -132,6 +132,18 @@ def gold_events(
     )
 
 
+GOLD_PARTITION = "admission_month"
+
+
+def publish_gold_events(events: DataFrame, root: str) -> DataFrame:
+    """Write GOLD events as a new version laid out by admission month (yyyy-MM) and return the stored table
+    with its month column, which lets period filters prune whole folders."""
+    from mpilake.operators.tables import publish
+
+    laid_out = events.withColumn(GOLD_PARTITION, F.date_format("admission_date", "yyyy-MM"))
+    return publish(laid_out, root, partition_by=[GOLD_PARTITION])
+
+
 def representative_uuid():
     """patient_uuid of a canonical record: SHA-256 of 'system|system_id'."""
     return F.sha2(F.concat_ws("|", F.col("source_system"), F.concat_ws("_", F.col("source_system"), F.col("source_patient_id"))), 256)

@@ -24,8 +24,14 @@ HEATMAP_BUCKETS = [
 
 
 def report_filter(events: DataFrame, start: str, end: str, sex: str | None = None) -> DataFrame:
-    """Rows admitted in [start, end]; ``sex`` applies only when it is exactly 'male' or 'female'."""
+    """Rows admitted in [start, end]; ``sex`` applies only when it is exactly 'male' or 'female'.
+
+    On a GOLD table laid out by ``admission_month`` the implied month range is added, so whole month
+    folders outside the period are never read.
+    """
     cond = F.col("admission_date").isNotNull() & F.col("admission_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    if "admission_month" in events.columns:
+        cond = cond & F.col("admission_month").between(F.lit(str(start)[:7]), F.lit(str(end)[:7]))
     if sex in ("male", "female"):
         cond = cond & (F.col("gender") == sex)
     return events.where(cond)

@@ -58,14 +58,18 @@ def _next_version(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/v{n + 1:08d}"
 
 
-def publish(df: DataFrame, root: str, name: str | None = None) -> DataFrame:
+def publish(df: DataFrame, root: str, name: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next version of the table at ``root`` and return the committed table.
 
-    With ``name`` the table is also registered in the session catalog, pointing at the new version.
+    With ``name`` the table is also registered in the session catalog, pointing at the new version; with
+    ``partition_by`` the version is laid out in folders by those columns, so filters on them prune files.
     """
     spark = df.sparkSession
     path = _next_version(spark, root)
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     if name is not None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=path, source="parquet")

@@ -352,8 +352,9 @@ def link_records(spark, tables_dir):
 
 
 def gold_events(spark, tables_dir):
-    """GOLD events, published as a new version of the events table in this run's work folder."""
-    return TB.publish(master_index(spark, tables_dir).gold_events, new_work_dir(spark, "gold-events"))
+    """GOLD events, published (laid out by admission month) as a new version in this run's work folder."""
+    events = master_index(spark, tables_dir).gold_events
+    return M.publish_gold_events(events, new_work_dir(spark, "gold-events")).select(*events.columns)
 
 
 def gold_consent(spark, tables_dir):

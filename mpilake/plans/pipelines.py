@@ -153,9 +153,9 @@ def gold_build(spark: SparkSession, read, decisions: DataFrame, records: DataFra
     events = M.gold_events(patients, optional("clinic_visits"), optional("clinic_diagnoses"), optional("clinic_observations"),
                            decisions, as_of=as_of)
     gold = f"{lake_root}/gold"
-    out = TB.publish(events, f"{gold}/events")
+    out = M.publish_gold_events(events, f"{gold}/events")
     TB.publish(M.gold_consent(decisions, records, consent_events), f"{gold}/consent")
-    return out
+    return out.select(*events.columns)
 
 
 def mpi_load(spark: SparkSession, tables_dir: str, store_root: str, spec: I.MatchSpec = I.CIN_PROFILE) -> DataFrame:
@@ -191,6 +191,19 @@ def _finished_steps(spark: SparkSession, lake_root: str) -> set[str]:
     return set() if state is None else {r["step"] for r in state.select("step").collect()}
 
 
+def zone_status(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per lake step (zone): whether it finished in this lake folder and when (its last sync)."""
+    steps = spark.createDataFrame([(i, s) for i, s in enumerate(STEPS)], "position int, step string")
+    state = TB.read_current(spark, f"{lake_root}/state")
+    if state is None:
+        state = spark.createDataFrame([], "step string, finished_at timestamp")
+    out = steps.join(state, "step", "left")
+    return out.select(
+        "step", F.col("finished_at").alias("last_sync"),
+        F.when(F.col("finished_at").isNotNull(), F.lit("done")).otherwise(F.lit("pending")).alias("status"), "position",
+    ).orderBy("position").drop("position")
+
+
 def _mark_finished(spark: SparkSession, lake_root: str, step: str) -> None:
     row = spark.createDataFrame([(step, dt.datetime.now())], "step string, finished_at timestamp")
     TB.insert_if_absent(f"{lake_root}/state", row, ["step"])
@@ -215,4 +228,4 @@ def lake_run(spark: SparkSession, tables_dir: str, lake_root: str, resume: bool
             _mark_finished(spark, lake_root, step)
         if step == stop_after:
             return None
-    return TB.read_current(spark, f"{lake_root}/gold/events")
+    return TB.read_current(spark, f"{lake_root}/gold/events").drop(M.GOLD_PARTITION)

@@ -58,3 +58,13 @@ def test_report_filter_reaches_the_scan(spark):
     for predicate in ["IsNotNull(admission_date)", "GreaterThanOrEqual(admission_date,2024-01-01)",
                       "LessThanOrEqual(admission_date,2024-06-30)", "EqualTo(gender,female)"]:
         assert predicate in pushed
+
+
+def test_stored_gold_prunes_months(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="gold-"), "events")
+    stored = M.publish_gold_events(_events(spark), root)
+    df = R.report_filter(stored, "2024-03-01", "2024-03-31")
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
+    assert "admission_month" in partition_filters
+    assert sorted(r["encounter_id"] for r in df.collect()) == ["e1", "e2", "e3"]
