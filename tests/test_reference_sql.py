@@ -8,7 +8,7 @@ import pytest
 from mpilake.plans import jobs
 from mpilake.plans.reference_sql import reference_sql
 
-TABLES = ["pharmacy_patients", "clinic_patients", "imaging_patients", "clinic_visits", "clinic_diagnoses",
+TABLES = ["pharmacy_patients", "clinic_patients", "imaging_patients", "clinic_visits", "clinic_diagnoses", "pharmacy_purchases",
           "clinic_observations", "consent_events"]
 
 
