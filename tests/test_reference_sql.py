@@ -20,7 +20,7 @@ def _norm(v):
     return v
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
+@pytest.mark.parametrize("name", sorted(n for n in reference_sql() if hasattr(jobs, n)))
 def test_job_matches_reference_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
     con = duckdb.connect()
@@ -31,3 +31,14 @@ def test_job_matches_reference_sql(spark, data_dir, name):
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_gold_attributes_match_reference_sql(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(reference_sql()["gold_events_attributes"]).fetchall()), key=repr)
+    got_df = jobs.gold_events(spark, folder).drop("master_patient_id")
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=repr)
+    assert got == want
