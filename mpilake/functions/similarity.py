@@ -7,12 +7,15 @@ of N pairs costs O(len a + len b) array operations instead of N * len a * len b
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import IntegerType
+from pyspark import cloudpickle
 
 _WORD = 64
 _CHUNK = 8192
@@ -115,3 +118,7 @@ def name_term(lcs: Column, total_len: Column, weight_thousandths: int) -> Column
     w = int(weight_thousandths)
     num = F.lit(4 * w) * lcs.cast("long") + total_len.cast("long")
     return F.when(total_len == 0, F.lit(w)).otherwise(F.floor(num / (F.lit(2) * total_len.cast("long"))).cast("int"))
+
+
+# Ship this module's code with the UDF (by value), so Python workers need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

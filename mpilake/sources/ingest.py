@@ -8,7 +8,9 @@ row_count, extracted_at, path); "the latest state" of a table is its newest ledg
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -44,6 +46,10 @@ def _hash_files(batches):
         yield pdf.assign(sha256=digests)[["path", "sha256", "size", "mtime"]]
 
 
+# Ship the hashing task's code by value, so Python workers need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per file: path, SHA-256 of the whole content, size in bytes and modification time.
 
