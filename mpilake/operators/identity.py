@@ -99,7 +99,8 @@ def match_view(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
         source_rank().alias("src_rank"),
         "birth_date",
         F.coalesce(F.col(spec.strong_id), F.lit("")).alias("strong"),
-        T.fold_name_key("birth_city").alias("city_key"),
+        # NULL when the town is missing; a present town may still fold to ''.
+        F.when(F.coalesce(F.col("birth_city"), F.lit("")) != "", T.fold_name_key("birth_city")).alias("city_key"),
         T.fold_name_key("full_name").alias("fold"),
         F.lower(F.coalesce(F.col("full_name"), F.lit(""))).alias("lname"),
     ).withColumn("prefix", F.substring("fold", 1, spec.prefix_len))
@@ -132,7 +133,7 @@ def _join_keys(name: str, spec: MatchSpec):
     if name == "birth_lname":
         return [F.col("birth_date"), F.col("lname")], birth_known
     if name == "birth_city":
-        return [F.col("birth_date"), F.col("city_key")], birth_known & (F.col("city_key") != "")
+        return [F.col("birth_date"), F.col("city_key")], birth_known & F.col("city_key").isNotNull()
     if name == "birth_long_name":
         # Names so long that a near-identical pair can still round to the full name weight.
         return [F.col("birth_date")], birth_known & (F.length("lname") >= max(spec.w_name // 2, 1))
@@ -177,7 +178,7 @@ def candidate_pairs(view: DataFrame, spec: MatchSpec, mode: str = "resolve") ->
 def _pair_features(pairs: DataFrame, spec: MatchSpec) -> DataFrame:
     birth_eq = F.coalesce(F.col("e_birth_date") == F.col("l_birth_date"), F.lit(False))
     strong_eq = (F.col("e_strong") != "") & (F.col("e_strong") == F.col("l_strong"))
-    city_eq = (F.col("e_city_key") != "") & (F.col("e_city_key") == F.col("l_city_key"))
+    city_eq = F.coalesce(F.col("e_city_key") == F.col("l_city_key"), F.lit(False))
     prefix_eq = (F.col("e_prefix") != "") & (F.col("e_prefix") == F.col("l_prefix"))
     exact_key_eq = (
         F.col("e_birth_date").eqNullSafe(F.col("l_birth_date"))

@@ -72,8 +72,8 @@ def resolve(records: list[dict], strong: str = "cin", weights=(500, 300, 100, 10
                 score = name_thousandths(r["full_name"], m["full_name"], wn)
                 score += wb if (rb is not None and mb == rb) else 0
                 score += ws if (rs and ms == rs) else 0
-                rc, mc = fold(r.get("birth_city") or ""), fold(m.get("birth_city") or "")
-                score += wc if (rc and rc == mc) else 0
+                rc, mc = r.get("birth_city") or "", m.get("birth_city") or ""
+                score += wc if (rc and mc and fold(rc) == fold(mc)) else 0
                 key = (-score, min(kinds), m["_order"])
                 if best is None or key < best[0]:
                     best = (key, m, score)

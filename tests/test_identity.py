@@ -67,7 +67,7 @@ def _random_rows(rng, n):
     for i in range(n):
         birth = rng.choice([D, D, dt.date(1985, 1, 1), None])
         rows.append(rec(f"{i:03d}", rng.choice(NAMES), birth=birth, cin=rng.choice(["", "", "111222", "333444"]),
-                        city=rng.choice(["", "Tana", "tana", "Fianar"]), system=rng.choice(["pharmacy", "consultation", "imaging"]),
+                        city=rng.choice(["", "Tana", "tana", "Fianar", "?"]), system=rng.choice(["pharmacy", "consultation", "imaging"]),
                         phone=rng.choice(["", "0341", "0342"])))
     return rows
 
@@ -153,7 +153,7 @@ def test_score_pairs_match_model(spark):
         want = name_thousandths(a[4], b[4], 500)
         want += 300 if (a[5] is not None and a[5] == b[5]) else 0
         want += 100 if (a[6] and a[6] == b[6]) else 0
-        want += 100 if (fold(a[7]) and fold(a[7]) == fold(b[7])) else 0
+        want += 100 if (a[7] and b[7] and fold(a[7]) == fold(b[7])) else 0
         assert round(r["score"] * 1000) == want
 
 
