@@ -123,3 +123,44 @@ def jdbc_merge_load(frames: dict[str, DataFrame], url: str, keys: dict[str, list
             conn.close()
         counts.append((table, df.count()))
     return spark.createDataFrame(counts, "table_name string, rows_loaded bigint")
+
+
+# --- append-only batch logs -------------------------------------------------------------------------------
+
+
+def _batch_dir(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch={int(batch_id):012d}"
+
+
+def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Committed batch folders of a log, oldest first (optionally only those before ``before``)."""
+    fs, hpath, jvm = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if not (st.isDirectory() and name.startswith("batch=") and name[6:].isdigit()):
+            continue
+        if before is not None and int(name[6:]) >= before:
+            continue
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(f"{root.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as the log's folder for ``batch_id``. A retried batch replaces its own earlier attempt, so
+    replaying a micro-batch with the same rows leaves the log unchanged; other batches are never rewritten."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_batch_dir(root, batch_id))
+
+
+def read_batches(spark: SparkSession, root: str, schema=None, before: int | None = None) -> DataFrame | None:
+    """All committed batches of a log as one frame (partition columns inside batches are kept)."""
+    paths = committed_batches(spark, root, before)
+    if not paths:
+        return spark.createDataFrame([], schema) if schema is not None else None
+    return spark.read.option("basePath", root).parquet(*paths).drop("batch")

@@ -602,7 +602,7 @@ def consent_state_stream(spark, tables_dir):
     path = table_path(tables_dir, "consent_events")
     events = ST.open_stream(spark, path, spark.read.parquet(path).schema)
     root = new_work_dir(spark, "consent-stream")
-    return ST.consent_state_stream(events, f"{root}/state", f"{root}/checkpoint")
+    return ST.consent_state_stream(events, f"{root}/state-log", f"{root}/checkpoint")
 
 
 def access_audit_stream(spark, tables_dir):

@@ -1,8 +1,9 @@
 """Structured Streaming versions of the consent, audit and matching jobs.
 
-Each stream writes through ``foreachBatch`` into a versioned table with keyed, idempotent merges, so a
-micro-batch replayed after a restart (same batch id, same rows) leaves the table unchanged: exactly-once
-results on top of Spark's at-least-once batch delivery, with progress in the query's checkpoint folder.
+Each stream writes through ``foreachBatch`` into an append-only log with one folder per micro-batch id (or,
+for the small hourly counts, a keyed upsert), so a micro-batch replayed after a restart (same batch id, same
+rows) only replaces its own folder: exactly-once results on top of Spark's at-least-once batch delivery, with
+progress in the query's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -36,12 +37,13 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def consent_state_stream(events: DataFrame, state_root: str, checkpoint: str) -> DataFrame:
+def consent_state_stream(events: DataFrame, log_root: str, checkpoint: str) -> DataFrame:
     """Keep the current consent state per (master, purpose) as events stream in.
 
     A streaming aggregation keeps, per pair, the maximum (recorded_at, consent_id, granted); no watermark is
     used because an event of any age can still change a pair. In update mode only changed pairs leave each
-    micro-batch and they replace their key in the state table.
+    micro-batch; they are appended to a log (one folder per batch), and the current state is the latest
+    entry per pair, so each micro-batch writes only what changed.
     """
     latest = (
         events.where(F.col("purpose").isin(G.VALID_PURPOSES))
@@ -53,24 +55,46 @@ def consent_state_stream(events: DataFrame, state_root: str, checkpoint: str) ->
         )
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        TB.upsert(state_root, batch, ["master_patient_id", "purpose"])
+    def record(batch: DataFrame, batch_id: int) -> None:
+        TB.append_batch(batch, log_root, batch_id)
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(record), checkpoint)
+    return consent_state(events.sparkSession, log_root)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(merge), checkpoint)
-    return TB.read_current(events.sparkSession, state_root)
+
+def consent_state(spark: SparkSession, log_root: str) -> DataFrame:
+    """Current consent state read from the state log: the latest entry per (master, purpose)."""
+    log = TB.read_batches(spark, log_root, "master_patient_id string, purpose string, granted boolean, "
+                                           "recorded_at timestamp_ntz, consent_id bigint")
+    best = log.groupBy("master_patient_id", "purpose").agg(F.max(F.struct("recorded_at", "consent_id", "granted")).alias("e"))
+    return best.select("master_patient_id", "purpose", F.col("e.granted").alias("granted"),
+                       F.col("e.recorded_at").alias("recorded_at"), F.col("e.consent_id").alias("consent_id"))
 
 
 def access_audit_stream(requests: DataFrame, users: DataFrame, current: DataFrame, masters: DataFrame, audit_root: str,
                         checkpoint: str) -> DataFrame:
     """Decide every streamed request against fixed users, consent state and masters, and append one audit
-    row per request id (a replayed or repeated request adds nothing)."""
+    row per request id to an audit log laid out by request day.
+
+    A repeated delivery carries the same request time, so it is looked for only in the log folders of the
+    same days; a replayed micro-batch replaces its own folder. Each batch therefore reads and writes a
+    bounded slice of the log, however long the log grows.
+    """
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        decided = G.access_decisions(batch, users, current, masters)
-        TB.insert_if_absent(audit_root, G.audit_rows(decided), ["request_id"])
+        spark = batch.sparkSession
+        rows = G.audit_rows(G.access_decisions(batch, users, current, masters)).withColumn(
+            "day", F.date_format("accessed_at", "yyyy-MM-dd")
+        ).checkpoint(eager=True)
+        days = [r["day"] for r in rows.select("day").distinct().collect()]
+        earlier = TB.read_batches(spark, audit_root, before=batch_id)
+        if earlier is not None and days:
+            seen = earlier.where(F.col("day").isin(days)).select("request_id")
+            rows = rows.join(seen, "request_id", "left_anti")
+        TB.append_batch(rows, audit_root, batch_id, partition_by=["day"])
 
     _run(requests.writeStream.foreachBatch(decide), checkpoint)
-    return TB.read_current(requests.sparkSession, audit_root)
+    return TB.read_batches(requests.sparkSession, audit_root).drop("day")
 
 
 def hourly_access_counts_stream(requests: DataFrame, counts_root: str, checkpoint: str, lateness: str = "3 days") -> DataFrame:
@@ -107,20 +131,22 @@ def patient_arrival_matching(arrivals: DataFrame, decisions_root: str, checkpoin
 
     def match(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        known = TB.read_current(spark, decisions_root)
+        known = TB.read_batches(spark, decisions_root, before=batch_id)
         fresh = batch.dropDuplicates(["source_system", "source_patient_id"])
         if known is not None:
             fresh = fresh.join(known.select("source_system", "source_patient_id"), ["source_system", "source_patient_id"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
         if fresh.isEmpty():
             return
-        offset = 0 if known is None else known.where(F.col("method") == "new_master").count()
-        prior_masters = None if known is None else known.where(F.col("method") == "new_master").join(
-            TB.read_current(spark, decisions_root + "_records"), ["source_system", "source_patient_id"]
-        )
-        decided = I.resolve_incremental(fresh, prior_masters, offset, spec)
-        TB.insert_if_absent(decisions_root, decided, ["source_system", "source_patient_id"])
-        TB.insert_if_absent(decisions_root + "_records", fresh.select(*C.CANONICAL_COLUMNS), ["source_system", "source_patient_id"])
+        prior = None
+        offset = 0
+        if known is not None:
+            masters = known.where(F.col("method") == "new_master")
+            offset = masters.count()
+            prior = masters.join(TB.read_batches(spark, decisions_root + "_records", before=batch_id), ["source_system", "source_patient_id"])
+        decided = I.resolve_incremental(fresh, prior, offset, spec)
+        TB.append_batch(decided, decisions_root, batch_id)
+        TB.append_batch(fresh.select(*C.CANONICAL_COLUMNS), decisions_root + "_records", batch_id)
 
     _run(arrivals.writeStream.foreachBatch(match), checkpoint)
-    return TB.read_current(arrivals.sparkSession, decisions_root)
+    return TB.read_batches(arrivals.sparkSession, decisions_root)

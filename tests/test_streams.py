@@ -37,3 +37,24 @@ def test_hourly_stream_equals_batch_counts(spark, data_dir):
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("api_key").isNull()).alias("unauthenticated"))
     cols = ["window_start", "endpoint", "requests", "unauthenticated"]
     assert _rows(jobs.hourly_access_counts_stream(spark, folder), cols) == _rows(batch, cols)
+
+
+def test_restart_and_replay_add_nothing(spark, data_dir, tmp_path):
+    from mpilake.operators import tables as TB
+    from mpilake.plans.master_index import master_index
+    from mpilake.streaming import jobs as ST
+
+    folder = os.path.join(data_dir, "sf0.001")
+    idx = master_index(spark, folder)
+    path = os.path.join(folder, "access_requests.parquet")
+    users = spark.read.parquet(os.path.join(folder, "api_users.parquet"))
+    log, ckpt = str(tmp_path / "audit"), str(tmp_path / "ckpt")
+    first = ST.access_audit_stream(ST.open_stream(spark, path, spark.read.parquet(path).schema), users, idx.current_consent,
+                                   idx.golden, log, ckpt).count()
+    again = ST.access_audit_stream(ST.open_stream(spark, path, spark.read.parquet(path).schema), users, idx.current_consent,
+                                   idx.golden, log, ckpt).count()
+    assert first == again == spark.read.parquet(path).select("request_id").distinct().count()
+    batch = spark.createDataFrame([(1, "a")], "k int, v string")
+    TB.append_batch(batch, str(tmp_path / "log"), 0)
+    TB.append_batch(batch, str(tmp_path / "log"), 0)
+    assert TB.read_batches(spark, str(tmp_path / "log")).count() == 1
