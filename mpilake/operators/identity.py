@@ -6,15 +6,15 @@ same birth date and strong id), then probabilistic (best blocked score at or abo
 record becomes a new master. Masters never change.
 
 A record therefore becomes a master exactly when none of its earlier *possible matches* became a master: the
-masters are the lexicographically first maximal independent set of the graph whose edges join records that
-could match. This module builds those edges with equi-joins, decides masters in synchronous rounds of joins
-(each round checkpointed), and only then picks each linked record's master. No record list is collected and
-no group is processed in one task.
-
-Which equi-joins are needed follows from the weights: when name, strong id and town together cannot reach
-the threshold, every match needs an equal birth date, and within a date only an equal strong id, an equal
-town or an (almost) identical name can lift a pair over it. Otherwise all pairs of the name-prefix, birth
-and strong-id blocks are scored.
+masters are the lexicographically first maximal independent set of the "could match" graph, settled here in
+synchronous rounds of joins (each round checkpointed); only then is each linked record's master picked.
+
+The graph is never listed pair by pair. Exact matches are equivalence classes (same exact key, or same
+birth date and strong id), so they are read from per-group aggregates. Records identical in every compared
+field form one twin class, and probable matches are scored between classes with equi-joins chosen from the
+weights: when name, strong id and town together cannot reach the threshold, a match needs an equal birth
+date and, within a date, an equal town or an (almost) identical name. A group of copies holding a large
+share of all records therefore costs one class, not a clique of pairs, and no group is handled in one task.
 """
 
 from __future__ import annotations
@@ -147,31 +147,40 @@ def _key_entry(key_name: str, spec: MatchSpec) -> Column:
     return F.when(cond, F.struct(F.lit(key_name).alias("kind"), value.alias("value")))
 
 
-def candidate_pairs(view: DataFrame, spec: MatchSpec, mode: str = "resolve") -> DataFrame:
-    """Record pairs (earlier e_*, later l_*) that could match (``resolve``) or share a block (``blocks``).
+def _probable_keys(spec: MatchSpec) -> list[str]:
+    """Join keys that can pair two records of *different* exact groups whose score may reach the threshold."""
+    if not spec.birth_required:
+        return ["prefix", "birth", "cin"]
+    names = []
+    need_name_alone = spec.t - spec.w_birth
+    if need_name_alone < spec.w_name:
+        names.append("birth")  # a partly similar name alone can reach the threshold
+    elif need_name_alone == spec.w_name:
+        names += ["birth_lname", "birth_long_name"]
+    if spec.w_city > 0 and spec.t - spec.w_birth - spec.w_city <= spec.w_name:
+        names.append("birth_city")
+    return names
 
-    Each record's join keys are exploded into (kind, value) rows and paired by one self equi-join, so all key
-    kinds share a single shuffle; a pair found through several keys is kept once.
+
+def _self_pairs(rows: DataFrame, fields: list[str], names: list[str], spec: MatchSpec, before) -> DataFrame:
+    """Pairs of rows sharing at least one of the join keys ``names`` and oriented by ``before(e, l)``.
+
+    Each row's keys are exploded into (kind, value) rows and paired by one self equi-join, so all key kinds
+    share a single shuffle; a pair found through several keys is kept once.
     """
-    if mode == "blocks" or not spec.birth_required:
-        names = ["prefix", "birth", "cin"]
-    else:
-        names = ["birth_strong", "exact"]
-        need_name_alone = spec.t - spec.w_birth
-        if need_name_alone < spec.w_name:
-            names.append("birth")  # a partly similar name alone can reach the threshold
-        elif need_name_alone == spec.w_name:
-            names += ["birth_lname", "birth_long_name"]
-        if spec.w_city > 0 and spec.t - spec.w_birth - spec.w_city <= spec.w_name:
-            names.append("birth_city")
     entries = F.filter(F.array(*[_key_entry(n, spec) for n in names]), lambda x: x.isNotNull())
-    keyed = view.select(*_FIELDS, F.explode(entries).alias("_k")).select(
-        *_FIELDS, F.col("_k.kind").alias("_kind"), F.col("_k.value").alias("_value")
+    keyed = rows.select(*fields, F.explode(entries).alias("_k")).select(
+        *fields, F.col("_k.kind").alias("_kind"), F.col("_k.value").alias("_value")
     )
     e = keyed.select(*[F.col(c).alias("e_" + c) for c in keyed.columns])
     l = keyed.select(*[F.col(c).alias("l_" + c) for c in keyed.columns])
-    on = [F.col("e__kind") == F.col("l__kind"), F.col("e__value") == F.col("l__value"), _earlier("e_", "l_")]
-    pairs = e.join(l, on=on, how="inner").select(*[f"e_{c}" for c in _FIELDS], *[f"l_{c}" for c in _FIELDS])
+    on = [F.col("e__kind") == F.col("l__kind"), F.col("e__value") == F.col("l__value"), before("e_", "l_")]
+    return e.join(l, on=on, how="inner").select(*[f"e_{c}" for c in fields], *[f"l_{c}" for c in fields])
+
+
+def block_pairs(view: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Record pairs (earlier e_*, later l_*) sharing a name-prefix, birth-date or strong-id block."""
+    pairs = _self_pairs(view, _FIELDS, ["prefix", "birth", "cin"], spec, _earlier)
     return pairs.dropDuplicates(["e_source_system", "e_source_patient_id", "l_source_system", "l_source_patient_id"])
 
 
@@ -209,59 +218,116 @@ def _with_lcs(df: DataFrame, needed: Column) -> DataFrame:
     return df.withColumn("lcs", lcs_length(a, b))
 
 
-def match_edges(view: DataFrame, spec: MatchSpec) -> DataFrame:
-    """Pairs (earlier, later) where the later record would match the earlier one if it were a master."""
-    feats = _pair_features(candidate_pairs(view, spec, "resolve"), spec)
-    need = ~F.col("exact") & F.col("block_rank").isNotNull() & (F.col("other") + F.col("name_ub") >= spec.t)
-    feats = feats.where(F.col("exact") | need)
-    scored = _with_lcs(feats, need).withColumn(
-        "score", F.when(F.col("exact"), F.lit(1000)).otherwise(F.col("other") + name_term(F.col("lcs"), F.col("total_len"), spec.w_name))
+# Fields of a twin class: records identical in everything the matcher compares.
+_CLASS_FIELDS = ["tkey", "birth_date", "strong", "city_key", "fold", "lname", "prefix"]
+_NONE = "\u0002"
+
+
+def _keys(view: DataFrame) -> DataFrame:
+    """Per record: its order, twin class (tkey), exact-key group (ekey) and birth+strong-id group (skey).
+
+    Two records are exact matches exactly when they share an ekey or an skey, so both are equivalence
+    classes and exact matching never needs record pairs.
+    """
+    birth = F.coalesce(F.col("birth_date").cast("string"), F.lit(_NONE))
+    tkey = F.concat_ws("\u0001", birth, "strong", "fold", "lname", F.coalesce("city_key", F.lit(_NONE)))
+    ekey = F.when(~_exact_key_empty(), F.concat_ws("\u0001", birth, "strong", "fold"))
+    skey = F.when(F.col("birth_date").isNotNull() & (F.col("strong") != ""), F.concat_ws("\u0001", birth, "strong"))
+    return view.select(
+        *_KEY, "src_rank", F.struct("src_rank", "source_patient_id").alias("ord"), tkey.alias("tkey"), ekey.alias("ekey"),
+        skey.alias("skey"), "birth_date", "strong", "city_key", "fold", "lname", "prefix",
     )
-    edges = scored.where(F.col("exact") | (F.col("block_rank").isNotNull() & (F.col("score") >= spec.t)))
-    return edges.select(
-        "e_source_system", "e_source_patient_id", "e_src_rank", "l_source_system", "l_source_patient_id", "exact",
-        "score", "block_rank",
+
+
+def class_edges(keyed: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Probable matches between twin classes (a, b): not exact, sharing a block, score at or above the
+    threshold. Listed in both directions, with the score in thousandths and the first shared block kind.
+
+    Copies of one record form one class, so a heavily copied record costs one row here, not a clique.
+    """
+    names = _probable_keys(spec)
+    schema = "a string, b string, score int, block_rank int"
+    if not names:
+        return keyed.sparkSession.createDataFrame([], schema)
+    classes = keyed.select(*_CLASS_FIELDS).dropDuplicates(["tkey"])
+    pairs = _self_pairs(classes, _CLASS_FIELDS, names, spec, lambda e, l: F.col(e + "tkey") < F.col(l + "tkey"))
+    pairs = pairs.dropDuplicates(["e_tkey", "l_tkey"])
+    feats = _pair_features(pairs, spec)
+    need = ~F.col("exact") & F.col("block_rank").isNotNull() & (F.col("other") + F.col("name_ub") >= spec.t)
+    scored = _with_lcs(feats.where(need), F.lit(True)).withColumn(
+        "score", F.col("other") + name_term(F.col("lcs"), F.col("total_len"), spec.w_name)
+    ).where(F.col("score") >= spec.t)
+    one = scored.select(F.col("e_tkey").alias("a"), F.col("l_tkey").alias("b"), "score", "block_rank")
+    other = scored.select(F.col("l_tkey").alias("a"), F.col("e_tkey").alias("b"), "score", "block_rank")
+    return one.unionByName(other)
+
+
+def _memberships(state: DataFrame) -> DataFrame:
+    """(record, group) rows: each record belongs to its twin class, exact-key group and strong-id group."""
+    groups = F.filter(
+        F.array(
+            F.struct(F.lit("t").alias("kind"), F.col("tkey").alias("key")),
+            F.struct(F.lit("e").alias("kind"), F.col("ekey").alias("key")),
+            F.struct(F.lit("s").alias("kind"), F.col("skey").alias("key")),
+        ),
+        lambda g: g["key"].isNotNull(),
     )
+    return state.select("ord", "st", F.explode(groups).alias("g")).select("ord", "st", F.col("g.kind").alias("kind"), F.col("g.key").alias("key"))
 
 
-def _decide_masters(view: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
-    """State per record: 1 master, 2 linked, found by rounds of joins (first maximal independent set)."""
-    rec = view.select(*_KEY, "src_rank")
-    has_in = edges.select(F.col("l_source_system").alias("source_system"), F.col("l_source_patient_id").alias("source_patient_id")).distinct()
-    state = (
-        rec.join(has_in.withColumn("_in", F.lit(True)), _KEY, "left")
-        .select(*_KEY, "src_rank", F.when(F.col("_in").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("st"))
-        .checkpoint(eager=True)
+def _group_marks(state: DataFrame) -> DataFrame:
+    """Per group: its earliest master member (mm) and earliest member not yet linked (mo)."""
+    st = F.col("st")
+    return _memberships(state).groupBy("kind", "key").agg(
+        F.min(F.when(st == 1, F.col("ord"))).alias("mm"), F.min(F.when(st != 2, F.col("ord"))).alias("mo")
     )
+
+
+def _neighbour_groups(keyed: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per record, the groups holding its possible earlier matches: its own exact-key and strong-id groups
+    (every member is an exact match) and every twin class with a probable edge to its own class."""
+    own = keyed.select(
+        *_KEY, "ord",
+        F.explode(F.filter(F.array(
+            F.struct(F.lit("e").alias("kind"), F.col("ekey").alias("key")),
+            F.struct(F.lit("s").alias("kind"), F.col("skey").alias("key")),
+        ), lambda g: g["key"].isNotNull())).alias("g"),
+    ).select(*_KEY, "ord", F.col("g.kind").alias("kind"), F.col("g.key").alias("key"))
+    near = keyed.join(edges.withColumnRenamed("b", "tkey"), "tkey").select(*_KEY, "ord", F.lit("t").alias("kind"), F.col("a").alias("key"))
+    return own.unionByName(near)
+
+
+def _before(a, b) -> Column:
+    """``a`` is set and precedes ``b`` (NULL-safe: a missing ``a`` gives false)."""
+    return F.coalesce(a < b, F.lit(False))
+
+
+def _decide_masters(keyed: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """State per record (1 master, 2 linked) by synchronous rounds: a record is linked once an earlier
+    neighbour is a master, and becomes a master once all its earlier neighbours are linked.
+
+    Neighbours are read through group marks (earliest master and earliest open member of each exact-key
+    group, strong-id group and twin class), so a round is one aggregation of marks, one join and one
+    per-record aggregation; no round lists record pairs, however large a group is.
+    """
+    state = keyed.select(*_KEY, "ord", "tkey", "ekey", "skey", F.lit(0).alias("st")).checkpoint(eager=True)
+    neighbours = _neighbour_groups(keyed, edges).checkpoint(eager=True)
     for _ in range(max_rounds):
-        undecided = state.where(F.col("st") == 0).select(
-            F.col("source_system").alias("l_source_system"), F.col("source_patient_id").alias("l_source_patient_id")
-        )
+        undecided = state.where(F.col("st") == 0)
         if undecided.isEmpty():
             return state
-        earlier = state.select(
-            F.col("source_system").alias("e_source_system"), F.col("source_patient_id").alias("e_source_patient_id"), F.col("st").alias("e_st")
-        )
-        active = edges.join(undecided, ["l_source_system", "l_source_patient_id"], "left_semi").join(
-            earlier, ["e_source_system", "e_source_patient_id"]
+        ord_ = F.col("ord")
+        pending = neighbours.join(undecided.select(*_KEY), _KEY, "left_semi")
+        votes = pending.join(_group_marks(state), ["kind", "key"]).groupBy(*_KEY).agg(
+            F.max(_before(F.col("mm"), ord_)).alias("has_master"), F.max(_before(F.col("mo"), ord_)).alias("open_before")
         )
-        votes = active.groupBy("l_source_system", "l_source_patient_id").agg(
-            F.max((F.col("e_st") == 1).cast("int")).alias("has_master"),
-            F.min((F.col("e_st") == 2).cast("int")).alias("all_linked"),
-        ).withColumnRenamed("l_source_system", "source_system").withColumnRenamed("l_source_patient_id", "source_patient_id")
-        st = F.col("st")
-        state = (
-            state.join(votes, _KEY, "left")
-            .select(
-                *_KEY,
-                "src_rank",
-                F.when((st == 0) & (F.col("has_master") == 1), F.lit(2))
-                .when((st == 0) & (F.col("all_linked") == 1), F.lit(1))
-                .otherwise(st)
-                .alias("st"),
-            )
-            .checkpoint(eager=True)
+        new_st = (
+            F.when(F.col("st") != 0, F.col("st"))
+            .when(F.coalesce(F.col("has_master"), F.lit(False)), F.lit(2))
+            .when(~F.coalesce(F.col("open_before"), F.lit(False)), F.lit(1))
+            .otherwise(F.lit(0))
         )
+        state = state.join(votes, _KEY, "left").select(*_KEY, "ord", "tkey", "ekey", "skey", new_st.alias("st")).checkpoint(eager=True)
     raise RuntimeError(f"identity resolution did not converge in {max_rounds} rounds")
 
 
@@ -272,53 +338,46 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int
     ``existing`` lists masters decided earlier (source_system, source_patient_id, master_patient_id): they
     keep their ids and get no new decision; new masters are numbered from ``offset`` + 1.
     """
-    # The view feeds several self-joins; materialise it once instead of re-deriving its keys per join.
     checkpoint_root(view.sparkSession)
-    view = view.checkpoint(eager=True)
-    edges = match_edges(view, spec).checkpoint(eager=True)
-    state = _decide_masters(view, edges, max_rounds)
-    all_masters = state.where(F.col("st") == 1).select(*_KEY, "src_rank")
+    keyed = _keys(view).checkpoint(eager=True)
+    edges = class_edges(keyed, spec).checkpoint(eager=True)
+    state = _decide_masters(keyed, edges, max_rounds)
+
+    all_masters = state.where(F.col("st") == 1).select(*_KEY, "ord")
     if existing is not None:
         old = all_masters.join(existing.select(*_KEY, "master_patient_id"), _KEY)
         new = all_masters.join(existing.select(*_KEY), _KEY, "left_anti")
     else:
         old, new = None, all_masters
-    numbered = dense_number(new, ["src_rank", "source_patient_id"], "master_no")
-    masters = numbered.select(*_KEY, master_id(F.col("master_no") + F.lit(offset)).alias("master_patient_id"))
-    new_masters_only = masters
+    numbered = dense_number(new.withColumn("src_rank", F.col("ord.src_rank")), ["src_rank", "source_patient_id"], "master_no")
+    masters = numbered.select("ord", *_KEY, master_id(F.col("master_no") + F.lit(offset)).alias("master_patient_id"))
+    new_masters = masters.select("master_patient_id", *_KEY, F.lit("new_master").alias("method"), F.lit(1.0).alias("score"))
     if old is not None:
-        masters = masters.unionByName(old.select(*_KEY, "master_patient_id"))
-    master_side = masters.select(
-        F.col("source_system").alias("e_source_system"),
-        F.col("source_patient_id").alias("e_source_patient_id"),
-        "master_patient_id",
+        masters = masters.unionByName(old.select("ord", *_KEY, "master_patient_id"))
+
+    # Each linked record: its oldest exact master, else the best probable class (score, block kind, age).
+    linked = state.where(F.col("st") == 2)
+    marks = _group_marks(state)
+    marks_t = marks.where(F.col("kind") == "t").select(F.col("key").alias("tkey"), "mm")
+    marks_e = marks.where(F.col("kind") == "e").select(F.col("key").alias("ekey"), F.col("mm").alias("mm_e"))
+    marks_s = marks.where(F.col("kind") == "s").select(F.col("key").alias("skey"), F.col("mm").alias("mm_s"))
+    ord_ = F.col("ord")
+    exact = linked.join(marks_e, "ekey", "left").join(marks_s, "skey", "left").select(
+        *_KEY, "ord", "tkey",
+        F.least(F.when(_before(F.col("mm_e"), ord_), F.col("mm_e")), F.when(_before(F.col("mm_s"), ord_), F.col("mm_s"))).alias("exact_master"),
     )
-    linked = state.where(F.col("st") == 2).select(
-        F.col("source_system").alias("l_source_system"), F.col("source_patient_id").alias("l_source_patient_id")
+    options = edges.join(marks_t.withColumnRenamed("tkey", "a"), "a").select(F.col("b").alias("tkey"), "mm", "score", "block_rank")
+    probable = exact.where(F.col("exact_master").isNull()).join(options, "tkey").where(_before(F.col("mm"), ord_)).groupBy(*_KEY).agg(
+        F.min(F.struct((-F.col("score")).alias("k1"), F.col("block_rank").alias("k2"), F.col("mm").alias("k3"), F.col("score").alias("s"))).alias("b")
     )
-    options = edges.join(linked, ["l_source_system", "l_source_patient_id"], "left_semi").join(
-        master_side, ["e_source_system", "e_source_patient_id"]
-    )
-    exact = F.col("exact")
-    pref = F.struct(
-        F.when(exact, 0).otherwise(1).alias("k0"),
-        F.when(exact, 0).otherwise(-F.col("score")).alias("k1"),
-        F.when(exact, 0).otherwise(F.col("block_rank")).alias("k2"),
-        F.col("e_src_rank").alias("k3"),
-        F.col("e_source_patient_id").alias("k4"),
-        F.col("master_patient_id"),
-        exact.alias("exact"),
-        F.col("score"),
-    )
-    best = options.groupBy("l_source_system", "l_source_patient_id").agg(F.min(pref).alias("b"))
-    linked_decisions = best.select(
-        F.col("b.master_patient_id").alias("master_patient_id"),
-        F.col("l_source_system").alias("source_system"),
-        F.col("l_source_patient_id").alias("source_patient_id"),
-        F.when(F.col("b.exact"), F.lit("exact")).otherwise(F.lit("probabilistic")).alias("method"),
-        F.when(F.col("b.exact"), F.lit(1.0)).otherwise(F.col("b.score") / F.lit(1000.0)).alias("score"),
+    chosen = exact.join(probable, _KEY, "left").select(
+        *_KEY,
+        F.coalesce(F.col("exact_master"), F.col("b.k3")).alias("master_ord"),
+        F.when(F.col("exact_master").isNotNull(), F.lit("exact")).otherwise(F.lit("probabilistic")).alias("method"),
+        F.when(F.col("exact_master").isNotNull(), F.lit(1.0)).otherwise(F.col("b.s") / F.lit(1000.0)).alias("score"),
     )
-    new_masters = new_masters_only.select("master_patient_id", *_KEY, F.lit("new_master").alias("method"), F.lit(1.0).alias("score"))
+    ids = masters.select(F.col("ord").alias("master_ord"), "master_patient_id")
+    linked_decisions = chosen.join(ids, "master_ord").select("master_patient_id", *_KEY, "method", "score")
     return new_masters.unionByName(linked_decisions)
 
 
@@ -350,7 +409,7 @@ def block_candidates(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataF
     with the first shared block kind and the unrounded Indel similarity of the lower-cased names."""
     checkpoint_root(records.sparkSession)
     view = match_view(records, spec).checkpoint(eager=True)
-    feats = _pair_features(candidate_pairs(view, spec, "blocks"), spec)
+    feats = _pair_features(block_pairs(view, spec), spec)
     with_lcs = _with_lcs(feats, F.lit(True))
     sim = F.when(F.col("total_len") == 0, F.lit(1.0)).otherwise(2.0 * F.col("lcs") / F.col("total_len"))
     kinds = F.when(F.col("block_rank") == 0, "prefix").when(F.col("block_rank") == 1, "birth").otherwise("cin")

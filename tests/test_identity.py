@@ -136,8 +136,8 @@ def test_block_candidates_brute_force(spark):
 
 def test_plan_has_no_cartesian_or_row_udf(spark):
     df = spark.createDataFrame(_random_rows(random.Random(5), 10), SCHEMA)
-    view = I.match_view(df)
-    plan = I.match_edges(view, I.CIN_PROFILE)._jdf.queryExecution().executedPlan().toString()
+    keyed = I._keys(I.match_view(df))
+    plan = I.class_edges(keyed, I.CIN_PROFILE)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 
@@ -185,3 +185,19 @@ def test_resolve_by_anchor_matches_model(spark):
             assert got[sid][:2] == model[sid][:2] and round(got[sid][2], 3) == round(model[sid][2], 3)
         else:
             assert got[sid] == (model[anchor][0], "exact", 1.0)
+
+
+def test_hot_copy_group_stays_linear(spark):
+    # A third of the records are copies of one person under different ids (made-up rows).
+    rng = random.Random(9)
+    rows = [rec(f"H{i:04d}", "Jean Rakoto", cin="101024045", city="Tana", system=rng.choice(["pharmacy", "imaging"])) for i in range(300)]
+    rows += [rec(f"X{i:04d}", "Jean Rakoto", cin="", city="Tana") for i in range(100)]
+    rows += _random_rows(rng, 200)
+    def n_edges(rs):
+        return I.class_edges(I._keys(I.match_view(spark.createDataFrame(rs, SCHEMA))), I.CIN_PROFILE).count()
+
+    assert n_edges(rows) == n_edges(rows[299:])  # 300 copies cost what one copy costs
+    got = decide(spark, rows)
+    cols = ["source_system", "source_patient_id", "first_name", "last_name", "full_name", "birth_date", "cin", "birth_city", "address", "gender", "phone"]
+    want = model_resolve([dict(zip(cols, r)) for r in rows])
+    assert {k[1]: (v[0], v[1], round(v[2], 3)) for k, v in want.items()} == {k: (v[0], v[1], round(v[2], 3)) for k, v in got.items()}
