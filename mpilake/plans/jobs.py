@@ -19,13 +19,11 @@ from mpilake.operators import identity as I
 from mpilake.operators import marts as M
 from mpilake.operators import reports as R
 from mpilake.operators import tables as TB
-from mpilake.plans.master_index import GOLD_AS_OF, master_index
+from mpilake.plans.master_index import master_index
 from mpilake.session import new_work_dir, read_table, table_path
 from mpilake.sources import ingest as ING
 from mpilake.sources import scans as S
 
-REGISTERS = ["pharmacy_patients", "clinic_patients", "imaging_patients"]
-
 # Report period and parameters of the standard monthly activity report.
 REPORT_START, REPORT_END = "2024-01-01", "2024-12-31"
 
@@ -652,3 +650,17 @@ def source_freshness(spark, tables_dir):
     P.raw_zone_extract(spark, tables_dir, root)
     ledger = TB.read_current(spark, f"{root}/ledger")
     return ING.source_freshness(ledger.where(F.col("source").isin("pharmacy", "imaging")))
+
+
+def diagnosis_heatmap_long(spark, tables_dir):
+    """The 2024 age heatmap in long form: one row per (diagnosis, age bucket) with its cases."""
+    return R.heatmap_long(R.diagnosis_age_heatmap(_period(spark, tables_dir), 15))
+
+
+def lake_zone_status(spark, tables_dir):
+    """Status and last sync of each lake zone after a run stopped once the SILVER step finished."""
+    from mpilake.plans import pipelines as P
+
+    root = new_work_dir(spark, "lake")
+    P.lake_run(spark, tables_dir, root, stop_after="silver_build")
+    return P.zone_status(spark, root)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mpilake.operators import canonical as C
-from mpilake.operators import governance as G
 from mpilake.operators import harmonize as H
 from mpilake.operators import identity as I
 from mpilake.operators import marts as M

@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from mpilake.operators import tables as TB
 from mpilake.plans import jobs

@@ -2,7 +2,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from mpilake.operators import marts as M
 from mpilake.operators import reports as R
