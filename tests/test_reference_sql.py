@@ -11,6 +11,8 @@ from mpilake.plans.reference_sql import reference_sql
 TABLES = ["pharmacy_patients", "clinic_patients", "imaging_patients", "clinic_visits", "clinic_diagnoses", "pharmacy_purchases",
           "clinic_observations", "consent_events"]
 
+# Tables with odd rows (nulls, repeats, repeated keys) sit beside the scales when available.
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -20,9 +22,12 @@ def _norm(v):
     return v
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in reference_sql() if hasattr(jobs, n)))
-def test_job_matches_reference_sql(spark, data_dir, name):
-    folder = os.path.join(data_dir, "sf0.01")
+def test_job_matches_reference_sql(spark, data_dir, name, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
