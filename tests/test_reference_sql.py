@@ -47,3 +47,20 @@ def test_gold_attributes_match_reference_sql(spark, data_dir):
     got_df = jobs.gold_events(spark, folder).drop("master_patient_id")
     got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=repr)
     assert got == want
+
+
+GIVEN_MASTERS = ["access_decisions", "consent_coverage", "search_patients", "consent_filter", "backfill_consent"]
+
+
+@pytest.mark.parametrize("name", GIVEN_MASTERS)
+def test_governance_matches_reference_sql_given_masters(spark, data_dir, name):
+    folder = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    for t in TABLES + ["access_requests", "api_users"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    masters = jobs.golden_records(spark, folder).toPandas()
+    con.register("golden_records", masters)
+    want = sorted((tuple(_norm(v) for v in r) for r in con.execute(reference_sql()[f"{name}_given_masters"]).fetchall()), key=repr)
+    got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, folder).collect()), key=repr)
+    assert len(got) == len(want)
+    assert got == want
