@@ -10,6 +10,7 @@ policy; nothing here deletes data.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -75,11 +76,21 @@ def publish(df: DataFrame, root: str, name: str | None = None, partition_by: lis
     return spark.read.parquet(path)
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per key: the smallest by the other columns. Unlike ``dropDuplicates`` the choice does not
+    depend on task order, so a task recomputed after an executor loss keeps the same row."""
+    others = [c for c in df.columns if c not in keys]
+    if not others:
+        return df.select(*keys).distinct()
+    best = df.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
+    return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
+
+
 def insert_if_absent(root: str, batch: DataFrame, keys: list[str], name: str | None = None) -> DataFrame:
     """Add batch rows whose key is not in the table yet (one row per new key); existing rows never change."""
     spark = batch.sparkSession
     current = read_current(spark, root, batch.schema)
-    fresh = batch.dropDuplicates(keys).join(current.select(*keys), keys, "left_anti")
+    fresh = one_per_key(batch, keys).join(current.select(*keys), keys, "left_anti")
     return publish(current.unionByName(fresh).select(*batch.columns), root, name)
 
 
@@ -87,7 +98,7 @@ def upsert(root: str, batch: DataFrame, keys: list[str], name: str | None = None
     """Replace rows whose key is in the batch by the batch row (one per key); other rows stay."""
     spark = batch.sparkSession
     current = read_current(spark, root, batch.schema)
-    latest = batch.dropDuplicates(keys)
+    latest = one_per_key(batch, keys)
     kept = current.join(latest.select(*keys), keys, "left_anti")
     return publish(kept.unionByName(latest).select(*batch.columns), root, name)
 

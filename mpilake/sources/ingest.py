@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from mpilake.operators.tables import one_per_key
+
 LEDGER_SCHEMA = StructType([
     StructField("source", StringType()), StructField("table_name", StringType()), StructField("batch_id", StringType()),
     StructField("signature", StringType()), StructField("size", LongType()), StructField("row_count", LongType()),
@@ -171,6 +173,5 @@ def raw_envelope(df: DataFrame, source_system: str, id_col: str, source_file: st
         payload.alias("payload"),
         F.lit(ts).cast("timestamp").alias("extracted_at"),
     )
-    return rows.where(F.col("source_patient_id").isNotNull() & (F.col("source_patient_id") != "")).dropDuplicates(
-        ["source_system", "source_patient_id"]
-    )
+    kept = rows.where(F.col("source_patient_id").isNotNull() & (F.col("source_patient_id") != ""))
+    return one_per_key(kept, ["source_system", "source_patient_id"])
