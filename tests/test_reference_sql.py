@@ -67,15 +67,15 @@ def test_governance_matches_reference_sql_given_masters(spark, data_dir, name):
 
 
 GIVEN_DECISIONS = ["pairwise_metrics", "metrics_breakdown", "duplicate_rate_by_source", "duplicate_kpis", "match_method_share",
-                   "gold_consent"]
+                   "gold_consent", "attach_master", "master_activity_summary"]
 
 
 @pytest.mark.parametrize("name", GIVEN_DECISIONS + ["refusal_summary"])
 def test_jobs_match_reference_sql_given_resolution(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
     con = duckdb.connect()
-    for t in TABLES + ["access_requests", "api_users", "linkage_truth"]:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    for t in TABLES + ["access_requests", "api_users", "linkage_truth", "clinic_visits", "imaging_exams"]:
+        con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     con.register("decisions", jobs.resolve_identities(spark, folder).toPandas())
     con.register("golden_records", jobs.golden_records(spark, folder).toPandas())
     suffix = "given_decisions" if name in GIVEN_DECISIONS else "given_masters"
