@@ -50,8 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run's tables (never reused, never deleted here)."""
+    # The checkpoint folder is already specific to this application; each run gets its own sub folder.
     root = checkpoint_root(spark)
-    # getCheckpointDir appends a per-application sub folder; keep our folders beside it.
     path = os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
 
