@@ -15,6 +15,10 @@ TABLES = ["pharmacy_patients", "clinic_patients", "imaging_patients", "clinic_vi
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
@@ -67,7 +71,7 @@ def test_governance_matches_reference_sql_given_masters(spark, data_dir, name):
 
 
 GIVEN_DECISIONS = ["pairwise_metrics", "metrics_breakdown", "duplicate_rate_by_source", "duplicate_kpis", "match_method_share",
-                   "gold_consent", "attach_master", "master_activity_summary"]
+                   "gold_consent", "attach_master", "master_activity_summary", "patient_360"]
 
 
 @pytest.mark.parametrize("name", GIVEN_DECISIONS + ["refusal_summary"])
