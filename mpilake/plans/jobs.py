@@ -664,3 +664,22 @@ def lake_zone_status(spark, tables_dir):
     root = new_work_dir(spark, "lake")
     P.lake_run(spark, tables_dir, root, stop_after="silver_build")
     return P.zone_status(spark, root)
+
+
+def silver_table_counts(spark, tables_dir):
+    """Rows per source table in the conformed SILVER entities (patients, encounters, conditions, observations)."""
+    patients = union_sources(spark, tables_dir).select(F.col("source_file").alias("_source_table"))
+    child = [
+        H.conform_entity(read_table(spark, tables_dir, t), e, {}, "consultation", t, "patient_id").select("_source_table")
+        for t, e in ENTITY_MAPPING.items()
+    ]
+    rows = patients
+    for c in child:
+        rows = rows.unionByName(c)
+    return rows.groupBy("_source_table").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
+
+
+def clinic_visit_observations(spark, tables_dir):
+    """Clinic visits combined with observations through the discovered shared key (a left join when the key
+    links them, else a union)."""
+    return H.join_or_union(read_table(spark, tables_dir, "clinic_visits"), read_table(spark, tables_dir, "clinic_observations"))
