@@ -42,8 +42,11 @@ def test_job_matches_reference_sql(spark, data_dir, name, scale):
     assert got == want
 
 
-def test_gold_attributes_match_reference_sql(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_gold_attributes_match_reference_sql(spark, data_dir, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
@@ -56,9 +59,12 @@ def test_gold_attributes_match_reference_sql(spark, data_dir):
 GIVEN_MASTERS = ["access_decisions", "consent_coverage", "search_patients", "consent_filter", "backfill_consent"]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", GIVEN_MASTERS)
-def test_governance_matches_reference_sql_given_masters(spark, data_dir, name):
-    folder = os.path.join(data_dir, "sf0.01")
+def test_governance_matches_reference_sql_given_masters(spark, data_dir, name, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for t in TABLES + ["access_requests", "api_users"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
@@ -74,9 +80,12 @@ GIVEN_DECISIONS = ["pairwise_metrics", "metrics_breakdown", "duplicate_rate_by_s
                    "gold_consent", "attach_master", "master_activity_summary", "patient_360"]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", GIVEN_DECISIONS + ["refusal_summary"])
-def test_jobs_match_reference_sql_given_resolution(spark, data_dir, name):
-    folder = os.path.join(data_dir, "sf0.01")
+def test_jobs_match_reference_sql_given_resolution(spark, data_dir, name, scale):
+    folder = os.path.join(data_dir, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for t in TABLES + ["access_requests", "api_users", "linkage_truth", "clinic_visits", "imaging_exams"]:
         con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
