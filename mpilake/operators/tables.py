@@ -142,8 +142,8 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={int(batch_id):012d}"
 
 
-def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Committed batch folders of a log, oldest first (optionally only those before ``before``)."""
+def committed_batches(spark: SparkSession, root: str, before: int | None = None, after: int | None = None) -> list[str]:
+    """Committed batch folders of a log, oldest first (optionally only ids below ``before`` / above ``after``)."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return []
@@ -154,6 +154,8 @@ def committed_batches(spark: SparkSession, root: str, before: int | None = None)
             continue
         if before is not None and int(name[6:]) >= before:
             continue
+        if after is not None and int(name[6:]) <= after:
+            continue
         if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(f"{root.rstrip('/')}/{name}")
     return sorted(out)
@@ -168,9 +170,29 @@ def append_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str
     writer.parquet(_batch_dir(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema=None, before: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, schema=None, before: int | None = None,
+                 after: int | None = None) -> DataFrame | None:
     """All committed batches of a log as one frame (partition columns inside batches are kept)."""
-    paths = committed_batches(spark, root, before)
+    paths = committed_batches(spark, root, before, after)
     if not paths:
         return spark.createDataFrame([], schema) if schema is not None else None
     return spark.read.option("basePath", root).parquet(*paths).drop("batch")
+
+
+def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
+    """Record the log's reduced state as of ``batch_id`` (a retry rewrites the same snapshot)."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/snapshot={int(batch_id):012d}")
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str] | None:
+    """(batch id, path) of the newest committed snapshot of a log, if any."""
+    fs, hpath, jvm = _fs(spark, root)
+    if not fs.exists(hpath):
+        return None
+    best = None
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("snapshot=") and name[9:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")) and (best is None or int(name[9:]) > best[0]):
+                best = (int(name[9:]), f"{root.rstrip('/')}/{name}")
+    return best

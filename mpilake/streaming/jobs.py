@@ -37,13 +37,14 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def consent_state_stream(events: DataFrame, log_root: str, checkpoint: str) -> DataFrame:
+def consent_state_stream(events: DataFrame, log_root: str, checkpoint: str, snapshot_every: int = 50) -> DataFrame:
     """Keep the current consent state per (master, purpose) as events stream in.
 
     A streaming aggregation keeps, per pair, the maximum (recorded_at, consent_id, granted); no watermark is
     used because an event of any age can still change a pair. In update mode only changed pairs leave each
     micro-batch; they are appended to a log (one folder per batch), and the current state is the latest
-    entry per pair, so each micro-batch writes only what changed.
+    entry per pair, so each micro-batch writes only what changed. Every ``snapshot_every`` batches the reduced
+    state is written as a snapshot, so reading the state scans one snapshot plus the batches after it.
     """
     latest = (
         events.where(F.col("purpose").isin(G.VALID_PURPOSES))
@@ -57,15 +58,21 @@ def consent_state_stream(events: DataFrame, log_root: str, checkpoint: str) -> D
 
     def record(batch: DataFrame, batch_id: int) -> None:
         TB.append_batch(batch, log_root, batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            TB.write_snapshot(consent_state(batch.sparkSession, log_root), log_root, batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(record), checkpoint)
     return consent_state(events.sparkSession, log_root)
 
 
 def consent_state(spark: SparkSession, log_root: str) -> DataFrame:
-    """Current consent state read from the state log: the latest entry per (master, purpose)."""
-    log = TB.read_batches(spark, log_root, "master_patient_id string, purpose string, granted boolean, "
-                                           "recorded_at timestamp_ntz, consent_id bigint")
+    """Current consent state read from the state log: the latest entry per (master, purpose), over the newest
+    snapshot and the batches written after it."""
+    schema = "master_patient_id string, purpose string, granted boolean, recorded_at timestamp_ntz, consent_id bigint"
+    snap = TB.latest_snapshot(spark, log_root)
+    log = TB.read_batches(spark, log_root, schema, after=None if snap is None else snap[0])
+    if snap is not None:
+        log = log.unionByName(spark.read.parquet(snap[1]).select(*log.columns))
     best = log.groupBy("master_patient_id", "purpose").agg(F.max(F.struct("recorded_at", "consent_id", "granted")).alias("e"))
     return best.select("master_patient_id", "purpose", F.col("e.granted").alias("granted"),
                        F.col("e.recorded_at").alias("recorded_at"), F.col("e.consent_id").alias("consent_id"))

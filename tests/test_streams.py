@@ -58,3 +58,15 @@ def test_restart_and_replay_add_nothing(spark, data_dir, tmp_path):
     TB.append_batch(batch, str(tmp_path / "log"), 0)
     TB.append_batch(batch, str(tmp_path / "log"), 0)
     assert TB.read_batches(spark, str(tmp_path / "log")).count() == 1
+
+
+def test_consent_state_with_snapshots(spark, data_dir, tmp_path):
+    from mpilake.streaming import jobs as ST
+
+    folder = os.path.join(data_dir, "sf0.001")
+    path = os.path.join(folder, "consent_events.parquet")
+    events = ST.open_stream(spark, path, spark.read.parquet(path).schema)
+    got = ST.consent_state_stream(events, str(tmp_path / "log"), str(tmp_path / "ckpt"), snapshot_every=1)
+    assert any(p.name.startswith("snapshot=") for p in (tmp_path / "log").iterdir())
+    cols = ["master_patient_id", "purpose", "granted", "recorded_at", "consent_id"]
+    assert _rows(got, cols) == _rows(jobs.current_consent(spark, folder), cols)
