@@ -386,19 +386,36 @@ def resolve_identities(records: DataFrame, spec: MatchSpec = CIN_PROFILE, max_ro
     return resolve_view(match_view(records, spec), spec, max_rounds)
 
 
+def _touching(prior: DataFrame, fresh: DataFrame, spec: MatchSpec) -> DataFrame:
+    """Rows of ``prior`` sharing at least one matching key (exact group, strong-id group or a probable-match
+    key) with some row of ``fresh``; other prior rows cannot influence any fresh decision."""
+    names = ["exact", "birth_strong", *_probable_keys(spec)]
+
+    def keys(view: DataFrame) -> DataFrame:
+        entries = F.filter(F.array(*[_key_entry(n, spec) for n in names]), lambda x: x.isNotNull())
+        return view.select(*_KEY, F.explode(entries).alias("_k")).select(*_KEY, F.col("_k.kind").alias("kind"), F.col("_k.value").alias("value"))
+
+    wanted = keys(fresh).select("kind", "value").distinct()
+    hits = keys(prior).join(wanted, ["kind", "value"], "left_semi").select(*_KEY).distinct()
+    return prior.join(hits, _KEY, "left_semi")
+
+
 def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, offset: int,
                         spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000) -> DataFrame:
     """Resolve newly arrived canonical records against masters decided before them.
 
     ``prior_masters`` are canonical records with their ``master_patient_id``; every one of them precedes every
-    arrival in the processing order. Decisions are returned for the arrivals only.
+    arrival in the processing order. Only prior masters sharing a matching key with an arrival take part, so a
+    micro-batch costs in proportion to itself and its candidate masters, not to the whole index. Decisions are
+    returned for the arrivals only; new masters are numbered from ``offset`` + 1.
     """
     late = match_view(arrivals, spec).withColumn("src_rank", F.col("src_rank") + F.lit(len(SOURCE_RANK) + 1))
     if prior_masters is None:
         return resolve_view(late, spec, max_rounds, None, offset)
     early = match_view(prior_masters, spec)
-    existing = prior_masters.select(*_KEY, "master_patient_id")
-    return resolve_view(early.unionByName(late), spec, max_rounds, existing, offset)
+    early = _touching(early.join(prior_masters.select(*_KEY, "master_patient_id"), _KEY), late, spec)
+    existing = early.select(*_KEY, "master_patient_id")
+    return resolve_view(early.drop("master_patient_id").unionByName(late), spec, max_rounds, existing, offset)
 
 
 # --- blocking, scoring and clusters as published tables --------------------------------------------------
