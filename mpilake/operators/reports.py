@@ -128,17 +128,18 @@ def morbidity_mortality(rows: DataFrame) -> DataFrame:
 
 def maternity_monthly(rows: DataFrame) -> DataFrame:
     """Women per admission month: admissions, deliveries, maternal deaths, live births; a NULL month row
-    carries the period totals (a rollup, not a client-side sum)."""
+    carries the period totals, present even for an empty period (a global aggregate, not a client-side sum)."""
     women = rows.where(F.col("gender") == "female").withColumn("month", F.date_format("admission_date", "yyyy-MM"))
     delivery = F.coalesce(F.col("diagnosis_code").startswith("O"), F.lit(False))
-    g = women.rollup("month").agg(
+    measures = [
         F.count(F.lit(1)).cast("long").alias("admissions"),
         F.count_if(delivery).cast("long").alias("deliveries"),
         F.count_if(delivery & (F.col("mortality") == 1)).cast("long").alias("maternal_deaths"),
         F.coalesce(F.sum(F.coalesce("live_births", F.lit(0))), F.lit(0)).cast("long").alias("live_births"),
-    )
-    # The rollup's grand total always exists; keep it even for an empty period, with zero sums.
-    return g.select("month", "admissions", "deliveries", "maternal_deaths", "live_births")
+    ]
+    monthly = women.groupBy("month").agg(*measures)
+    total = women.agg(*measures).select(F.lit(None).cast("string").alias("month"), "*")
+    return monthly.unionByName(total).select("month", "admissions", "deliveries", "maternal_deaths", "live_births")
 
 
 def duplicate_kpis(attached: DataFrame) -> DataFrame:
