@@ -7,6 +7,8 @@ where the job's purpose is to write tables, which it then does).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,8 +159,10 @@ def current_consent(spark, tables_dir):
 
 
 def consent_filter(spark, tables_dir):
+    """Masters consenting to research; the number of hidden masters is reported through the library logger."""
     idx = master_index(spark, tables_dir)
-    visible, _hidden = G.consent_filter(idx.golden, idx.current_consent, "research")
+    visible, hidden = G.consent_filter(idx.golden, idx.current_consent, "research")
+    logging.getLogger("mpilake").info("consent filter (research): %d rows hidden", hidden.count())
     return visible
 
 

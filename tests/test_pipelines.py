@@ -45,3 +45,48 @@ def test_second_extract_skips_unchanged(spark, data_dir, tmp_path):
     assert {(r["extracted"], r["reason"], r["status"]) for r in rows} == {(False, "unchanged", "skipped")}
     assert {r["table_name"]: r["row_count"] for r in rows} == {r["table_name"]: r["row_count"] for r in first.collect()}
     assert _rows(TB.read_current(spark, f"{root}/ledger")) == ledger_before
+
+
+def test_one_failing_table_does_not_stop_landing(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from mpilake.sources import ingest as ING
+
+    good = spark.createDataFrame([(1, "a"), (1, "a")], "k int, v string")
+    bad = spark.range(3).select(F.raise_error(F.lit("broken source")).alias("x"))
+    landed = ING.land_tables({("s", "good"): good, ("s", "bad"): bad, ("s", "also_good"): good}, str(tmp_path / "raw"))
+    status = {r["table_name"]: (r["status"], r["row_count"]) for r in landed}
+    assert status == {"good": ("ok", 2), "bad": ("error", None), "also_good": ("ok", 2)}
+
+
+def test_missing_register_file_fails(spark, tmp_path):
+    import pytest
+
+    from mpilake.sources import scans as S
+
+    with pytest.raises(Exception):
+        S.register_scan(spark, str(tmp_path / "absent.csv"), "pharmacy").count()
+
+
+def test_register_scan_reads_text_and_file_name(spark, tmp_path):
+    from mpilake.sources import scans as S
+
+    path = tmp_path / "patients.csv"
+    path.write_text("client_id,nom_complet\nPH1, Jean  \nPH1, Jean  \nPH2,\n")  # made-up register rows
+    rows = S.register_scan(spark, str(path), "pharmacy").collect()
+    assert [(r["client_id"], r["nom_complet"], r["source_system"], r["source_file"]) for r in rows] == [
+        ("PH1", " Jean  ", "pharmacy", "patients.csv"), ("PH1", " Jean  ", "pharmacy", "patients.csv"), ("PH2", None, "pharmacy", "patients.csv")]
+
+
+def test_fingerprint_hashes_whole_file(spark, tmp_path):
+    import hashlib
+
+    from mpilake.sources import ingest as ING
+
+    a, b = tmp_path / "a.bin", tmp_path / "b.bin"
+    payload = bytes(range(256)) * 40000  # about 10 MB, several read chunks
+    a.write_bytes(payload)
+    b.write_bytes(payload)
+    rows = ING.file_fingerprint(spark, [str(a), str(b)]).collect()
+    assert {r["sha256"] for r in rows} == {hashlib.sha256(payload).hexdigest()}
+    assert {r["size"] for r in rows} == {len(payload)}
