@@ -79,7 +79,6 @@ EXPLANATIONS = {
     "new_master": "aucun match explicable au-dessus du seuil",
 }
 
-BLOCK_KINDS = ["prefix", "birth", "cin"]
 _FIELDS = ["source_system", "source_patient_id", "src_rank", "birth_date", "strong", "city_key", "fold", "lname", "prefix"]
 _KEY = ["source_system", "source_patient_id"]
 

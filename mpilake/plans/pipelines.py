@@ -31,6 +31,7 @@ SOURCE_TABLES = {
 }
 # Sources exported as files (read as all-text rows); the others are relational (read with their types).
 FILE_SOURCES = {"pharmacy", "imaging"}
+# Each source's patient register, and the tables explicitly assigned to a lake entity.
 MAIN_TABLES = {"pharmacy": "pharmacy_patients", "consultation": "clinic_patients", "imaging": "imaging_patients"}
 ENTITY_MAPPING = {"clinic_visits": "Encounter", "clinic_diagnoses": "Condition", "clinic_observations": "Observation"}
 
@@ -103,6 +104,31 @@ def raw_reader(spark: SparkSession, lake_root: str):
     return read
 
 
+def conform_children(spark: SparkSession, read) -> dict[str, DataFrame]:
+    """Encounter, Condition and Observation entities from the source tables, driven by metadata: tables are
+    assigned by the classification rules, their patient foreign key comes from key detection and their
+    fields from the column matcher. Tables of one entity are unioned."""
+    tables = {(s, t): read(t) for s, ts in SOURCE_TABLES.items() for t in ts}
+    catalog = H.catalog_of(spark, tables)
+    mains = spark.createDataFrame(list(MAIN_TABLES.items()), "source string, main_table string")
+    mapping = spark.createDataFrame(list(ENTITY_MAPPING.items()), "table_name string, entity string")
+    classes = H.classify_tables(catalog, mains, mapping)
+    # Catalog metadata: one row per table or per (table, field), never data rows.
+    entity_of = {(r["source"], r["table_name"]): r["entity"] for r in classes.collect()}
+    fk_of = {r["table_name"]: r["patient_fk_column"] for r in H.detect_keys(catalog).collect()}
+    wanted = classes.where(~F.col("entity").isin("Patient", "ignored")).select("table_name", "entity")
+    fields: dict[str, dict[str, str]] = {}
+    for r in H.match_columns(catalog, wanted).collect():
+        fields.setdefault(r["table_name"], {})[r["field"]] = r["column_name"]
+    out: dict[str, DataFrame] = {}
+    for (source, table), entity in sorted(entity_of.items()):
+        if entity in ("Patient", "ignored"):
+            continue
+        frame = H.conform_entity(tables[(source, table)], entity, fields.get(table, {}), source, table, fk_of.get(table))
+        out[entity] = frame if entity not in out else out[entity].unionByName(frame)
+    return out
+
+
 def silver_build(spark: SparkSession, read, lake_root: str, spec: I.MatchSpec = I.CIN_PROFILE) -> DataFrame:
     """Conform raw tables to the four SILVER entities and write them (new versions); return the Patient rows
     with their master, match method, score and duplicate flag."""
@@ -120,15 +146,8 @@ def silver_build(spark: SparkSession, read, lake_root: str, spec: I.MatchSpec =
     silver = f"{lake_root}/silver"
     TB.publish(flagged, f"{silver}/patient")
     TB.publish(decisions, f"{silver}/decisions")
-    TB.publish(H.conform_entity(read("clinic_visits"), "Encounter", {
-        "encounter_id": "id", "admission_date": "admission_date", "discharge_date": "discharge_date",
-        "create_date": "create_date", "visit_type": "visit_type"}, "consultation", "clinic_visits", "patient_id"), f"{silver}/encounter")
-    TB.publish(H.conform_entity(read("clinic_diagnoses"), "Condition", {
-        c: c for c in ["diagnosis", "diagnosis_code", "category", "code", "info", "name"]}, "consultation", "clinic_diagnoses", "patient_id"),
-        f"{silver}/condition")
-    TB.publish(H.conform_entity(read("clinic_observations"), "Observation", {
-        c: c for c in ["mortality", "parity", "gravida", "live_births"]}, "consultation", "clinic_observations", "patient_id"),
-        f"{silver}/observation")
+    for entity, frame in conform_children(spark, read).items():
+        TB.publish(frame, f"{silver}/{entity.lower()}")
     return TB.read_current(spark, f"{silver}/patient").select(
         "patient_uuid", "source_system", "source_patient_id", "full_name", "birth_date", "gender", "cin", "birth_city",
         "address", "source_file", "master_patient_id", "match_method", "match_score", "is_duplicate",
