@@ -90,3 +90,15 @@ def test_fingerprint_hashes_whole_file(spark, tmp_path):
     rows = ING.file_fingerprint(spark, [str(a), str(b)]).collect()
     assert {r["sha256"] for r in rows} == {hashlib.sha256(payload).hexdigest()}
     assert {r["size"] for r in rows} == {len(payload)}
+
+
+def test_silver_children_follow_metadata(spark, data_dir):
+    from mpilake.operators import marts as M
+    from mpilake.session import read_table
+
+    folder = os.path.join(data_dir, "sf0.001")
+    entities = P.conform_children(spark, lambda t: read_table(spark, folder, t))
+    assert set(entities) == {"Encounter", "Condition", "Observation"}
+    direct = M.conform_encounters(read_table(spark, folder, "clinic_visits"))
+    assert _rows(entities["Encounter"]) == _rows(direct)
+    assert entities["Observation"].columns[:5] == ["patient_uuid", "mortality", "parity", "gravida", "live_births"]
