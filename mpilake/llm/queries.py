@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mpilake.llm import exact_dedup, mixing, packing
+from mpilake.llm import exact_dedup, mixing, packing, quality_rules, warc
 from mpilake.session import read_table
 
 
@@ -31,3 +31,16 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mixture of all sources takes from each document."""
     plan = mixing.mixture(read_table(spark, tables_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target", F.col("taken").cast("long"), "copies", "shards")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of each document and whether the quality rules keep it."""
+    return quality_rules.filter_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages as WARC files, read them back, and list the records."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", F.col("url").alias("uri"), F.col("html").alias("payload"))
+    folder = warc.archive_folder(pages)
+    records = warc.read_archives(warc.write_archives(pages, folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
