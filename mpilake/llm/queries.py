@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mpilake.llm import exact_dedup, mixing, packing, quality_rules, warc
+from mpilake.llm import exact_dedup, language_id, mixing, packing, quality_rules, toxicity, warc
+from mpilake.llm.samples import fold
 from mpilake.session import read_table
 
 
@@ -44,3 +45,21 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = warc.archive_folder(pages)
     records = warc.read_archives(warc.write_archives(pages, folder), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from two thirds of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 3) == 1
+    model = toxicity.train(docs.where(~held_out), read_table(spark, tables_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "flagged")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document, learned from three quarters of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 4) == 2
+    found = language_id.identify_language(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -130,3 +130,12 @@ def row_sums(values: np.ndarray, offset: np.ndarray) -> np.ndarray:
     """Sum of the values of each text."""
     sums = np.concatenate([[0], np.cumsum(values, dtype=np.float64 if values.dtype.kind == "f" else np.int64)])
     return sums[offset[1:]] - sums[offset[:-1]]
+
+
+def reduce_rows(ufunc: np.ufunc, values: np.ndarray, offset: np.ndarray, empty: float = 0) -> np.ndarray:
+    """Reduce the values of each text along the first axis; texts without values give ``empty``."""
+    out = np.full((len(offset) - 1, *values.shape[1:]), empty, values.dtype)
+    full = offset[1:] > offset[:-1]
+    if full.any():
+        out[full] = ufunc.reduceat(values, offset[:-1][full], axis=0)
+    return out
