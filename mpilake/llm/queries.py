@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mpilake.llm import exact_dedup, language_id, mixing, packing, quality_rules, toxicity, warc
+from mpilake.llm import exact_dedup, language_id, mixing, packing, quality_rules, text_probability, token_counts, toxicity, warc
 from mpilake.llm.samples import fold
 from mpilake.session import read_table
 
@@ -63,3 +63,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     found = language_id.identify_language(docs, language_id.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds 2048 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document, learned from four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 5) == 1
+    model = text_probability.train(docs.where(~held_out))
+    scores = text_probability.score_texts(docs, model)
+    known = ["doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")]
+    return scores.select(*known, "base_score", "score", "bits_per_byte")
