@@ -64,3 +64,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read one named Parquet table from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stored(df, purpose: str):
+    """Write a frame as Parquet to a new shared work folder and return it as read from there.
+
+    Later steps then neither compute it again nor depend on the executors that made it.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
