@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mpilake.session import checkpoint_root
+from mpilake.session import stored
 
 
 def content_hash(text: Column) -> Column:
@@ -32,16 +32,11 @@ def exact_groups(
 
     Copies are combined before the shuffle, so a text that a third of all rows share arrives as one row a task.
     """
-    checkpoint_root(docs.sparkSession)
     pick = {"smallest": F.min, "largest": F.max}[keep]
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", digest(F.col("text")))
-    groups = (
-        texts.groupBy("digest", "text")
-        .agg(pick("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("digest", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256"))
-        .checkpoint()
-    )
+    groups = texts.groupBy("digest", "text").agg(pick("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = stored(groups.select("digest", "keep_id", "group_size", F.sha2("text", 256).alias("text_sha256")), "texts")
     shared = groups.groupBy("digest").count().where("count > 1").select("digest")
     rows = texts.select("id", "digest")
     if shared.isEmpty():

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mpilake.session import checkpoint_root
+from mpilake.session import stored
 
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -78,13 +78,13 @@ def mixture(
     A source of n documents has about sqrt(n) blocks of sqrt(n) documents: one source's blocks, or one block's
     documents, are ordered together, never a source's documents.
     """
-    checkpoint_root(docs.sparkSession)
     sized = docs.select(
         F.col(id_col).alias("id"),
         F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col)).alias("key"),
-    ).checkpoint()
+    )
+    sized = stored(sized, "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     targets = source_targets(sources, weights, share, ceiling)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mpilake.llm.bpe import ByteLevelTokenizer
-from mpilake.session import checkpoint_root
+from mpilake.session import stored
 
 #: Pieces of one length whose ranks are found together.
 RANKED_TOGETHER = 50_000
@@ -176,8 +176,7 @@ def pack_documents(
     longer than a sequence are cut. A null or empty text has the end id alone. Repeated rows are packed as often
     as they occur. An empty table gives no rows; other columns are ignored.
     """
-    checkpoint_root(docs.sparkSession)
-    pieces = token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col).checkpoint()
+    pieces = stored(token_pieces(docs, tokenizer, capacity, end_id, id_col, text_col), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = np.array(sorted(plan_sequences(counts, capacity).runs), np.int64).reshape(-1, 5)
     starts = (runs[:, 0] << 48) + runs[:, 1]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mpilake.llm import exact_dedup, language_id, mixing, packing, quality_rules, text_probability, token_counts, toxicity, warc
+from mpilake.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality_rules, text_probability, token_counts, toxicity, warc
 from mpilake.llm.samples import fold
 from mpilake.session import read_table
 
@@ -79,3 +79,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores = text_probability.score_texts(docs, model)
     known = ["doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")]
     return scores.select(*known, "base_score", "score", "bits_per_byte")
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group of near duplicates."""
+    return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))

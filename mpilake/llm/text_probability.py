@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mpilake.llm.samples import bounded_sample
 from mpilake.llm.textarrays import Texts, lower_ascii, row_sums, slices, span_hashes, split_words
-from mpilake.session import checkpoint_root
+from mpilake.session import stored
 
 #: Words whose counts every task knows; all others are looked up by a join.
 COMMON = 1 << 18
@@ -26,8 +26,9 @@ COMMON = 1 << 18
 #: Codes for single words; the last of them is the end of a text. The other codes are shared.
 OWN_CODES = 128
 
-#: Contexts: none, the code before, the two before, the one before that. Hashed slots for the counts of each.
-CONTEXTS, SLOTS = 4, 1 << 17
+#: Contexts: none, the code before, the two before, the two before the last. Each is hashed to one of ROWS rows of
+#: counts for the 256 codes.
+CONTEXTS, ROWS = 4, 512
 
 #: Words after which the weights start anew from the trained ones.
 WINDOW = 256
@@ -124,8 +125,8 @@ def build_vocabulary(counted: DataFrame) -> Vocabulary:
     return Vocabulary(words[order], counts[order], codes[order], sum(r["n"] for r in totals), sum(r["words"] for r in totals), mass)
 
 
-def context_slots(codes: np.ndarray, offset: np.ndarray) -> np.ndarray:
-    """A hash of each context of each word (a row for each context). Texts begin after an end."""
+def context_rows(codes: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """Where the row of counts of each context of each word begins (a line for each context). Texts begin after an end."""
     before = np.full((3, len(codes)), OWN_CODES - 1, np.uint32)
     for k in range(3):
         before[k, k + 1 :] = codes[: len(codes) - k - 1]
@@ -133,45 +134,46 @@ def context_slots(codes: np.ndarray, offset: np.ndarray) -> np.ndarray:
             at = offset[:-1] + j
             before[k, at[at < offset[1:]]] = OWN_CODES - 1
     one, two, three = before
-    return np.stack([np.zeros_like(one), one + 1, (one * 256 + two + 1) * np.uint32(0x85EBCA6B), (two * 256 + three + 7) * np.uint32(0xC2B2AE35)])
-
-
-def bit_slots(contexts: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The slot of the counts for a node of the code tree in each context."""
-    hashed = (contexts * np.uint32(256) ^ node.astype(np.uint32)) * np.uint32(0x9E3779B1)
-    return (hashed >> np.uint32(15)).astype(np.int64) + SLOTS * np.arange(len(contexts))[:, None]
+    hashed = [np.zeros_like(one), one]
+    hashed += [(a * np.uint32(256) + b + np.uint32(1)) * np.uint32(0x9E3779B1) >> np.uint32(23) for a, b in ((one, two), (two, three))]
+    return (np.stack(hashed).astype(np.int32) + np.arange(CONTEXTS, dtype=np.int32)[:, None] * ROWS) * 256
 
 
 def count_bits(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Log-odds of a set bit for every slot, counted over all texts; their size does not depend on the data."""
+    """Log-odds of a set bit at every node of the code tree (1 to 255) in every row, counted over all texts.
+
+    Their size does not depend on the data.
+    """
     shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(2 * CONTEXTS * SLOTS, np.int64)
+        found = np.zeros(CONTEXTS * ROWS * 256, np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
                 words, shared, offset = read_words(part)
                 codes = shipped.value.code(words, shared)
-                contexts = context_slots(codes, offset)
-                for depth in range(8):
-                    node, bit = (codes | 256) >> (8 - depth), (codes >> (7 - depth)) & 1
-                    bits += np.bincount((bit_slots(contexts, node) * 2 + bit).ravel(), minlength=len(bits))
-        used = np.flatnonzero(bits)
-        yield pa.RecordBatch.from_pydict({"slot": used, "count": bits[used]})
+                for row in context_rows(codes, offset):
+                    found += np.bincount(row + codes, minlength=len(found))
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_pydict({"slot": used, "count": found[used]})
 
-    found = texts.mapInArrow(count, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).toPandas()
-    bits = np.zeros(2 * CONTEXTS * SLOTS)
-    bits[found["slot"].to_numpy(int)] = found["count"]
-    return np.log((bits[1::2] + 0.4) / (bits[::2] + 0.4)).astype(np.float32)
+    table = texts.mapInArrow(count, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).toPandas()
+    below = np.zeros(CONTEXTS * ROWS * 256)
+    below[table["slot"].to_numpy(int)] = table["count"]
+    below, odds = below.reshape(-1, 256), np.zeros((CONTEXTS * ROWS, 256), np.float32)
+    for depth in range(7, -1, -1):
+        odds[:, 1 << depth : 2 << depth] = np.log((below[:, 1::2] + 0.4) / (below[:, ::2] + 0.4))
+        below = below[:, ::2] + below[:, 1::2]
+    return odds.ravel()
 
 
 def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probability of each word's code, and the weights after reading, averaged over windows.
 
-    Windows of WINDOW words are read side by side, each with weights of its own. The gate picks the weights by the
-    depth in the code and by whether the code is still among those of single words.
+    Windows of WINDOW words are read side by side, each with weights of its own. The gate picks the weights
+    by the depth in the code.
     """
-    contexts = context_slots(codes, offset)
+    rows = context_rows(codes, offset)
     counts = np.diff(offset)
     windows = -(-counts // WINDOW)
     first = np.repeat(offset[:-1], windows) + WINDOW * (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows))
@@ -183,16 +185,16 @@ def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: n
     for step in range(int(length[0]) if len(length) else 0):
         active = int(np.searchsorted(-length, -step, "left"))
         at = first[:active] + step
-        code, hashed = codes[at], contexts[:, at]
-        every, total = np.arange(active), np.zeros(active, np.float32)
+        code, row, likely = codes[at].astype(np.int32) | 256, rows[:, at], np.ones(active, np.float32)
         for depth in range(8):
-            bit = ((code >> (7 - depth)) & 1).astype(np.float32)
-            inputs = odds[bit_slots(hashed, (code | 256) >> (8 - depth))]
+            side = ((code >> (7 - depth)) & 1).astype(np.float32) * 2 - 1
+            inputs = odds.take(row + (code >> (8 - depth)))
             gate = own[depth, :, :active]
-            chance = 1 / (1 + np.exp(-np.clip((gate * inputs).sum(0), -12, 12)))
-            total += np.log10(np.where(bit > 0, chance, 1 - chance))
-            gate += rate * (bit - chance) * inputs
-        out[at[every]] = total
+            chance = 1 / (1 + np.exp(np.clip(np.einsum("cw,cw->w", gate, inputs) * -side, -9, 9)))
+            likely *= chance
+            inputs *= side * (1 - chance) * np.float32(rate)
+            gate += inputs
+        out[at] = np.log10(likely)
     return out, own.mean(2) if len(first) else weights
 
 
@@ -207,9 +209,8 @@ class TextModel(NamedTuple):
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1000) -> TextModel:
     """Count words and bits over all texts, and fit the first weights by reading about ``limit`` of them."""
-    checkpoint_root(docs.sparkSession)
     texts = docs.select(text_col)
-    counted = count_words(texts).checkpoint()
+    counted = stored(count_words(texts), "words")
     vocabulary = build_vocabulary(counted)
     odds = count_bits(texts, vocabulary)
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mpilake.session import new_work_dir
+from mpilake.session import new_work_dir, stored
 
 #: Frame type of the skippable frame that holds a dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
@@ -129,10 +129,10 @@ def with_record_types(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
-    """Write all rows of (page_id, uri, payload) as WARC files under a shared folder; return (path, records, bytes).
+    """Write all rows of (page_id, uri, payload) as WARC files under a shared folder; return (name, records, bytes).
 
     Each task writes one file under a name of its own, so a repeated task never touches another's file; only
-    files in the returned (checkpointed) list belong to the archive. Null payloads and addresses are empty.
+    files in the returned list belong to the archive. Null payloads and addresses are empty.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
         yield pa.RecordBatch.from_pydict({"name": [name], "records": [count], "bytes": [size]})
 
     files = with_record_types(pages).select("page_id", "uri", "payload", "digest", "refers_to")
-    return files.mapInArrow(write, "name string, records long, bytes long").checkpoint()
+    return stored(files.mapInArrow(write, "name string, records long, bytes long"), "archives")
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
