@@ -276,8 +276,9 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
     rows = docs.select(id_col, text_col).mapInArrow(score, schema)
     # Rare words find their counts by a join; no word that is left for it is frequent.
     counts = model.counted.select(F.col("word").alias("__word"), F.col("count").alias("__count"))
-    rows = rows.join(counts, F.col("word") == F.col("__word"), "left")
-    found = F.coalesce("__count", F.lit(0))
+    # Rows without a word are dealt by document instead, or all would go to one task.
+    rows = rows.join(counts, F.coalesce("word", F.xxhash64("id")) == F.col("__word"), "left")
+    found = F.coalesce(F.when(F.col("word").isNotNull(), F.col("__count")), F.lit(0))
     sums = rows.groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.coalesce(F.sum(F.when(found > 0, F.col("times"))), F.lit(0))).alias("n_known"),
