@@ -146,39 +146,46 @@ def similarities(pairs: DataFrame, described: DataFrame, weights: np.ndarray) ->
     return joined.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
-def links(described: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Edges (a, b) that connect all documents which share a band and are similar, without comparing all pairs.
-
-    In rounds, the members of each shared band are compared with a few leaders: one, then more by 16 times. The
-    leaders leave. So does a member m that is like a leader, if no other member u is unlike it but close: the
-    distance 1 - similarity obeys the triangle inequality, so u cannot be like m where u is farther from the
-    leader than m by more than the threshold allows. Whoever stays is compared again, until none are left.
+def similar_groups(described: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """Connect all documents that share a band and are similar, without comparing all pairs of a band.
+
+    Returns (a, b) for every document a but the smallest of its group, which is b. First each member of a shared
+    band is compared with the band's smallest id. Then, in rounds, members outside a band's largest group are
+    compared with the members of other groups, and leave; bands whose members are all in one group are done.
+    Pairs are passed over only where they cannot be similar: 1 - similarity obeys the triangle inequality, so
+    two members whose distances to the first one differ by more than the threshold allows are further apart.
     """
-    apart = 1 - threshold
-    members = described.select(F.posexplode("bands").alias("band", "bucket"), "id").select(F.xxhash64("band", "bucket").alias("bucket"), "id")
-    found, leaders, turn = [], 1, 0
+    apart = 1 - threshold + 1e-6
+    bands = described.select(F.posexplode("bands").alias("band", "bucket"), "id").select(F.xxhash64("band", "bucket").alias("bucket"), "id")
+    firsts = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(bands.join(firsts, "bucket").where("id <> first").select("bucket", "id", "first"), "bands")
+    pairs = members.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    measured = stored(similarities(pairs, described, weights), "similarities")
+    edges = measured.where(F.col("similarity") >= threshold).select("a", "b")
+    distance = measured.select(F.col("a").alias("id"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance"))
+    members = members.join(distance, ["id", "first"]).select("bucket", "id", "distance")
+    leaders, turn = 16, 0
     while True:
-        sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least")).where("size > 1")
-        chance = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(1 << 30)) * F.col("size") < F.lit(float(leaders - 1)) * (1 << 30)
-        members = stored(members.join(sizes, "bucket").withColumn("leads", (F.col("id") == F.col("least")) | chance).select("bucket", "id", "leads"), "buckets")
+        groups = connected_components(edges)
+        named = members.join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn("group", F.coalesce("b", "id")).drop("b")
+        parts = named.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least"))
+        largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("size").alias("size"))
+        largest = largest.where("groups > 1").select("bucket", "size", F.col("largest.group").alias("largest"))
+        outside = parts.join(largest.drop("size"), "bucket").where("group <> largest").groupBy("bucket").agg(F.min("least").alias("least"))
+        chosen = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(1 << 30)) * F.col("size") < F.lit(float(leaders)) * (1 << 30)
+        leads = (F.col("group") != F.col("largest")) & (chosen | (F.col("id") == F.col("least")))
+        members = named.join(largest, "bucket").join(outside, "bucket").select("bucket", "id", "distance", "group", leads.alias("leads"))
+        members = stored(members, "bands")
         if members.isEmpty():
-            break
-        leading = members.where("leads").select("bucket", F.col("id").alias("leader"))
-        compared = members.join(leading, "bucket").where("NOT leads OR id > leader")
-        pairs = compared.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-        measured = stored(similarities(pairs, described, weights), "similarities")
-        found.append(measured.where(F.col("similarity") >= threshold).select("a", "b"))
-        distance = measured.select(F.col("a").alias("id"), F.col("b").alias("leader"), (1 - F.col("similarity")).alias("distance"))
-        near = compared.where("NOT leads").join(distance, ["id", "leader"])
-        unlike = near.where(F.col("distance") > apart).groupBy("bucket", "leader").agg(F.min("distance").alias("unlike"))
-        settled = near.where(F.col("distance") <= apart).join(unlike, ["bucket", "leader"], "left")
-        settled = settled.where(F.col("unlike").isNull() | (F.col("distance") + apart + 1e-9 < F.col("unlike")))
-        members = members.where("NOT leads").join(settled.select("bucket", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
+            return groups
+        leading = members.where("leads").select("bucket", *(F.col(c).alias(f"leader_{c}") for c in ("id", "distance", "group")))
+        possible = (F.col("group") != F.col("leader_group")) & (F.abs(F.col("distance") - F.col("leader_distance")) <= apart)
+        compared = members.join(leading, "bucket").where(possible & (~F.col("leads") | (F.col("id") > F.col("leader_id"))))
+        pairs = compared.select(F.greatest("id", "leader_id").alias("a"), F.least("id", "leader_id").alias("b")).distinct()
+        similar = similarities(pairs, described, weights).where(F.col("similarity") >= threshold).select("a", "b")
+        edges = stored(groups.unionByName(similar), "links")
+        members = members.where("NOT leads").select("bucket", "id", "distance")
         leaders, turn = leaders * 16, turn + 1
-    edges = described.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
-    for part in found:
-        edges = edges.unionByName(part)
-    return edges
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -196,7 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = described.select("id", "digest", "size", alone.alias("alone"))
     firsts = rows.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("first"))
     distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    joined = connected_components(links(distinct, weights, threshold))
+    joined = similar_groups(distinct, weights, threshold)
     classes = firsts.join(joined, F.col("first") == F.col("a"), "left")
     classes = classes.select("digest", "size", F.coalesce("b", "first").alias("class"))
     found = rows.where("size > 0").join(classes, ["digest", "size"]).select("id", F.col("class").alias("class_id"))

@@ -107,8 +107,14 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def build_vocabulary(counted: DataFrame) -> Vocabulary:
-    """Gather the common words (at most COMMON) and the totals of all."""
-    common = counted.orderBy(F.desc("count"), "word").limit(COMMON).toPandas()
+    """Gather the common words (those above a count that at most COMMON words reach) and the totals of all."""
+    number, least = 0, None
+    for row in counted.groupBy("count").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("count")).toLocalIterator():
+        number += row["words"]
+        if number > COMMON:
+            break
+        least = row["count"]
+    common = counted.where(F.col("count") >= F.lit(least)).orderBy(F.desc("count"), "word").toPandas()
     words, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.int64)
     codes = np.zeros(len(words), np.uint8)
     single = np.flatnonzero(words != END)[: OWN_CODES - 1]
