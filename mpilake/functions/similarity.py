@@ -1,7 +1,7 @@
 """Name similarity: longest common subsequence (LCS) and the Indel ratio built on it.
 
-The LCS length is computed with the bit-parallel recurrence of Crochemore et al. / Hyyrö (one machine word
-carries a whole dynamic-programming row), vectorised with numpy across every pair of an Arrow batch. A batch
+The LCS length is computed with the bit-parallel recurrence of Crochemore et al. / Hyyrö (machine words
+carry a whole dynamic-programming row), vectorised with numpy across every pair of an Arrow batch. A batch
 of N pairs costs O(len a + len b) array operations instead of N * len a * len b Python steps.
 """
 
@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 
 _WORD = 64
 _CHUNK = 8192
+_CELLS = 1 << 21  # machine words that the matches of one batch take at most, unless one pair needs more
 
 
 def _codes(strings: list[str], width: int, fill: int) -> np.ndarray:
@@ -29,70 +30,48 @@ def _codes(strings: list[str], width: int, fill: int) -> np.ndarray:
     return out
 
 
-def _lcs_python(a: str, b: str) -> int:
-    if len(a) < len(b):
-        a, b = b, a
-    prev = [0] * (len(b) + 1)
-    for ca in a:
-        cur = [0]
-        for j, cb in enumerate(b):
-            cur.append(prev[j] + 1 if ca == cb else max(prev[j + 1], cur[j]))
-        prev = cur
-    return prev[-1]
-
-
-def _lcs_word(short: list[str], long: list[str]) -> np.ndarray:
-    """LCS lengths for pairs whose first string has at most 64 characters."""
+def _lcs_words(short: list[str], long: list[str]) -> np.ndarray:
+    """LCS lengths of pairs; each row of the recurrence takes as many machine words as the shorter string needs."""
     n = len(short)
     la = np.fromiter((len(s) for s in short), dtype=np.int64, count=n)
-    lb = np.fromiter((len(s) for s in long), dtype=np.int64, count=n)
-    width_a, width_b = int(la.max(initial=0)), int(lb.max(initial=0))
+    width_a, width_b = int(la.max(initial=0)), max(map(len, long), default=0)
     if width_a == 0 or width_b == 0:
         return np.zeros(n, dtype=np.int64)
     a = _codes(short, width_a, -1)
     b = _codes(long, width_b, -2)
-    # match[p, j] has bit i set when short[p][i] == long[p][j]
-    match = np.zeros((n, width_b), dtype=np.uint64)
+    words = -(-width_a // _WORD)
+    # match[w, p, j] has bit i set when short[p][64 * w + i] == long[p][j]
+    match = np.zeros((words, n, width_b), dtype=np.uint64)
     for i in range(width_a):
-        hit = a[:, i : i + 1] == b
-        match |= hit.astype(np.uint64) << np.uint64(i)
-    v = np.full(n, np.iinfo(np.uint64).max, dtype=np.uint64)
+        match[i // _WORD] |= (a[:, i : i + 1] == b).astype(np.uint64) << np.uint64(i % _WORD)
+    v = np.full((words, n), np.iinfo(np.uint64).max, dtype=np.uint64)
     for j in range(width_b):
-        u = v & match[:, j]
-        v = (v + u) | (v - u)
-    low_mask = np.where(la >= _WORD, np.iinfo(np.uint64).max, (np.uint64(1) << la.astype(np.uint64)) - np.uint64(1))
-    ones = np.bitwise_count(v & low_mask.astype(np.uint64)).astype(np.int64)
+        carry = np.zeros(n, dtype=np.uint64)
+        for w in range(words):
+            u = v[w] & match[w, :, j]
+            total = v[w] + u
+            summed = total + carry
+            carry = ((total < u) | (summed < total)).astype(np.uint64)
+            v[w] = summed | (v[w] - u)
+    ones = np.zeros(n, dtype=np.int64)
+    for w in range(words):
+        bits = np.clip(la - w * _WORD, 0, _WORD)
+        mask = np.where(bits == _WORD, np.iinfo(np.uint64).max, (np.uint64(1) << (bits % _WORD).astype(np.uint64)) - np.uint64(1))
+        ones += np.bitwise_count(v[w] & mask)
     return la - ones
 
 
 def lcs_lengths(a_values, b_values) -> np.ndarray:
     """LCS length of each pair of strings (None counts as empty)."""
-    a_list = ["" if x is None else str(x) for x in a_values]
-    b_list = ["" if x is None else str(x) for x in b_values]
-    n = len(a_list)
-    out = np.zeros(n, dtype=np.int64)
-    short, long, idx_word, idx_slow = [], [], [], []
-    for i, (x, y) in enumerate(zip(a_list, b_list)):
-        if len(x) > len(y):
-            x, y = y, x
-        if not x:
-            continue
-        if x == y:
-            out[i] = len(x)
-        elif len(x) <= _WORD:
-            short.append(x)
-            long.append(y)
-            idx_word.append(i)
-        else:
-            idx_slow.append(i)
-    if idx_word:
-        idx = np.asarray(idx_word)
-        order = np.argsort([len(s) for s in long], kind="stable")
-        for start in range(0, len(order), _CHUNK):
-            part = order[start : start + _CHUNK]
-            out[idx[part]] = _lcs_word([short[k] for k in part], [long[k] for k in part])
-    for i in idx_slow:
-        out[i] = _lcs_python(a_list[i], b_list[i])
+    pairs = [sorted(("" if x is None else str(x), "" if y is None else str(y)), key=len) for x, y in zip(a_values, b_values)]
+    out = np.fromiter((len(x) if x == y else 0 for x, y in pairs), dtype=np.int64, count=len(pairs))
+    order = sorted((i for i, (x, y) in enumerate(pairs) if x and x != y), key=lambda i: len(pairs[i][1]), reverse=True)
+    start = 0
+    while start < len(order):
+        longest = len(pairs[order[start]][1])
+        part = order[start : start + max(1, min(_CHUNK, _CELLS // (longest * -(-longest // _WORD))))]
+        out[part] = _lcs_words([pairs[i][0] for i in part], [pairs[i][1] for i in part])
+        start += len(part)
     return out
 
 

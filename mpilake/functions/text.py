@@ -42,16 +42,10 @@ def _fold_char(ch: str) -> str:
     return re.sub("[^a-z0-9]", "", ascii_part.lower())
 
 
-def _in_expansion_range(cp: int) -> bool:
-    # Multi-letter expansions are handled for Latin, letter-like and ligature blocks; the CJK
-    # compatibility squares (unit symbols and the like) are not expected in person names.
-    return cp < 0x3000 or 0xFB00 <= cp < 0xFB50
-
-
 @functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    src, dst = [], []
-    expansions: dict[str, list[str]] = {}
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    """Characters that fold to one letter or digit, what they fold to, and those that fold to several."""
+    src, dst, expansions = [], [], {}
     for cp in range(0x80, 0x30000):
         ch = chr(cp)
         if unicodedata.category(ch) == "Cs":
@@ -60,25 +54,22 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
         if len(folded) == 1:
             src.append(ch)
             dst.append(folded)
-        elif len(folded) > 1 and _in_expansion_range(cp):
-            expansions.setdefault(folded, []).append(ch)
-    grouped = tuple((out, "".join(chars)) for out, chars in sorted(expansions.items()))
-    return "".join(src), "".join(dst), grouped
+        elif folded:
+            expansions[ch] = folded
+    return "".join(src), "".join(dst), expansions
 
 
 def fold_name_key(c) -> Column:
     """Comparison key of a name: accents removed (NFKD), lower-case, only a-z and 0-9 kept, word order kept.
 
-    NULL gives ''. 'Jean DUPONT' -> 'jeandupont', 'Hélène' -> 'helene', 'J. Ravo' -> 'jravo'.
+    NULL gives ''. 'Jean DUPONT' -> 'jeandupont', 'Hélène' -> 'helene', 'J. Ravo' -> 'jravo', '㎏' -> 'kg'.
     """
     src, dst, expansions = _fold_tables()
     value = F.coalesce(_col(c), F.lit(""))
-    if expansions:
-        all_chars = "".join(chars for _, chars in expansions)
-        expanded = value
-        for out, chars in expansions:
-            expanded = F.regexp_replace(expanded, "[" + re.escape(chars) + "]", out)
-        value = F.when(value.rlike("[" + re.escape(all_chars) + "]"), expanded).otherwise(value)
+    several = F.str_to_map(F.lit(",".join(f"{ch}:{out}" for ch, out in expansions.items())), F.lit(","), F.lit(":"))
+    letters = F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
+    expanded = F.array_join(F.transform(letters, lambda ch: F.coalesce(F.element_at(several, ch), ch)), "")
+    value = F.when(value.rlike("[" + re.escape("".join(expansions)) + "]"), expanded).otherwise(value)
     value = F.translate(value, src, dst)
     return F.regexp_replace(F.lower(value), "[^a-z0-9]", "")
 
@@ -126,13 +117,17 @@ def gender_fhir(c) -> Column:
 # Forms tried in order by parse_mixed_dates; the first giving a real calendar date wins.
 MIXED_DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "d/M/yyyy", "d-M-yyyy", "M/d/yyyy"]
 
+# The shapes of those forms, with an optional time of day; other text is no date.
+_DATE_SHAPE = r"^(\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}-\d{1,2}-\d{4})( +\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+
 
 def parse_mixed_dates(c) -> Column:
     """Parse a text date written in any of several forms; anything else (junk, impossible dates) is NULL.
 
     The value is trimmed and a trailing time of day after a space is ignored.
     """
-    s = F.split(strip_white(_col(c)), " ", 2).getItem(0)
+    whole = strip_white(_col(c))
+    s = F.when(whole.rlike(_DATE_SHAPE), F.substring_index(whole, " ", 1))
     return F.coalesce(*[F.try_to_date(s, fmt) for fmt in MIXED_DATE_FORMATS])
 
 

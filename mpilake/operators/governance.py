@@ -76,9 +76,8 @@ def validate_consent_batch(batch: DataFrame, masters: DataFrame) -> DataFrame:
 
 def consent_history(events: DataFrame, master_id: str | None = None, limit: int = 200) -> DataFrame:
     """Events once per consent_id, newest first (recorded_at, then consent_id), ranked 1..limit."""
-    rows = events.dropDuplicates(["consent_id"])
-    if master_id is not None:
-        rows = rows.where(F.col("master_patient_id") == master_id)
+    rows = events if master_id is None else events.where(F.col("master_patient_id") == master_id)
+    rows = rows.dropDuplicates(["consent_id"])
     order = [F.col("recorded_at").desc(), F.col("consent_id").desc()]
     top = rows.orderBy(*order).limit(limit)
     # The window runs over at most ``limit`` rows.

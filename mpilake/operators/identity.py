@@ -301,7 +301,7 @@ def _before(a, b) -> Column:
     return F.coalesce(a < b, F.lit(False))
 
 
-def _decide_masters(keyed: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _decide_masters(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     """State per record (1 master, 2 linked) by synchronous rounds: a record is linked once an earlier
     neighbour is a master, and becomes a master once all its earlier neighbours are linked.
 
@@ -311,7 +311,7 @@ def _decide_masters(keyed: DataFrame, edges: DataFrame, max_rounds: int) -> Data
     """
     state = keyed.select(*_KEY, "ord", "tkey", "ekey", "skey", F.lit(0).alias("st")).checkpoint(eager=True)
     neighbours = _neighbour_groups(keyed, edges).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:  # every round settles at least the earliest open record
         undecided = state.where(F.col("st") == 0)
         if undecided.isEmpty():
             return state
@@ -327,10 +327,9 @@ def _decide_masters(keyed: DataFrame, edges: DataFrame, max_rounds: int) -> Data
             .otherwise(F.lit(0))
         )
         state = state.join(votes, _KEY, "left").select(*_KEY, "ord", "tkey", "ekey", "skey", new_st.alias("st")).checkpoint(eager=True)
-    raise RuntimeError(f"identity resolution did not converge in {max_rounds} rounds")
 
 
-def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000,
+def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE,
                  existing: DataFrame | None = None, offset: int = 0) -> DataFrame:
     """Decisions (master_patient_id, source_system, source_patient_id, method, score) for a match view.
 
@@ -340,7 +339,7 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int
     checkpoint_root(view.sparkSession)
     keyed = _keys(view).checkpoint(eager=True)
     edges = class_edges(keyed, spec).checkpoint(eager=True)
-    state = _decide_masters(keyed, edges, max_rounds)
+    state = _decide_masters(keyed, edges)
 
     all_masters = state.where(F.col("st") == 1).select(*_KEY, "ord")
     if existing is not None:
@@ -380,9 +379,9 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int
     return new_masters.unionByName(linked_decisions)
 
 
-def resolve_identities(records: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000) -> DataFrame:
+def resolve_identities(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
     """One decision per canonical record: master_patient_id, source_system, source_patient_id, method, score."""
-    return resolve_view(match_view(records, spec), spec, max_rounds)
+    return resolve_view(match_view(records, spec), spec)
 
 
 def _touching(prior: DataFrame, fresh: DataFrame, spec: MatchSpec) -> DataFrame:
@@ -400,7 +399,7 @@ def _touching(prior: DataFrame, fresh: DataFrame, spec: MatchSpec) -> DataFrame:
 
 
 def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, offset: int,
-                        spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000) -> DataFrame:
+                        spec: MatchSpec = CIN_PROFILE) -> DataFrame:
     """Resolve newly arrived canonical records against masters decided before them.
 
     ``prior_masters`` are canonical records with their ``master_patient_id``; every one of them precedes every
@@ -410,11 +409,11 @@ def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, of
     """
     late = match_view(arrivals, spec).withColumn("src_rank", F.col("src_rank") + F.lit(len(SOURCE_RANK) + 1))
     if prior_masters is None:
-        return resolve_view(late, spec, max_rounds, None, offset)
+        return resolve_view(late, spec, None, offset)
     early = match_view(prior_masters, spec)
     early = _touching(early.join(prior_masters.select(*_KEY, "master_patient_id"), _KEY), late, spec)
     existing = early.select(*_KEY, "master_patient_id")
-    return resolve_view(early.drop("master_patient_id").unionByName(late), spec, max_rounds, existing, offset)
+    return resolve_view(early.drop("master_patient_id").unionByName(late), spec, existing, offset)
 
 
 # --- blocking, scoring and clusters as published tables --------------------------------------------------
@@ -500,14 +499,14 @@ def master_ids(records: DataFrame) -> DataFrame:
     return numbered.select(*_KEY, master_id("n").alias("master_patient_id"))
 
 
-def resolve_by_anchor(records: DataFrame, spec: MatchSpec = CIN_PROFILE, max_rounds: int = 10_000) -> DataFrame:
+def resolve_by_anchor(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
     """Resolve only the exact-cluster anchors; other members inherit their anchor's master as exact, 1.0."""
     clusters = exact_clusters(records, spec)
     is_anchor = (F.col("source_system") == F.col("anchor_source_system")) & (
         F.col("source_patient_id") == F.col("anchor_source_patient_id")
     )
     anchors = records.join(clusters.where(is_anchor).select(*_KEY), _KEY, "left_semi")
-    anchor_decisions = resolve_identities(anchors, spec, max_rounds)
+    anchor_decisions = resolve_identities(anchors, spec)
     members = clusters.where(~is_anchor).join(
         anchor_decisions.select(
             F.col("source_system").alias("anchor_source_system"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -165,7 +166,9 @@ def gold_build(spark: SparkSession, read, decisions: DataFrame, records: DataFra
     def optional(name):
         try:
             return read(name)
-        except Exception:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":  # only a table that does not exist counts as empty
+                raise
             return None
 
     events = M.gold_events(patients, optional("clinic_visits"), optional("clinic_diagnoses"), optional("clinic_observations"),

@@ -133,7 +133,7 @@ def land_tables(tables: dict[tuple[str, str], DataFrame], raw_root: str, registe
                 spark.catalog.createTable(name, path=path, source="parquet")
             out.append({"source": source, "table_name": table, "row_count": n, "status": "ok", "path": path, "error": None})
         except Exception as exc:  # one table's failure must not stop the others
-            out.append({"source": source, "table_name": table, "row_count": None, "status": "error", "path": path, "error": str(exc)[:500]})
+            out.append({"source": source, "table_name": table, "row_count": None, "status": "error", "path": path, "error": str(exc)})
     return out
 
 

@@ -22,34 +22,34 @@ def decide(spark, rows, spec=I.CIN_PROFILE):
     return {r["source_patient_id"]: (r["master_patient_id"], r["method"], r["score"]) for r in out}
 
 
-def test_identical_and_inverted_names(spark):
-    got = decide(spark, [rec("A", "Jean Rakoto", cin="101024045"), rec("B", "Jean Rakoto", cin="101024045"),
-                         rec("C", "Rakoto Jean", cin="101024045", city="Tana")])
-    assert got["A"] == ("PAT-0001", "new_master", 1.0)
-    assert got["B"][:2] == ("PAT-0001", "exact") and got["C"][:2] == ("PAT-0001", "exact")
-
-
-def test_threshold_edge_and_custom_weights(spark):
-    rows = [rec("A", "Jean Rakoto", cin="101024045"), rec("B", "Jean Rakoto", cin="102077713")]
-    assert decide(spark, rows)["B"] == ("PAT-0001", "probabilistic", 0.8)
-    spec = I.MatchSpec(name_weight=0.4, birth_weight=0.35, strong_weight=0.05, city_weight=0.2)
-    assert decide(spark, rows, spec)["B"][1] == "new_master"
-
-
-def test_other_date_stays_apart_and_empty_identities(spark):
-    got = decide(spark, [rec("A", "Jean Rakoto"), rec("B", "Jean Rakoto", birth=dt.date(1991, 5, 12)),
-                         rec("E1", "", birth=None), rec("E2", "", birth=None)])
-    assert got["B"][1] == "new_master"
-    assert got["E1"][1] == "new_master" and got["E2"][1] == "new_master" and got["E1"][0] != got["E2"][0]
-
-
-def test_phone_profile_cases(spark):
-    spec = I.PHONE_PROFILE
-    rows = [rec("A", "Jean Rakoto", phone="0341234567"), rec("B", "Jean Rakoto", phone="0341234568", system="consultation"),
-            rec("C", "Jean Rakoto", birth=dt.date(1991, 5, 12), phone="0341234567", system="imaging")]
-    got = decide(spark, rows, spec)
-    assert got["B"] == ("PAT-0001", "probabilistic", 0.8)
-    assert got["C"][1] == "new_master"
+def test_same_date_and_card_is_exact_whatever_the_name(spark):
+    born = dt.date(1958, 2, 28)
+    got = decide(spark, [rec("M1", "Voahangy Solofo", born, "301958022811", "Antsirabe"), rec("M2", "V. Solofoniaina", born, "301958022811"),
+                         rec("M3", "Voahangy Solofo", dt.date(1958, 2, 27), "301958022811", "Antsirabe")])
+    assert got["M1"] == ("PAT-0001", "new_master", 1.0)
+    assert got["M2"] == ("PAT-0001", "exact", 1.0)
+    assert got["M3"][:2] == ("PAT-0002", "new_master")
+
+
+def test_weights_decide_whether_a_missing_card_matters(spark):
+    born = dt.date(2003, 11, 9)
+    rows = [rec("K1", "Tiana Fanja", born, "", "Mahajanga"), rec("K2", "Tiana Fanja", born, "512003110917", "Mahajanga")]
+    assert decide(spark, rows)["K2"][1] == "probabilistic"
+    strict = I.MatchSpec(name_weight=0.3, birth_weight=0.2, strong_weight=0.4, city_weight=0.1)
+    assert decide(spark, rows, strict)["K2"][1] == "new_master"
+
+
+def test_records_without_identity_are_people_of_their_own(spark):
+    got = decide(spark, [rec("N1", "", None), rec("N2", "", None), rec("N3", "", None, system="imaging")])
+    assert sorted(g[0] for g in got.values()) == ["PAT-0001", "PAT-0002", "PAT-0003"]
+
+
+def test_phone_profile_links_by_phone_and_date(spark):
+    born = dt.date(1976, 7, 1)
+    rows = [rec("T1", "Lalao Bakoly", born, phone="0331112223"), rec("T2", "Bakoly L.", born, phone="0331112223", system="consultation"),
+            rec("T3", "Lalao Bakoly", dt.date(1977, 7, 1), phone="0331112223", system="imaging")]
+    got = decide(spark, rows, I.PHONE_PROFILE)
+    assert got["T2"][:2] == ("PAT-0001", "exact") and got["T3"][1] == "new_master"
 
 
 def test_master_ids_past_9999(spark):

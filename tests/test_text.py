@@ -66,3 +66,31 @@ def test_split_name(spark):
     assert [tuple(r) for r in df.select(first, last).collect()] == [("J.", "Ravo"), ("Ravo", ""), ("", ""), ("a", "b c")]
     first, last = T.split_name("v", strip_dots=True)
     assert df.select(first, last).first() == ("J", "Ravo")
+
+
+def test_letters_of_all_blocks_and_only_whole_dates(spark):
+    rows = [("㎏", "12/05/1990 abc"), ("Jean㍱", "010/01/1990"), ("ﬁ Ⅷ 🅰", "+12345-01-01"), ("é", "12/05/1990 08:30")]
+    out = spark.createDataFrame(rows, "n string, d string").select(T.fold_name_key("n"), T.parse_mixed_dates("d").cast("string")).collect()
+    assert [r[0] for r in out][:2] == ["kg", "jeanhpa"] and out[2][0].startswith("fiviii") and out[3][0] == "e"
+    assert [r[1] for r in out] == [None, None, None, "1990-05-12"]
+
+
+def test_common_subsequence_of_long_names():
+    import random
+
+    from mpilake.functions.similarity import lcs_lengths
+
+    def plain(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            row = [0, *row[1:]]
+            new = [0]
+            for j, y in enumerate(b):
+                new.append(row[j] + 1 if x == y else max(new[j], row[j + 1]))
+            row = new
+        return row[-1]
+
+    draw = random.Random(8)
+    names = ["".join(draw.choices("abcd é", k=n)) for n in (0, 1, 63, 64, 65, 66, 128, 129, 200, 200)]
+    pairs = [(a, b) for a in names for b in names]
+    assert lcs_lengths(*zip(*pairs)).tolist() == [plain(a, b) for a, b in pairs]
