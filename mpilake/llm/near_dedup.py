@@ -146,7 +146,7 @@ def similarities(pairs: DataFrame, described: DataFrame, weights: np.ndarray) ->
     return joined.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
-def similar_groups(described: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+def similar_groups(bands: DataFrame, described: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Connect all documents that share a band and are similar, without comparing all pairs of a band.
 
     Returns (a, b) for every document a but the smallest of its group, which is b. First each member of a shared
@@ -156,15 +156,17 @@ def similar_groups(described: DataFrame, weights: np.ndarray, threshold: float)
     two members whose distances to the first one differ by more than the threshold allows are further apart.
     """
     apart = 1 - threshold + 1e-6
-    bands = described.select(F.posexplode("bands").alias("band", "bucket"), "id").select(F.xxhash64("band", "bucket").alias("bucket"), "id")
+    bands = bands.select(F.posexplode("bands").alias("band", "bucket"), "id").select(F.xxhash64("band", "bucket").alias("bucket"), "id")
     firsts = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(bands.join(firsts, "bucket").where("id <> first").select("bucket", "id", "first"), "bands")
     pairs = members.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
+    involved = members.select("id").unionByName(members.select(F.col("first").alias("id"))).distinct()
+    described = stored(described.select("id", "codes").join(involved, "id", "left_semi"), "compared")
     measured = stored(similarities(pairs, described, weights), "similarities")
     edges = measured.where(F.col("similarity") >= threshold).select("a", "b")
     distance = measured.select(F.col("a").alias("id"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance"))
     members = members.join(distance, ["id", "first"]).select("bucket", "id", "distance")
-    leaders, turn = 16, 0
+    leaders, turn = 0, 0
     while True:
         groups = connected_components(edges)
         named = members.join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn("group", F.coalesce("b", "id")).drop("b")
@@ -185,7 +187,7 @@ def similar_groups(described: DataFrame, weights: np.ndarray, threshold: float)
         similar = similarities(pairs, described, weights).where(F.col("similarity") >= threshold).select("a", "b")
         edges = stored(groups.unionByName(similar), "links")
         members = members.where("NOT leads").select("bucket", "id", "distance")
-        leaders, turn = leaders * 16, turn + 1
+        leaders, turn = max(4, leaders * 4), turn + 1
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -202,8 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     alone = F.when(F.col("size") == 0, F.col("id"))
     rows = described.select("id", "digest", "size", alone.alias("alone"))
     firsts = rows.where("size > 0").groupBy("digest", "size").agg(F.min("id").alias("first"))
-    distinct = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    joined = similar_groups(distinct, weights, threshold)
+    bands = described.select("id", "bands").join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    joined = similar_groups(bands, described, weights, threshold)
     classes = firsts.join(joined, F.col("first") == F.col("a"), "left")
     classes = classes.select("digest", "size", F.coalesce("b", "first").alias("class"))
     found = rows.where("size > 0").join(classes, ["digest", "size"]).select("id", F.col("class").alias("class_id"))
