@@ -146,48 +146,65 @@ def similarities(pairs: DataFrame, described: DataFrame, weights: np.ndarray) ->
     return joined.mapInArrow(compare, f"a {kind}, b {kind}, similarity double")
 
 
+def rare_parts(sets: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """The elements of each (id, group, codes) of which two similar documents must share one.
+
+    Elements are ordered from rare to common. If two documents are similar, the elements from the first one they
+    share onwards weigh at least ``threshold`` of either, so it is enough to list those before that point. ``rest`` is the
+    weight from the element onwards, ``total`` that of the document.
+    """
+    shipped = sets.sparkSession.sparkContext.broadcast(weights)
+
+    def list_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                codes = np.frombuffer(batch.column(2)[row].as_buffer(), np.uint32)
+                weight = shipped.value[codes % FREQUENCIES].astype(np.float64)
+                order = np.lexsort((codes, -weight))
+                after = np.cumsum(weight[order][::-1])[::-1]
+                rest = after[after >= after[0] * (threshold - 1e-6)]
+                part = pa.array(codes[order][: len(rest)].astype(np.int64))
+                same = [batch.column(c).take(pa.array(np.full(len(part), row))) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*same, part, pa.array(rest), pa.array(np.full(len(rest), after[0]))], ["id", "group", "element", "rest", "total"])
+
+    kind = sets.schema["id"].dataType.simpleString()
+    return sets.select("id", "group", "codes").mapInArrow(list_parts, f"id {kind}, group {kind}, element long, rest double, total double")
+
+
 def similar_groups(bands: DataFrame, described: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Connect all documents that share a band and are similar, without comparing all pairs of a band.
 
     Returns (a, b) for every document a but the smallest of its group, which is b. First each member of a shared
-    band is compared with the band's smallest id. Then, in rounds, members outside a band's largest group are
-    compared with the members of other groups, and leave; bands whose members are all in one group are done.
-    Pairs are passed over only where they cannot be similar: 1 - similarity obeys the triangle inequality, so
-    two members whose distances to the first one differ by more than the threshold allows are further apart.
+    band is compared with the one that shares bands with the most documents, as the original of many altered copies
+    does; this settles bands of near copies. Members of the other bands are then compared with those of other groups,
+    but only where they share one of the rare elements that similar documents must share, and where the elements
+    from there on weigh enough for that: a passage that many different documents quote does not.
     """
-    apart = 1 - threshold + 1e-6
     bands = bands.select(F.posexplode("bands").alias("band", "bucket"), "id").select(F.xxhash64("band", "bucket").alias("bucket"), "id")
-    firsts = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = stored(bands.join(firsts, "bucket").where("id <> first").select("bucket", "id", "first"), "bands")
+    shared = bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = bands.join(shared, "bucket")
+    members = stored(members.join(members.groupBy("id").agg(F.sum("size").alias("partners")), "id").drop("size"), "bands")
+    firsts = members.groupBy("bucket").agg(F.max(F.struct("partners", "id"))["id"].alias("first"))
+    members = members.join(firsts, "bucket").where("id <> first")
     pairs = members.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
-    involved = members.select("id").unionByName(members.select(F.col("first").alias("id"))).distinct()
-    described = stored(described.select("id", "codes").join(involved, "id", "left_semi"), "compared")
-    measured = stored(similarities(pairs, described, weights), "similarities")
-    edges = measured.where(F.col("similarity") >= threshold).select("a", "b")
-    distance = measured.select(F.col("a").alias("id"), F.col("b").alias("first"), (1 - F.col("similarity")).alias("distance"))
-    members = members.join(distance, ["id", "first"]).select("bucket", "id", "distance")
-    leaders, turn = 0, 0
-    while True:
-        groups = connected_components(edges)
-        named = members.join(groups.withColumnRenamed("a", "id"), "id", "left").withColumn("group", F.coalesce("b", "id")).drop("b")
-        parts = named.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("least"))
-        largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"), F.sum("size").alias("size"))
-        largest = largest.where("groups > 1").select("bucket", "size", F.col("largest.group").alias("largest"))
-        outside = parts.join(largest.drop("size"), "bucket").where("group <> largest").groupBy("bucket").agg(F.min("least").alias("least"))
-        chosen = F.pmod(F.xxhash64(F.lit(turn), "id"), F.lit(1 << 30)) * F.col("size") < F.lit(float(leaders)) * (1 << 30)
-        leads = (F.col("group") != F.col("largest")) & (chosen | (F.col("id") == F.col("least")))
-        members = named.join(largest, "bucket").join(outside, "bucket").select("bucket", "id", "distance", "group", leads.alias("leads"))
-        members = stored(members, "bands")
-        if members.isEmpty():
-            return groups
-        leading = members.where("leads").select("bucket", *(F.col(c).alias(f"leader_{c}") for c in ("id", "distance", "group")))
-        possible = (F.col("group") != F.col("leader_group")) & (F.abs(F.col("distance") - F.col("leader_distance")) <= apart)
-        compared = members.join(leading, "bucket").where(possible & (~F.col("leads") | (F.col("id") > F.col("leader_id"))))
-        pairs = compared.select(F.greatest("id", "leader_id").alias("a"), F.least("id", "leader_id").alias("b")).distinct()
-        similar = similarities(pairs, described, weights).where(F.col("similarity") >= threshold).select("a", "b")
-        edges = stored(groups.unionByName(similar), "links")
-        members = members.where("NOT leads").select("bucket", "id", "distance")
-        leaders, turn = max(4, leaders * 4), turn + 1
+    measured = similarities(pairs, described, weights)
+    groups = connected_components(measured.where(F.col("similarity") >= threshold).select("a", "b"))
+
+    named = members.join(groups.withColumnRenamed("a", "id"), "id", "left").select("bucket", "id", F.coalesce("b", "id").alias("group"))
+    mixed = named.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    still_open = named.join(mixed, "bucket", "left_semi").select("id", "group").distinct()
+    parts = stored(rare_parts(described.join(still_open, "id"), weights, threshold), "elements")
+
+    sizes = parts.groupBy("element", "group").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("element").agg(F.max(F.struct("size", "group")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    parts = parts.join(largest.where("groups > 1").select("element", F.col("largest.group").alias("largest")), "element")
+    others = parts.where("group <> largest").select("element", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "rest", "total")))
+    close = F.least("rest", "other_rest") * (1 + threshold) >= (F.col("total") + F.col("other_total")) * (threshold - 1e-6)
+    once = (F.col("group") == F.col("largest")) | (F.col("id") < F.col("other_id"))
+    compared = parts.join(others, "element").where((F.col("group") != F.col("other_group")) & close & once)
+    pairs = compared.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+    similar = similarities(pairs, described, weights).where(F.col("similarity") >= threshold).select("a", "b")
+    return connected_components(groups.unionByName(similar))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, width: int = 5) -> DataFrame:
