@@ -186,10 +186,10 @@ def access_decisions(requests: DataFrame, users: DataFrame, current: DataFrame,
     )
 
 
-def audit_rows(decisions: DataFrame) -> DataFrame:
-    """Audit log rows of decided requests; an unidentified caller is 'anonymous'."""
+def audit_rows(decisions: DataFrame, anonymous: str | None = "anonymous") -> DataFrame:
+    """Audit log rows of decided requests; an unidentified caller is named ``anonymous``."""
     return decisions.select(
-        "request_id", "user_id", F.coalesce("username", F.lit("anonymous")).alias("username"), "endpoint", "method",
+        "request_id", "user_id", F.coalesce("username", F.lit(anonymous)).alias("username"), "endpoint", "method",
         "response_status", "ip_address", "purpose", "refusal_reason", F.col("requested_at").alias("accessed_at"),
     )
 

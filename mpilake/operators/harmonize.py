@@ -76,7 +76,7 @@ def classify_tables(tables: DataFrame, main_tables: DataFrame, mapping: DataFram
 
 
 def detect_keys(catalog: DataFrame) -> DataFrame:
-    """Primary key and patient foreign key column of each table, by name rules."""
+    """Primary key and patient foreign key column of each (source, table_name), by name rules."""
     name = F.lower(F.col("column_name"))
     pk_rank = None
     for i, cand in enumerate(PK_CANDIDATES):
@@ -87,7 +87,7 @@ def detect_keys(catalog: DataFrame) -> DataFrame:
         .when(name.contains("patient") & name.endswith("_id"), F.lit(1))
     )
     keyed = catalog.withColumn("_pk", pk_rank).withColumn("_fk", fk_rank)
-    return keyed.groupBy("table_name").agg(
+    return keyed.groupBy("source", "table_name").agg(
         F.min(F.struct("_pk", "position", "column_name")).getField("column_name").alias("pk_column"),
         F.min(F.when(F.col("_fk").isNotNull(), F.struct("_fk", "position", "column_name"))).getField("column_name").alias("patient_fk_column"),
     )

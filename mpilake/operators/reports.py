@@ -217,10 +217,10 @@ def lab_positivity(results: DataFrame) -> DataFrame:
 
 
 def malaria_kpis(tests: DataFrame) -> DataFrame:
-    """Monthly malaria indicators with a NULL-month total row.
+    """Monthly malaria indicators with a NULL-month total row, which also counts tests without a month.
 
     ``tests`` has month, method ('rdt' rapid test or 'slide'), positive and treated booleans.
-    positivity = positive rapid tests / rapid tests; treatment rate = treated / (positive tests + slides).
+    positivity = positive rapid tests / rapid tests; treatment rate = treated positive tests / positive tests.
     """
     rdt = F.col("method") == "rdt"
     g = tests.rollup("month").agg(
@@ -228,7 +228,8 @@ def malaria_kpis(tests: DataFrame) -> DataFrame:
         F.count_if(rdt & F.col("positive")).cast("long").alias("rdt_positive"),
         F.count_if(F.col("positive")).cast("long").alias("cases"),
         F.count_if(F.col("positive") & F.col("treated")).cast("long").alias("treated"),
-    )
+        F.grouping("month").alias("_total"),
+    ).where("_total = 1 OR month IS NOT NULL")
     return g.select(
         "month", "rdt_performed", "rdt_positive", "cases", "treated",
         F.when(F.col("rdt_performed") == 0, F.lit(0.0)).otherwise(F.round(100.0 * F.col("rdt_positive") / F.col("rdt_performed"), 2)).alias("rdt_positivity_pct"),

@@ -263,7 +263,7 @@ def classify_tables(spark, tables_dir):
 
 
 def detect_keys(spark, tables_dir):
-    return H.detect_keys(_catalog(spark, tables_dir))
+    return H.detect_keys(_catalog(spark, tables_dir)).drop("source")
 
 
 def match_columns(spark, tables_dir):
@@ -687,3 +687,26 @@ def clinic_visit_observations(spark, tables_dir):
     """Clinic visits combined with observations through the discovered shared key (a left join when the key
     links them, else a union)."""
     return H.join_or_union(read_table(spark, tables_dir, "clinic_visits"), read_table(spark, tables_dir, "clinic_observations"))
+
+
+def lab_positivity(spark, tables_dir):
+    """Positivity per laboratory exam; results that are doubtful or not yet validated count as tests only."""
+    rows = read_table(spark, tables_dir, "lab_results").distinct()
+    return R.lab_positivity(rows.select(
+        T.clean_text("exam").alias("exam"), F.col("patient_id").alias("patient_key"),
+        T.parse_mixed_dates("exam_date").alias("test_date"), _is_positive("result").alias("positive"),
+    ))
+
+
+def malaria_kpis(spark, tables_dir):
+    """Monthly malaria indicators of the test register; tests without a readable date count in the total only."""
+    rows = read_table(spark, tables_dir, "malaria_tests").distinct()
+    return R.malaria_kpis(rows.select(
+        F.date_format(T.parse_mixed_dates("test_date"), "yyyy-MM").alias("month"),
+        F.lower(T.clean_text("method")).alias("method"), _is_positive("result").alias("positive"),
+        F.coalesce("treated", F.lit(False)).alias("treated"),
+    ))
+
+
+def _is_positive(result: str):
+    return F.lower(T.clean_text(result)) == "positif"

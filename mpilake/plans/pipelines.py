@@ -116,7 +116,7 @@ def conform_children(spark: SparkSession, read) -> dict[str, DataFrame]:
     classes = H.classify_tables(catalog, mains, mapping)
     # Catalog metadata: one row per table or per (table, field), never data rows.
     entity_of = {(r["source"], r["table_name"]): r["entity"] for r in classes.collect()}
-    fk_of = {r["table_name"]: r["patient_fk_column"] for r in H.detect_keys(catalog).collect()}
+    fk_of = {(r["source"], r["table_name"]): r["patient_fk_column"] for r in H.detect_keys(catalog).collect()}
     wanted = classes.where(~F.col("entity").isin("Patient", "ignored")).select("table_name", "entity")
     fields: dict[str, dict[str, str]] = {}
     for r in H.match_columns(catalog, wanted).collect():
@@ -125,7 +125,7 @@ def conform_children(spark: SparkSession, read) -> dict[str, DataFrame]:
     for (source, table), entity in sorted(entity_of.items()):
         if entity in ("Patient", "ignored"):
             continue
-        frame = H.conform_entity(tables[(source, table)], entity, fields.get(table, {}), source, table, fk_of.get(table))
+        frame = H.conform_entity(tables[(source, table)], entity, fields.get(table, {}), source, table, fk_of.get((source, table)))
         out[entity] = frame if entity not in out else out[entity].unionByName(frame)
     return out
 

@@ -90,7 +90,7 @@ def access_audit_stream(requests: DataFrame, users: DataFrame, current: DataFram
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = G.audit_rows(G.access_decisions(batch, users, current, masters)).withColumn(
+        rows = G.audit_rows(G.access_decisions(batch, users, current, masters), anonymous=None).withColumn(
             "day", F.date_format("accessed_at", "yyyy-MM-dd")
         ).checkpoint(eager=True)
         days = [r["day"] for r in rows.select("day").distinct().collect()]

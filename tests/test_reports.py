@@ -5,6 +5,7 @@ import tempfile
 
 from mpilake.operators import marts as M
 from mpilake.operators import reports as R
+from mpilake.plans import jobs
 
 GOLD = ("encounter_id string, diagnosis_code string, diagnosis string, category string, admission_date date, "
         "birth_date date, gender string, mortality int, live_births int")
@@ -67,3 +68,34 @@ def test_stored_gold_prunes_months(spark):
     partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line][0]
     assert "admission_month" in partition_filters
     assert sorted(r["encounter_id"] for r in df.collect()) == ["e1", "e2", "e3"]
+
+
+def test_lab_positivity_of_a_register(spark, tmp_path):
+    rows = [
+        (1, 7, "Glycemie", "2024-01-02", "positif"),
+        (1, 7, "Glycemie", "2024-01-02", "positif"),  # delivered twice
+        (2, 7, " Glycemie ", "05/02/2024", "Positif "),
+        (3, 8, "Glycemie", None, "douteux"),
+        (4, None, "Widal", "2024-03-01", None),
+    ]
+    table = spark.createDataFrame(rows, "result_id long, patient_id long, exam string, exam_date string, result string")
+    table.write.parquet(str(tmp_path / "lab_results.parquet"))
+    found = {tuple(r) for r in jobs.lab_positivity(spark, str(tmp_path)).collect()}
+    assert found == {("Glycemie", 3, 1, 2, 66.67), ("Widal", 1, 0, 0, 0.0)}
+
+
+def test_malaria_kpis_of_a_register(spark, tmp_path):
+    rows = [
+        (1, 7, "rdt", "2024-01-02", "positif", True),
+        (2, 8, "RDT ", "03/01/2024", "négatif", True),
+        (3, 9, "slide", "2024-02-01", "POSITIF", None),
+        (4, 9, "rdt", "31/02/2022", "positif", True),  # an impossible date
+    ]
+    table = spark.createDataFrame(rows, "test_id long, patient_id long, method string, test_date string, result string, treated boolean")
+    table.write.parquet(str(tmp_path / "malaria_tests.parquet"))
+    found = {r.month: tuple(r)[1:] for r in jobs.malaria_kpis(spark, str(tmp_path)).collect()}
+    assert found == {
+        "2024-01": (2, 1, 1, 1, 50.0, 100.0),
+        "2024-02": (0, 0, 1, 0, 0.0, 0.0),
+        None: (3, 2, 3, 2, 66.67, 66.67),
+    }

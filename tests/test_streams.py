@@ -20,7 +20,7 @@ def test_audit_stream_equals_decisions(spark, data_dir):
     stream = jobs.access_audit_stream(spark, folder)
     batch = jobs.access_decisions(spark, folder)
     assert stream.count() == batch.count() == stream.select("request_id").distinct().count()
-    cols = ["request_id", "response_status"]
+    cols = ["request_id", "user_id", "username", "endpoint", "response_status"]
     assert _rows(stream, cols) == _rows(batch, cols)
 
 
