@@ -3,8 +3,9 @@
 A table is a folder of numbered versions (``v00000001``, ...). A write always creates the next version and a
 version counts only once Spark's job commit has written its ``_SUCCESS`` marker, so a reader sees either the
 old or the new version, never half of one. Because the current version is never overwritten in place, a
-table can be rebuilt from itself without a staging copy. Old versions are left for the owner's retention
-policy; nothing here deletes data.
+table can be rebuilt from itself without a staging copy. Rows that are only added get a folder of their own
+(``v00000002-added``), which belongs to the whole version before it, so an insert writes just the new rows.
+Old versions are left for the owner's retention policy; nothing here deletes data.
 """
 
 from __future__ import annotations
@@ -13,14 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+_ADDED = "-added"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders of a table, oldest first."""
+    """Committed version folders of a table, added rows included, oldest first."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return []
@@ -32,16 +41,19 @@ def committed_versions(spark: SparkSession, root: str) -> list[str]:
     return sorted(out)
 
 
-def current_path(spark: SparkSession, root: str) -> str | None:
-    versions = committed_versions(spark, root)
-    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+def current_paths(spark: SparkSession, root: str) -> list[str]:
+    """Folders that make up the current version: the last whole one and the rows added to it since."""
+    paths: list[str] = []
+    for name in committed_versions(spark, root):
+        paths = (paths if name.endswith(_ADDED) else []) + [f"{root.rstrip('/')}/{name}"]
+    return paths
 
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The committed current version, or an empty frame of ``schema`` (None when neither exists)."""
-    path = current_path(spark, root)
-    if path is not None:
-        return spark.read.parquet(path)
+    paths = current_paths(spark, root)
+    if paths:
+        return spark.read.parquet(*paths)
     if schema is not None:
         return spark.createDataFrame([], schema)
     return None
@@ -53,11 +65,19 @@ def _next_version(spark: SparkSession, root: str) -> str:
     if fs.exists(hpath):
         for st in fs.listStatus(hpath):
             name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
-                n = max(n, int(name[1:]))
+            number = name.removesuffix(_ADDED)[1:]
+            if name.startswith("v") and number.isdigit():
+                n = max(n, int(number))
     return f"{root.rstrip('/')}/v{n + 1:08d}"
 
 
+def register(spark: SparkSession, name: str, path: str) -> None:
+    """Point the catalog name at the Parquet table in ``path`` in one catalog step, so that a reader finds
+    either the former table or this one."""
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
+
+
 def publish(df: DataFrame, root: str, name: str | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next version of the table at ``root`` and return the committed table.
 
@@ -71,8 +91,7 @@ def publish(df: DataFrame, root: str, name: str | None = None, partition_by: lis
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     if name is not None:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=path, source="parquet")
+        register(spark, name, path)
     return spark.read.parquet(path)
 
 
@@ -86,12 +105,17 @@ def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def insert_if_absent(root: str, batch: DataFrame, keys: list[str], name: str | None = None) -> DataFrame:
-    """Add batch rows whose key is not in the table yet (one row per new key); existing rows never change."""
+def insert_if_absent(root: str, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Add batch rows whose key is not in the table yet (one row per new key); existing rows never change.
+
+    Only the keys of the present table are read and only the new rows are written. After many small inserts,
+    ``publish(read_current(...))`` gathers them into one whole version. For tables without ``partition_by``.
+    """
     spark = batch.sparkSession
     current = read_current(spark, root, batch.schema)
-    fresh = one_per_key(batch, keys).join(current.select(*keys), keys, "left_anti")
-    return publish(current.unionByName(fresh).select(*batch.columns), root, name)
+    fresh = one_per_key(batch, keys).join(current.select(*keys), keys, "left_anti").select(*batch.columns)
+    fresh.write.mode("errorifexists").parquet(_next_version(spark, root) + _ADDED)
+    return read_current(spark, root).select(*batch.columns)
 
 
 def upsert(root: str, batch: DataFrame, keys: list[str], name: str | None = None) -> DataFrame:
@@ -123,7 +147,10 @@ def jdbc_merge_load(frames: dict[str, DataFrame], url: str, keys: dict[str, list
         merge = (f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging} s "
                  f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})")
         jvm = spark.sparkContext._jvm
-        conn = jvm.java.sql.DriverManager.getConnection(url)
+        login = jvm.java.util.Properties()
+        for k, v in props.items():
+            login.setProperty(k, str(v))
+        conn = jvm.java.sql.DriverManager.getConnection(url, login)
         try:
             conn.setAutoCommit(False)
             stmt = conn.createStatement()

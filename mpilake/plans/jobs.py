@@ -8,6 +8,7 @@ where the job's purpose is to write tables, which it then does).
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ from mpilake.operators import identity as I
 from mpilake.operators import marts as M
 from mpilake.operators import reports as R
 from mpilake.operators import tables as TB
-from mpilake.plans.master_index import master_index
-from mpilake.session import new_work_dir, read_table, table_path
+from mpilake.plans.master_index import GOLD_AS_OF, master_index
+from mpilake.session import new_work_dir, read_table, stored, table_path
 from mpilake.sources import ingest as ING
 from mpilake.sources import scans as S
 
@@ -371,12 +372,15 @@ def integrity_check(spark, tables_dir):
     return checks
 
 
-def _period(spark, tables_dir, sex=None):
-    return R.report_filter(master_index(spark, tables_dir).gold_events, REPORT_START, REPORT_END, sex)
+def _period(spark, tables_dir, start=REPORT_START, end=REPORT_END, sex=None):
+    """Clinic events of a period. These reports name no master, so identities are not resolved, and the
+    period filter reaches the visits before they are joined."""
+    clinic = [read_table(spark, tables_dir, t) for t in ("clinic_patients", "clinic_visits", "clinic_diagnoses", "clinic_observations")]
+    return R.report_filter(M.gold_events(*clinic, decisions=None, as_of=GOLD_AS_OF), start, end, sex)
 
 
 def report_filter(spark, tables_dir):
-    rows = R.report_filter(master_index(spark, tables_dir).gold_events, "2024-01-01", "2024-06-30", "female")
+    rows = _period(spark, tables_dir, "2024-01-01", "2024-06-30", "female")
     return rows.select("encounter_id", "diagnosis_code", "admission_date", "gender", "patient_uuid")
 
 
@@ -406,7 +410,7 @@ def maternity_monthly(spark, tables_dir):
 
 def consented_admissions_summary(spark, tables_dir):
     idx = master_index(spark, tables_dir)
-    period = _period(spark, tables_dir)
+    period = R.report_filter(idx.gold_events, REPORT_START, REPORT_END)
     visible, hidden = G.consent_filter(period, idx.current_consent, "research")
     n_hidden = hidden.count()
     return R.admissions_summary(visible).withColumn("hidden_rows", F.lit(n_hidden).cast("long"))
@@ -414,7 +418,7 @@ def consented_admissions_summary(spark, tables_dir):
 
 def monthly_activity_report(spark, tables_dir, start: str = REPORT_START, end: str = REPORT_END, sex: str | None = None):
     """The whole monthly activity report as one long table: section, row label, measure, value."""
-    rows = R.report_filter(master_index(spark, tables_dir).gold_events, start, end, sex).checkpoint(eager=True)
+    rows = stored(_period(spark, tables_dir, start, end, sex), "report-period")
     parts = []
     head = R.admissions_summary(rows)
     parts.append(head.select(F.lit("headline").alias("section"), F.lit("period").alias("item"),
@@ -508,8 +512,14 @@ def csv_scan(spark, tables_dir):
 
 
 def lake_scan(spark, tables_dir):
-    """A lake table opened by storage path with merged file schemas and softened column types."""
-    return S.lake_scan(spark, "pharmacy_purchases", source="pharmacy", path=table_path(tables_dir, "pharmacy_purchases"), soften=True)
+    """Two lake tables in one listing: the purchases opened by their source-qualified catalog name, after
+    landing in this run's raw folder, and the visits by storage path, with softened column types."""
+    ING.land_tables(spark, {("pharmacy", "pharmacy_purchases"): lambda: read_table(spark, tables_dir, "pharmacy_purchases")},
+                    new_work_dir(spark, "raw"))
+    purchases = S.lake_scan(spark, "pharmacy_purchases", source="pharmacy", soften=True)
+    visits = S.lake_scan(spark, "clinic_visits", path=table_path(tables_dir, "clinic_visits"), soften=True)
+    return purchases.withColumn("table_name", F.lit("pharmacy_purchases")).unionByName(
+        visits.withColumn("table_name", F.lit("clinic_visits")), allowMissingColumns=True)
 
 
 def raw_envelope(spark, tables_dir):
@@ -521,16 +531,16 @@ def raw_envelope(spark, tables_dir):
 
 
 def _source_tables(spark, tables_dir):
-    return {(s, t): read_table(spark, tables_dir, t) for s, ts in SOURCE_TABLES.items() for t in ts}
+    return {(s, t): partial(read_table, spark, tables_dir, t) for s, ts in SOURCE_TABLES.items() for t in ts}
 
 
 def raw_landing(spark, tables_dir):
-    landed = ING.land_tables(_source_tables(spark, tables_dir), new_work_dir(spark, "raw"))
+    landed = ING.land_tables(spark, _source_tables(spark, tables_dir), new_work_dir(spark, "raw"))
     return ING.landing_frame(spark, landed)
 
 
 def extract_report(spark, tables_dir):
-    landed = ING.land_tables(_source_tables(spark, tables_dir), new_work_dir(spark, "raw"), register=False)
+    landed = ING.land_tables(spark, _source_tables(spark, tables_dir), new_work_dir(spark, "raw"), catalog=False)
     return ING.extract_report(spark, landed)
 
 
@@ -651,9 +661,8 @@ def source_freshness(spark, tables_dir):
     from mpilake.plans import pipelines as P
 
     root = new_work_dir(spark, "lake")
-    P.raw_zone_extract(spark, tables_dir, root)
-    ledger = TB.read_current(spark, f"{root}/ledger")
-    return ING.source_freshness(ledger.where(F.col("source").isin("pharmacy", "imaging")))
+    P.raw_zone_extract(spark, tables_dir, root, source_tables={s: SOURCE_TABLES[s] for s in sorted(P.FILE_SOURCES)})
+    return ING.source_freshness(TB.read_current(spark, f"{root}/ledger"))
 
 
 def diagnosis_heatmap_long(spark, tables_dir):

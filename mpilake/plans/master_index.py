@@ -16,7 +16,8 @@ from mpilake.operators import canonical as C
 from mpilake.operators import governance as G
 from mpilake.operators import identity as I
 from mpilake.operators import marts as M
-from mpilake.session import checkpoint_root, read_table
+from mpilake.operators.tables import path_exists
+from mpilake.session import checkpoint_root, read_table, table_path
 
 _CACHE: dict = {}
 
@@ -98,11 +99,22 @@ class MasterIndex:
 GOLD_AS_OF = "2025-12-31"
 
 
+INPUT_TABLES = ["pharmacy_patients", "pharmacy_purchases", "clinic_patients", "clinic_visits", "clinic_diagnoses",
+                "clinic_observations", "imaging_patients", "imaging_exams", "consent_events"]
+
+
+def _input_state(spark: SparkSession, tables_dir: str) -> tuple:
+    """Number of input files and a digest of their names, sizes and times, from a listing that reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [p for p in (table_path(tables_dir, t) for t in INPUT_TABLES) if path_exists(spark, p)])
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return tuple(files.agg(F.count(F.lit(1)), digest).first())
+
+
 def master_index(spark: SparkSession, tables_dir: str, spec: I.MatchSpec = I.CIN_PROFILE) -> MasterIndex:
-    """The (cached) master index of ``tables_dir`` for this session and match spec."""
+    """The master index of ``tables_dir`` for this session and match spec, built anew once the tables change."""
     key = (id(spark), spark.sparkContext.applicationId, tables_dir.rstrip("/"), spec)
-    idx = _CACHE.get(key)
-    if idx is None:
-        idx = MasterIndex(spark, tables_dir, spec)
-        _CACHE[key] = idx
-    return idx
+    state = _input_state(spark, tables_dir)
+    if key not in _CACHE or _CACHE[key][0] != state:
+        _CACHE[key] = (state, MasterIndex(spark, tables_dir, spec))
+    return _CACHE[key][1]

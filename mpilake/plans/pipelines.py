@@ -50,49 +50,47 @@ def _read_source(spark: SparkSession, tables_dir: str, source: str, table: str)
 
 
 def raw_zone_extract(spark: SparkSession, tables_dir: str, lake_root: str, run_mode: str | None = None,
-                     config_mode: str = "incremental") -> DataFrame:
+                     config_mode: str = "incremental", run_id: str | None = None,
+                     source_tables: dict[str, list[str]] = SOURCE_TABLES) -> DataFrame:
     """Extract every configured table whose input changed (or all, in full mode) into ``raw/<source>/<table>``.
 
-    The batch ledger is appended after each landed table, so a restart only redoes tables not yet landed;
-    skipped tables report their row count from the ledger. Returns source, table_name, extracted, reason,
-    row_count, status.
+    The batch ledger is appended after each landed table under the run's id. A restart with the same
+    ``run_id`` passes over tables that this run has landed already (reason 'landed'), in any mode, unless
+    their input changed since. Skipped tables report their row count from the ledger. A table that fails is
+    reported as 'error' and the others still land. Returns source, table_name, extracted, reason, row_count,
+    status; the stored report also has each table's columns, sample rows and path or error.
     """
+    run_id = run_id or uuid.uuid4().hex
     ledger_root = f"{lake_root}/ledger"
     ledger = TB.read_current(spark, ledger_root, ING.LEDGER_SCHEMA)
-    paths = {(s, t): table_path(tables_dir, t) for s, ts in SOURCE_TABLES.items() for t in ts}
-    fp = ING.file_fingerprint(spark, list(paths.values())).collect()
-    by_path = {r["path"].replace("file://", "file:").rstrip("/"): r for r in fp}
-
-    def sig_of(path):
-        for p, r in by_path.items():
-            if p.endswith(path.rstrip("/")):
-                return r
-        return None
-
-    fps = [(s, t, sig_of(p)["sha256"], sig_of(p)["size"]) for (s, t), p in paths.items()]
-    fingerprints = spark.createDataFrame(fps, "source string, table_name string, signature string, size bigint")
-    config = spark.createDataFrame([(s, config_mode) for s in SOURCE_TABLES], "source string, mode string")
+    signed = {(s, t): ING.table_signature(spark, table_path(tables_dir, t)) for s, ts in source_tables.items() for t in ts}
+    fingerprints = spark.createDataFrame([(*k, sig) for k, (sig, _) in signed.items()], "source string, table_name string, signature string")
+    config = spark.createDataFrame([(s, config_mode) for s in source_tables], "source string, mode string")
     plan = {(r["source"], r["table_name"]): (r["extract"], r["reason"])
             for r in ING.incremental_ingest(fingerprints, ledger, run_mode, config).collect()}
     last = {(r["source"], r["table_name"]): r for r in ING.latest_ledger(ledger).collect()}
-    out = []
+    tables, steps = [], []
     for (source, table), (extract, reason) in sorted(plan.items()):
-        if not extract and (source, table) in last:
-            out.append((source, table, False, reason, last[(source, table)]["row_count"], "skipped"))
-            continue
-        landed = ING.land_tables({(source, table): _read_source(spark, tables_dir, source, table)}, f"{lake_root}/raw")[0]
+        signature, size = signed[(source, table)]
+        former = last.get((source, table))
+        if former is not None and former["batch_id"] == run_id and former["signature"] == signature:
+            extract, reason = False, "landed"
+        if extract:
+            landed = ING.land_tables(spark, {(source, table): lambda: _read_source(spark, tables_dir, source, table)}, f"{lake_root}/raw")[0]
+        else:
+            landed = {"source": source, "table_name": table, "row_count": former["row_count"], "status": "skipped", "path": former["path"]}
         if landed["status"] == "ok":
-            sig = next(f for f in fps if f[0] == source and f[1] == table)
             result = spark.createDataFrame(
-                [(source, table, uuid.uuid4().hex, sig[2], sig[3], landed["row_count"], dt.datetime.now(), landed["path"], True)],
+                [(source, table, run_id, signature, size, landed["row_count"], dt.datetime.now(), landed["path"], True)],
                 "source string, table_name string, batch_id string, signature string, size bigint, row_count bigint, "
                 "extracted_at timestamp, path string, success boolean",
             )
             ledger = TB.publish(ING.update_ledger(ledger, result), ledger_root)
-        out.append((source, table, True, reason, landed["row_count"], landed["status"]))
-    report = spark.createDataFrame(out, "source string, table_name string, extracted boolean, reason string, row_count bigint, status string")
-    TB.publish(report, f"{lake_root}/reports")
-    return report
+        tables.append(landed)
+        steps.append((source, table, extract, reason))
+    taken = spark.createDataFrame(steps, "source string, table_name string, extracted boolean, reason string")
+    report = TB.publish(ING.extract_report(spark, tables).join(taken, ["source", "table_name"]), f"{lake_root}/reports")
+    return report.select("source", "table_name", "extracted", "reason", "row_count", "status")
 
 
 def raw_reader(spark: SparkSession, lake_root: str):
@@ -207,46 +205,57 @@ def mpi_load(spark: SparkSession, tables_dir: str, store_root: str, spec: I.Matc
 STEPS = ["raw_zone_extract", "silver_build", "gold_build"]
 
 
-def _finished_steps(spark: SparkSession, lake_root: str) -> set[str]:
-    state = TB.read_current(spark, f"{lake_root}/state")
-    return set() if state is None else {r["step"] for r in state.select("step").collect()}
+_STATE_SCHEMA = "run_id string, step string, finished_at timestamp"
 
 
-def zone_status(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Per lake step (zone): whether it finished in this lake folder and when (its last sync)."""
-    steps = spark.createDataFrame([(i, s) for i, s in enumerate(STEPS)], "position int, step string")
-    state = TB.read_current(spark, f"{lake_root}/state")
-    if state is None:
-        state = spark.createDataFrame([], "step string, finished_at timestamp")
-    out = steps.join(state, "step", "left")
-    return out.select(
-        "step", F.col("finished_at").alias("last_sync"),
-        F.when(F.col("finished_at").isNotNull(), F.lit("done")).otherwise(F.lit("pending")).alias("status"), "position",
-    ).orderBy("position").drop("position")
+def _log_step(spark: SparkSession, lake_root: str, run_id: str, step: str | None) -> None:
+    """Add a finished step (None: the start) of a run to the lake's state table."""
+    row = spark.createDataFrame([(run_id, step, dt.datetime.now())], _STATE_SCHEMA)
+    TB.publish(TB.read_current(spark, f"{lake_root}/state", _STATE_SCHEMA).unionByName(row), f"{lake_root}/state")
+
 
+def _latest_run(spark: SparkSession, lake_root: str) -> tuple[str | None, set[str]]:
+    """Id and finished steps of the run that started last."""
+    state = TB.read_current(spark, f"{lake_root}/state", _STATE_SCHEMA)
+    start = state.where(F.col("step").isNull()).agg(F.max_by("run_id", "finished_at").alias("run_id")).first()
+    steps = state.where(F.col("step").isNotNull() & (F.col("run_id") == F.lit(start["run_id"])))
+    return start["run_id"], {r["step"] for r in steps.select("step").collect()}
 
-def _mark_finished(spark: SparkSession, lake_root: str, step: str) -> None:
-    row = spark.createDataFrame([(step, dt.datetime.now())], "step string, finished_at timestamp")
-    TB.insert_if_absent(f"{lake_root}/state", row, ["step"])
+
+def zone_status(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Per lake step (zone): whether the latest run has finished it, and when any run last did (its last sync)."""
+    _, done = _latest_run(spark, lake_root)
+    steps = spark.createDataFrame([(i, s, "done" if s in done else "pending") for i, s in enumerate(STEPS)],
+                                  "position int, step string, status string")
+    synced = TB.read_current(spark, f"{lake_root}/state", _STATE_SCHEMA).groupBy("step").agg(F.max("finished_at").alias("last_sync"))
+    return steps.join(synced, "step", "left").orderBy("position").select("step", "last_sync", "status")
 
 
 def lake_run(spark: SparkSession, tables_dir: str, lake_root: str, resume: bool = True, stop_after: str | None = None,
              as_of: str = GOLD_AS_OF) -> DataFrame | None:
-    """Extract, conform and publish. With ``resume`` finished steps (recorded in the state table) are
-    skipped; without it every step runs again. ``stop_after`` ends the run after that step (None returned)."""
-    done = _finished_steps(spark, lake_root) if resume else set()
+    """Extract, conform and publish. With ``resume`` the latest run goes on: its finished steps and landed
+    tables are skipped. Without it, or in a new lake, a new run starts and every step runs again.
+    ``stop_after`` ends the run after that step (None returned). If tables fail to extract, the run stops
+    with an error that names them, and a resumed run tries only those again."""
+    run_id, done = _latest_run(spark, lake_root)
+    if run_id is None or not resume:
+        run_id, done = uuid.uuid4().hex, set()
+        _log_step(spark, lake_root, run_id, None)
     read = raw_reader(spark, lake_root)
     for step in STEPS:
         if step not in done:
             if step == "raw_zone_extract":
-                raw_zone_extract(spark, tables_dir, lake_root, run_mode="full")
+                report = raw_zone_extract(spark, tables_dir, lake_root, run_mode="full", run_id=run_id)
+                failed = [f"{r['source']}.{r['table_name']}" for r in report.where(F.col("status") == "error").collect()]
+                if failed:
+                    raise RuntimeError(f"tables not extracted: {', '.join(failed)}; see {lake_root}/reports")
             elif step == "silver_build":
                 silver_build(spark, read, lake_root)
             else:
                 decisions = TB.read_current(spark, f"{lake_root}/silver/decisions")
                 records = C.canonicalize({s: read(C.LAYOUTS[s].table) for s in C.LAYOUTS})
                 gold_build(spark, read, decisions, records, read_table(spark, tables_dir, "consent_events"), lake_root, as_of)
-            _mark_finished(spark, lake_root, step)
+            _log_step(spark, lake_root, run_id, step)
         if step == stop_after:
             return None
     return TB.read_current(spark, f"{lake_root}/gold/events").drop(M.GOLD_PARTITION)

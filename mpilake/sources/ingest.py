@@ -8,14 +8,18 @@ row_count, extracted_at, path); "the latest state" of a table is its newest ledg
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from mpilake.operators.tables import one_per_key
+from mpilake.operators.tables import one_per_key, register
+
+log = logging.getLogger(__name__)
 
 LEDGER_SCHEMA = StructType([
     StructField("source", StringType()), StructField("table_name", StringType()), StructField("batch_id", StringType()),
@@ -58,13 +62,30 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> DataFrame:
     Files are listed by the binary-file source without reading their content; each file is then streamed
     through SHA-256 in chunks inside a task, so files of any size are hashed whole and in parallel.
     """
-    listing = spark.read.format("binaryFile").load(paths).select(
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).select(
         "path", F.col("length").alias("size"), F.col("modificationTime").alias("mtime")
     )
-    n = max(1, min(len(paths), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return listing.repartition(n, "path").mapInPandas(_hash_files, _FINGERPRINT_SCHEMA)
 
 
+def table_signature(spark: SparkSession, path: str) -> tuple[str | None, int | None]:
+    """(signature, size in bytes) of a table that is one file or a folder of files at any depth.
+
+    A single file's signature is its own SHA-256; several files are signed by the SHA-256 of their sorted
+    digests, so rewriting the same files under other names changes nothing. A table whose files cannot be
+    read has no signature (None, None); it then never counts as unchanged.
+    """
+    digests = F.sort_array(F.collect_list("sha256"))
+    signature = F.when(F.size(digests) == 1, digests[0]).otherwise(F.sha2(F.concat_ws(",", digests), 256))
+    try:
+        row = file_fingerprint(spark, [path]).agg(signature.alias("signature"), F.sum("size").alias("size")).first()
+    except Exception as exc:  # extraction opens the table next and reports what is wrong with it
+        log.warning("no signature for %s: %s", path, exc)
+        return None, None
+    return row["signature"], row["size"]
+
+
 def latest_ledger(ledger: DataFrame) -> DataFrame:
     """Newest ledger row per (source, table_name) by extracted_at, ties by larger batch_id."""
     newest = ledger.groupBy("source", "table_name").agg(
@@ -116,21 +137,23 @@ def source_freshness(ledger: DataFrame) -> DataFrame:
     )
 
 
-def land_tables(tables: dict[tuple[str, str], DataFrame], raw_root: str, register: bool = True) -> list[dict]:
+def land_tables(spark: SparkSession, tables: dict[tuple[str, str], Callable[[], DataFrame]], raw_root: str,
+                catalog: bool = True) -> list[dict]:
     """Write each (source, table) whole to ``raw_root/<source>/<table>`` as Parquet (overwrite) and register
-    it as ``<source>_<table>``. A failing table is reported and the others still land."""
+    it in the catalog as ``<source>.<table>``.
+
+    Tables are given as functions that open them, called one by one: a table that cannot be opened, read or
+    written is reported with its error and the others still land.
+    """
     out = []
-    for (source, table), df in tables.items():
+    for (source, table), open_table in tables.items():
         path = f"{raw_root.rstrip('/')}/{source}/{table}"
         try:
-            df.write.mode("overwrite").parquet(path)
-            spark = df.sparkSession
-            written = spark.read.parquet(path)
-            n = written.count()
-            if register:
-                name = f"{source}_{table}"
-                spark.sql(f"DROP TABLE IF EXISTS {name}")
-                spark.catalog.createTable(name, path=path, source="parquet")
+            open_table().write.mode("overwrite").parquet(path)
+            n = spark.read.parquet(path).count()
+            if catalog:
+                spark.sql(f"CREATE DATABASE IF NOT EXISTS `{source}`")
+                register(spark, f"`{source}`.`{table}`", path)
             out.append({"source": source, "table_name": table, "row_count": n, "status": "ok", "path": path, "error": None})
         except Exception as exc:  # one table's failure must not stop the others
             out.append({"source": source, "table_name": table, "row_count": None, "status": "error", "path": path, "error": str(exc)})
@@ -145,16 +168,17 @@ def landing_frame(spark: SparkSession, landed: list[dict]) -> DataFrame:
 
 
 def extract_report(spark: SparkSession, landed: list[dict], sample_rows: int = 5) -> DataFrame:
-    """Per landed table: column count, row count, schema text, a few sample rows as JSON, path or error."""
+    """Per table: column count, row count, schema text, a few sample rows as JSON, and the path where it landed
+    (in this run, or in an earlier one if it was skipped), or the error of a failed table."""
     rows = []
     for r in landed:
-        if r["status"] != "ok":
+        if r["status"] == "error":
             rows.append((r["source"], r["table_name"], None, None, None, None, r["error"], "error"))
             continue
         df = spark.read.parquet(r["path"])
         schema_text = ", ".join(f"{f.name}:{f.dataType.simpleString()}" for f in df.schema.fields)
         sample = "[" + ",".join(df.limit(sample_rows).toJSON().collect()) + "]"
-        rows.append((r["source"], r["table_name"], len(df.columns), r["row_count"], schema_text, sample, r["path"], "ok"))
+        rows.append((r["source"], r["table_name"], len(df.columns), r["row_count"], schema_text, sample, r["path"], r["status"]))
     return spark.createDataFrame(
         rows,
         "source string, table_name string, column_count int, row_count bigint, schema_text string, sample string, path string, status string",

@@ -54,9 +54,28 @@ def test_one_failing_table_does_not_stop_landing(spark, tmp_path):
 
     good = spark.createDataFrame([(1, "a"), (1, "a")], "k int, v string")
     bad = spark.range(3).select(F.raise_error(F.lit("broken source")).alias("x"))
-    landed = ING.land_tables({("s", "good"): good, ("s", "bad"): bad, ("s", "also_good"): good}, str(tmp_path / "raw"))
+    landed = ING.land_tables(spark, {
+        ("s", "good"): lambda: good, ("s", "bad"): lambda: bad, ("s", "absent"): lambda: spark.read.parquet(str(tmp_path / "absent")),
+        ("s", "also_good"): lambda: good,
+    }, str(tmp_path / "raw"))
     status = {r["table_name"]: (r["status"], r["row_count"]) for r in landed}
-    assert status == {"good": ("ok", 2), "bad": ("error", None), "also_good": ("ok", 2)}
+    assert status == {"good": ("ok", 2), "bad": ("error", None), "absent": ("error", None), "also_good": ("ok", 2)}
+    report = {r["table_name"]: r for r in ING.extract_report(spark, landed).collect()}
+    assert report["good"]["schema_text"] == "k:int, v:string"
+    assert (report["good"]["column_count"], report["good"]["row_count"], report["good"]["status"]) == (2, 2, "ok")
+    assert report["good"]["sample"] == '[{"k":1,"v":"a"},{"k":1,"v":"a"}]'
+    assert (report["absent"]["column_count"], report["absent"]["status"]) == (None, "error")
+    assert "PATH_NOT_FOUND" in report["absent"]["path"]
+
+
+def test_landed_table_is_found_by_source_and_name(spark, tmp_path):
+    from mpilake.sources import ingest as ING
+    from mpilake.sources import scans as S
+
+    for version, value in enumerate(["old", "new"]):
+        df = spark.createDataFrame([(1, value)], "k int, v string")
+        ING.land_tables(spark, {("landing_source", "things"): lambda: df}, str(tmp_path / f"raw{version}"))
+        assert S.lake_scan(spark, "things", source="landing_source").collect() == df.collect()
 
 
 def test_missing_register_file_fails(spark, tmp_path):
@@ -102,3 +121,71 @@ def test_silver_children_follow_metadata(spark, data_dir):
     direct = M.conform_encounters(read_table(spark, folder, "clinic_visits"))
     assert _rows(entities["Encounter"]) == _rows(direct)
     assert entities["Observation"].columns[:5] == ["patient_uuid", "mortality", "parity", "gravida", "live_births"]
+
+
+def _folder_tables(spark, data_dir, tmp_path, without=()):
+    """The source tables, each a folder of several files."""
+    from mpilake.session import read_table
+
+    out = str(tmp_path / "tables")
+    for tables in P.SOURCE_TABLES.values():
+        for t in tables:
+            if t not in without:
+                read_table(spark, os.path.join(data_dir, "sf0.001"), t).limit(30).repartition(3).write.parquet(f"{out}/{t}.parquet")
+    return out
+
+
+def test_extract_of_folder_tables_notices_changes(spark, data_dir, tmp_path):
+    folder = _folder_tables(spark, data_dir, tmp_path)
+    root = str(tmp_path / "lake")
+    first = P.raw_zone_extract(spark, folder, root).collect()
+    assert {(r["status"], r["extracted"]) for r in first} == {("ok", True)}
+    spark.read.parquet(f"{folder}/clinic_visits.parquet").limit(1).write.mode("append").parquet(f"{folder}/clinic_visits.parquet")
+    second = {r["table_name"]: (r["reason"], r["status"]) for r in P.raw_zone_extract(spark, folder, root, run_mode="incremental").collect()}
+    assert second.pop("clinic_visits") == ("changed", "ok")
+    assert set(second.values()) == {("unchanged", "skipped")}
+    report = TB.read_current(spark, f"{root}/reports").collect()
+    assert all(r["column_count"] and r["schema_text"] and r["sample"] != "[]" for r in report)
+
+
+def test_missing_table_stops_the_run_and_resume_extracts_only_it(spark, data_dir, tmp_path):
+    import pytest
+
+    from mpilake.session import read_table
+
+    folder = _folder_tables(spark, data_dir, tmp_path, without=["imaging_exams"])
+    root = str(tmp_path / "lake")
+    with pytest.raises(RuntimeError, match="imaging.imaging_exams"):
+        P.lake_run(spark, folder, root)
+    assert {r["status"] for r in P.zone_status(spark, root).collect()} == {"pending"}
+    ledger = TB.read_current(spark, f"{root}/ledger")
+    assert ledger.count() == 7
+    read_table(spark, os.path.join(data_dir, "sf0.001"), "imaging_exams").write.parquet(f"{folder}/imaging_exams.parquet")
+    P.lake_run(spark, folder, root, stop_after="raw_zone_extract")
+    reasons = {r["table_name"]: r["reason"] for r in TB.read_current(spark, f"{root}/reports").collect()}
+    assert reasons.pop("imaging_exams") == "pipeline:full"
+    assert set(reasons.values()) == {"landed"}
+
+
+def test_full_run_clears_the_finished_steps_of_the_last_run(spark, tmp_path, monkeypatch):
+    ran = []
+    report = spark.createDataFrame([("s", "t", "ok")], "source string, table_name string, status string")
+    monkeypatch.setattr(P, "raw_zone_extract", lambda *a, **k: ran.append("extract") or report)
+    monkeypatch.setattr(P, "silver_build", lambda *a, **k: ran.append("silver"))
+    monkeypatch.setattr(P, "raw_reader", lambda *a: None)
+    monkeypatch.setattr(P.C, "LAYOUTS", {})
+    monkeypatch.setattr(P.C, "canonicalize", lambda *a: None)
+    monkeypatch.setattr(P, "read_table", lambda *a: None)
+    root = str(tmp_path / "lake")
+    gold = spark.createDataFrame([(1, "2024-01")], f"k int, {P.M.GOLD_PARTITION} string")
+    monkeypatch.setattr(P, "gold_build", lambda *a, **k: ran.append("gold") or TB.publish(gold, f"{root}/gold/events"))
+    P.lake_run(spark, "", root)
+    first_sync = {r["step"]: r["last_sync"] for r in P.zone_status(spark, root).collect()}
+    P.lake_run(spark, "", root, resume=False, stop_after="silver_build")
+    zones = {r["step"]: r for r in P.zone_status(spark, root).collect()}
+    assert [zones[s]["status"] for s in P.STEPS] == ["done", "done", "pending"]
+    assert zones["silver_build"]["last_sync"] > first_sync["silver_build"]
+    assert zones["gold_build"]["last_sync"] == first_sync["gold_build"]
+    P.lake_run(spark, "", root)
+    P.lake_run(spark, "", root)
+    assert ran == ["extract", "silver", "gold", "extract", "silver", "gold"]

@@ -99,3 +99,16 @@ def test_malaria_kpis_of_a_register(spark, tmp_path):
         "2024-02": (0, 0, 1, 0, 0.0, 0.0),
         None: (3, 2, 3, 2, 66.67, 66.67),
     }
+
+
+def test_period_reports_filter_visits_first_and_resolve_nobody(spark, data_dir):
+    import os
+
+    from mpilake.plans import jobs
+
+    plan = jobs.report_filter(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "imaging" not in plan and "client_id" not in plan
+    lines = plan.splitlines()
+    period = next(i for i, line in enumerate(lines) if "Filter" in line and "2024-06-30" in line)
+    below = lines[period + 1:period + 3]
+    assert any("admission_date" in line and "Relation" in line for line in below), plan

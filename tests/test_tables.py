@@ -33,3 +33,22 @@ def test_upsert_last_write_wins(spark):
     once = sorted(map(tuple, TB.upsert(root, batch, ["k"]).collect()))
     twice = sorted(map(tuple, TB.upsert(root, batch, ["k"]).collect()))
     assert once == twice == [(1, "new"), (2, "x"), (3, "keep")]
+
+
+def test_insert_writes_only_new_rows(spark):
+    root = _root()
+    TB.publish(spark.range(100).selectExpr("id AS k", "'old' AS v"), root)
+    TB.insert_if_absent(root, spark.createDataFrame([(5, "new"), (200, "new")], "k bigint, v string"), ["k"])
+    whole, added = TB.current_paths(spark, root)
+    assert spark.read.parquet(whole).count() == 100
+    assert [tuple(r) for r in spark.read.parquet(added).collect()] == [(200, "new")]
+    TB.publish(TB.read_current(spark, root), root)
+    assert len(TB.current_paths(spark, root)) == 1
+    assert TB.read_current(spark, root).count() == 101
+
+
+def test_named_table_follows_each_version_and_its_columns(spark):
+    root = _root()
+    TB.publish(spark.createDataFrame([(1,)], "k int"), root, name="versioned_things")
+    TB.publish(spark.createDataFrame([(2, "b")], "k int, v string"), root, name="versioned_things")
+    assert [tuple(r) for r in spark.table("versioned_things").collect()] == [(2, "b")]
