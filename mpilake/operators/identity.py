@@ -250,10 +250,10 @@ def class_edges(keyed: DataFrame, spec: MatchSpec) -> DataFrame:
         return keyed.sparkSession.createDataFrame([], schema)
     classes = keyed.select(*_CLASS_FIELDS).dropDuplicates(["tkey"])
     pairs = _self_pairs(classes, _CLASS_FIELDS, names, spec, lambda e, l: F.col(e + "tkey") < F.col(l + "tkey"))
-    pairs = pairs.dropDuplicates(["e_tkey", "l_tkey"])
     feats = _pair_features(pairs, spec)
     need = ~F.col("exact") & F.col("block_rank").isNotNull() & (F.col("other") + F.col("name_ub") >= spec.t)
-    scored = _with_lcs(feats.where(need), F.lit(True)).withColumn(
+    # The bound leaves few pairs, so only those are shuffled to drop the ones found through several keys.
+    scored = _with_lcs(feats.where(need).dropDuplicates(["e_tkey", "l_tkey"]), F.lit(True)).withColumn(
         "score", F.col("other") + name_term(F.col("lcs"), F.col("total_len"), spec.w_name)
     ).where(F.col("score") >= spec.t)
     one = scored.select(F.col("e_tkey").alias("a"), F.col("l_tkey").alias("b"), "score", "block_rank")
@@ -450,6 +450,35 @@ def score_pairs(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
     )
 
 
+def block_sizes(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
+    """Per block (folded-name prefix, birth date or strong id): its records and the pairs they would make,
+    counted without listing them. Shows placeholder dates and shared prefixes before a matching run."""
+    entries = F.filter(F.array(*[_key_entry(n, spec) for n in ("prefix", "birth", "cin")]), lambda x: x.isNotNull())
+    n = F.count(F.lit(1))
+    return match_view(records, spec).select(F.explode(entries).alias("k")).groupBy(
+        F.col("k.kind").alias("block"), F.col("k.value").alias("value")
+    ).agg(n.alias("n_records"), F.expr("count(1) * (count(1) - 1) div 2").alias("n_pairs"))
+
+
+def probable_matches(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
+    """Pairs that share a block, are no exact match and score at or above the threshold.
+
+    Records alike in every compared field count as one: a pair names the first record of either side, in
+    processing order, and how many records each side has.
+    """
+    checkpoint_root(records.sparkSession)
+    keyed = _keys(match_view(records, spec)).checkpoint(eager=True)
+    first = F.min(F.struct("src_rank", "source_patient_id", "source_system"))
+    sides = keyed.groupBy("tkey").agg(first.alias("r"), F.count(F.lit(1)).alias("n"))
+    a, b = (sides.select(F.col("tkey").alias(s), F.col("r").alias(f"r{s}"), F.col("n").alias(f"n{s}")) for s in "ab")
+    pairs = class_edges(keyed, spec).join(a, "a").join(b, "b").where(F.col("ra") < F.col("rb"))
+    return pairs.select(
+        F.col("ra.source_system").alias("earlier_source_system"), F.col("ra.source_patient_id").alias("earlier_id"),
+        F.col("rb.source_system").alias("later_source_system"), F.col("rb.source_patient_id").alias("later_id"),
+        F.col("na").alias("earlier_records"), F.col("nb").alias("later_records"), (F.col("score") / 1000.0).alias("score"),
+    )
+
+
 def _group_anchor(view: DataFrame, key_cols: list[Column], member: Column) -> DataFrame:
     """Per record of ``member``: the first record of its key group in the processing order and the group size.
 

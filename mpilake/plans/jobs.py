@@ -125,6 +125,14 @@ def score_pairs(spark, tables_dir):
     return I.score_pairs(master_index(spark, tables_dir).records)
 
 
+def block_sizes(spark, tables_dir):
+    return I.block_sizes(master_index(spark, tables_dir).records)
+
+
+def probable_matches(spark, tables_dir):
+    return I.probable_matches(master_index(spark, tables_dir).records)
+
+
 def strong_id_match(spark, tables_dir):
     return I.strong_id_match(master_index(spark, tables_dir).records)
 
