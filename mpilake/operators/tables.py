@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True for one existing file; a folder, a pattern or a missing path is none."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders of a table, added rows included, oldest first."""
     fs, hpath, jvm = _fs(spark, root)

@@ -647,15 +647,16 @@ def hourly_access_counts_stream(spark, tables_dir):
 
 
 def patient_arrival_matching(spark, tables_dir):
-    """Canonical records arrive one source register at a time (one file each) and are matched as they come."""
+    """Canonical records arrive one source register at a time, in any number of files, and each arrival is
+    matched by the stream going on from its checkpoint."""
     from mpilake.streaming import jobs as ST
 
-    idx = master_index(spark, tables_dir)
+    records = master_index(spark, tables_dir).records
     root = new_work_dir(spark, "arrivals")
     for system in C.LAYOUTS:
-        idx.records.where(F.col("source_system") == system).coalesce(1).write.parquet(f"{root}/inbox/{C.SOURCE_RANK[system]}-{system}")
-    inbox = ST.open_stream(spark, f"{root}/inbox/*", idx.records.schema, max_files_per_trigger=1)
-    return ST.patient_arrival_matching(inbox, f"{root}/decisions", f"{root}/checkpoint")
+        records.where(F.col("source_system") == system).write.parquet(f"{root}/inbox/{C.SOURCE_RANK[system]}-{system}")
+        decisions = ST.patient_arrival_matching(ST.open_stream(spark, f"{root}/inbox/*", records.schema), f"{root}/decisions", f"{root}/checkpoint")
+    return decisions
 
 
 def split_into_sources(spark, tables_dir):

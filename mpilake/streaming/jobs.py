@@ -25,7 +25,7 @@ def open_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if TB.is_file(spark, path):
         parent, name = os.path.split(path.rstrip("/"))
         return reader.option("basePath", parent).parquet(os.path.join(parent, name[:-1] + "[" + name[-1] + "]"))
     return reader.parquet(path)
@@ -139,7 +139,7 @@ def patient_arrival_matching(arrivals: DataFrame, decisions_root: str, checkpoin
     def match(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         known = TB.read_batches(spark, decisions_root, before=batch_id)
-        fresh = batch.dropDuplicates(["source_system", "source_patient_id"])
+        fresh = TB.one_per_key(batch, ["source_system", "source_patient_id"])
         if known is not None:
             fresh = fresh.join(known.select("source_system", "source_patient_id"), ["source_system", "source_patient_id"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
