@@ -64,9 +64,10 @@ def catalog_of(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) ->
 
 def classify_tables(tables: DataFrame, main_tables: DataFrame, mapping: DataFrame) -> DataFrame:
     """Entity per (source, table_name): explicit mapping, else 'Patient' for the source's main table, else
-    'ignored'. ``main_tables`` has (source, main_table); ``mapping`` has (table_name, entity)."""
+    'ignored'. ``main_tables`` has (source, main_table); ``mapping`` has (source, table_name,
+    entity), since several sources may name a table alike."""
     t = tables.select("source", "table_name").distinct()
-    out = t.join(mapping.select("table_name", F.col("entity").alias("_mapped")), "table_name", "left").join(
+    out = t.join(mapping.select("source", "table_name", F.col("entity").alias("_mapped")), ["source", "table_name"], "left").join(
         main_tables, "source", "left"
     )
     entity = F.coalesce(
@@ -99,10 +100,10 @@ def _token_sorted(c):
 
 
 def match_columns(catalog: DataFrame, entities: DataFrame, synonyms: dict[str, list[str]] = FIELD_SYNONYMS) -> DataFrame:
-    """Source column per (table, entity field): synonyms in order, then the exact name, then the best
+    """Source column per (source, table, entity field): synonyms in order, then the exact name, then the best
     token-sort similarity of at least 60. A column feeds only the first field (in field order) claiming it.
 
-    ``entities`` has (table_name, entity). Returns table_name, entity, field, field_position, column_name,
+    ``entities`` has (source, table_name, entity). Returns source, table_name, entity, field, field_position, column_name,
     rule and similarity.
     """
     spark = catalog.sparkSession
@@ -111,7 +112,7 @@ def match_columns(catalog: DataFrame, entities: DataFrame, synonyms: dict[str, l
         "entity string, field_position int, field string, field_type string",
     )
     syn = spark.createDataFrame([(f, i, s) for f, ss in synonyms.items() for i, s in enumerate(ss)], "field string, syn_rank int, syn string")
-    cols = catalog.join(entities, "table_name").join(fields, "entity")
+    cols = catalog.join(entities, ["source", "table_name"]).join(fields, "entity")
     a, b = _token_sorted(F.col("column_name")), _token_sorted(F.col("field"))
     total = F.length(a) + F.length(b)
     sim = F.when(total == 0, F.lit(100)).otherwise(F.floor(200.0 * lcs_length(a, b) / total).cast("int"))
@@ -125,15 +126,16 @@ def match_columns(catalog: DataFrame, entities: DataFrame, synonyms: dict[str, l
     prio = F.when(F.col("syn_rank").isNotNull(), F.col("syn_rank")).when(F.lower("column_name") == F.col("field"), F.lit(1000)).otherwise(F.lit(2000))
     ranked = cols.withColumn("rule", rule).where(F.col("rule").isNotNull()).withColumn("_p", prio)
     # A column that a synonym or its own name claims is out of reach for similar names.
+    column = ["source", "table_name", "column_name"]
     named = ranked.where("rule <> 'fuzzy'")
-    alike = ranked.where("rule = 'fuzzy'").join(named.select("table_name", "column_name"), ["table_name", "column_name"], "left_anti")
+    alike = ranked.where("rule = 'fuzzy'").join(named.select(*column), column, "left_anti")
     ranked = named.unionByName(alike)
-    best = ranked.groupBy("table_name", "entity", "field", "field_position").agg(
+    best = ranked.groupBy("source", "table_name", "entity", "field", "field_position").agg(
         F.min(F.struct("_p", (-F.col("similarity")).alias("_s"), "position", "column_name", "rule", "similarity")).alias("b")
     )
-    picked = best.select("table_name", "entity", "field", "field_position", "b.column_name", "b.rule", "b.similarity")
-    first_claim = picked.groupBy("table_name", "column_name").agg(F.min("field_position").alias("field_position"))
-    return picked.join(first_claim, ["table_name", "column_name", "field_position"], "left_semi")
+    picked = best.select("source", "table_name", "entity", "field", "field_position", "b.column_name", "b.rule", "b.similarity")
+    first_claim = picked.groupBy(*column).agg(F.min("field_position").alias("field_position"))
+    return picked.join(first_claim, [*column, "field_position"], "left_semi")
 
 
 def conform_entity(

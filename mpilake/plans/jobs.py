@@ -267,7 +267,8 @@ def _catalog(spark, tables_dir):
 def classify_tables(spark, tables_dir):
     cat = _catalog(spark, tables_dir)
     mains = spark.createDataFrame(list(MAIN_TABLES.items()), "source string, main_table string")
-    mapping = spark.createDataFrame(list(ENTITY_MAPPING.items()), "table_name string, entity string")
+    mapping = spark.createDataFrame([(s, t, ENTITY_MAPPING[t]) for s, ts in SOURCE_TABLES.items() for t in ts if t in ENTITY_MAPPING],
+                                    "source string, table_name string, entity string")
     return H.classify_tables(cat, mains, mapping)
 
 
@@ -277,8 +278,8 @@ def detect_keys(spark, tables_dir):
 
 def match_columns(spark, tables_dir):
     cat = _catalog(spark, tables_dir)
-    entities = classify_tables(spark, tables_dir).where(F.col("entity") != "ignored").select("table_name", "entity")
-    return H.match_columns(cat, entities)
+    entities = classify_tables(spark, tables_dir).where(F.col("entity") != "ignored")
+    return H.match_columns(cat, entities).drop("source")
 
 
 def conform_entity(spark, tables_dir):

@@ -104,26 +104,34 @@ def raw_reader(spark: SparkSession, lake_root: str):
 
 
 def conform_children(spark: SparkSession, read) -> dict[str, DataFrame]:
-    """Encounter, Condition and Observation entities from the source tables, driven by metadata: tables are
-    assigned by the classification rules, their patient foreign key comes from key detection and their
-    fields from the column matcher. Tables of one entity are unioned."""
+    """Encounter, Condition and Observation entities of the configured source tables."""
     tables = {(s, t): read(t) for s, ts in SOURCE_TABLES.items() for t in ts}
+    mapping = {(s, t): ENTITY_MAPPING[t] for s, t in tables if t in ENTITY_MAPPING}
+    return conform_tables(spark, tables, MAIN_TABLES, mapping)
+
+
+def conform_tables(spark: SparkSession, tables: dict[tuple[str, str], DataFrame], main_tables: dict[str, str],
+                   mapping: dict[tuple[str, str], str], patient_links: dict[tuple[str, str], str] | None = None) -> dict[str, DataFrame]:
+    """Entities other than Patient from (source, table) frames, driven by metadata: tables are assigned by
+    the classification rules and their fields by the column matcher. The column that links a table to its
+    patient is the one in ``patient_links``, else the one that key detection finds. Tables of one entity are
+    unioned."""
     catalog = H.catalog_of(spark, tables)
-    mains = spark.createDataFrame(list(MAIN_TABLES.items()), "source string, main_table string")
-    mapping = spark.createDataFrame(list(ENTITY_MAPPING.items()), "table_name string, entity string")
-    classes = H.classify_tables(catalog, mains, mapping)
+    mains = spark.createDataFrame(list(main_tables.items()), "source string, main_table string")
+    classes = H.classify_tables(catalog, mains, spark.createDataFrame([(*k, e) for k, e in mapping.items()],
+                                                                      "source string, table_name string, entity string"))
     # Catalog metadata: one row per table or per (table, field), never data rows.
     entity_of = {(r["source"], r["table_name"]): r["entity"] for r in classes.collect()}
-    fk_of = {(r["source"], r["table_name"]): r["patient_fk_column"] for r in H.detect_keys(catalog).collect()}
-    wanted = classes.where(~F.col("entity").isin("Patient", "ignored")).select("table_name", "entity")
-    fields: dict[str, dict[str, str]] = {}
+    links = {(r["source"], r["table_name"]): r["patient_fk_column"] for r in H.detect_keys(catalog).collect()} | (patient_links or {})
+    wanted = classes.where(~F.col("entity").isin("Patient", "ignored"))
+    fields: dict[tuple[str, str], dict[str, str]] = {}
     for r in H.match_columns(catalog, wanted).collect():
-        fields.setdefault(r["table_name"], {})[r["field"]] = r["column_name"]
+        fields.setdefault((r["source"], r["table_name"]), {})[r["field"]] = r["column_name"]
     out: dict[str, DataFrame] = {}
-    for (source, table), entity in sorted(entity_of.items()):
+    for key, entity in sorted(entity_of.items()):
         if entity in ("Patient", "ignored"):
             continue
-        frame = H.conform_entity(tables[(source, table)], entity, fields.get(table, {}), source, table, fk_of.get((source, table)))
+        frame = H.conform_entity(tables[key], entity, fields.get(key, {}), *key, links.get(key))
         out[entity] = frame if entity not in out else out[entity].unionByName(frame)
     return out
 

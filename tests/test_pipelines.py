@@ -189,3 +189,18 @@ def test_full_run_clears_the_finished_steps_of_the_last_run(spark, tmp_path, mon
     P.lake_run(spark, "", root)
     P.lake_run(spark, "", root)
     assert ran == ["extract", "silver", "gold", "extract", "silver", "gold"]
+
+
+def test_tables_named_alike_in_two_sources_keep_their_own_links(spark):
+    visits = "id int, {} string, admission_date string"
+    tables = {
+        ("north", "patients"): spark.createDataFrame([("N1",)], "patient_id string"),
+        ("south", "patients"): spark.createDataFrame([(7, "S1", "2024-05-01")], visits.format("customer_id")),
+        ("north", "visits"): spark.createDataFrame([(8, "N1", "2024-06-01")], visits.format("patient_id")),
+    }
+    out = P.conform_tables(spark, tables, {"north": "patients"}, {("south", "patients"): "Encounter", ("north", "visits"): "Encounter"},
+                           patient_links={("south", "patients"): "customer_id"})
+    assert set(out) == {"Encounter"}
+    rows = {r["_source_system"]: r for r in out["Encounter"].collect()}
+    assert {(s, str(r["admission_date"])) for s, r in rows.items()} == {("south", "2024-05-01"), ("north", "2024-06-01")}
+    assert all(r["patient_uuid"] for r in rows.values())
