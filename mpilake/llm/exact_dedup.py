@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mpilake.llm.rows import ROW, with_row_key
 from mpilake.session import stored
 
 
@@ -27,7 +28,7 @@ def exact_groups(
     Documents are grouped by content hash, and the aggregation compares the texts themselves inside each hash,
     so different texts never share a group, whatever the hash. Of a group the row with the smallest id stays
     (``keep="largest"``: the largest). Null texts count as empty, and all empty texts form one group. Where an
-    id repeats with the same text, one row stays for it and the others are dropped by ``drop_exact_copies``.
+    id repeats with the same text, ``kept`` holds for each of its rows; ``drop_exact_copies`` keeps one of them.
     An empty table gives no rows; other columns are ignored.
 
     Copies are combined before the shuffle, so a text that a third of all rows share arrives as one row a task.
@@ -54,9 +55,7 @@ def exact_groups(
 
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
-    """Return the documents that stay, with all their columns.
-
-    Ids are taken to be unique; rows that repeat an id and its text all stay or all go together.
-    """
-    gone = exact_groups(docs, id_col, text_col, keep).where("NOT kept").select(F.col(id_col).alias("__gone"))
-    return docs.join(gone, docs[id_col] == F.col("__gone"), "left_anti")
+    """Return one row of each group of equal texts, with all its columns. Ids may repeat or be missing."""
+    rows = with_row_key(docs, id_col)
+    gone = exact_groups(rows, ROW, text_col, keep).where("NOT kept").select(F.col(ROW).alias("__gone"))
+    return rows.join(gone, rows[ROW] == F.col("__gone"), "left_anti").drop(ROW)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mpilake.llm.rows import ROW, with_row_key
 from mpilake.session import stored
 
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
@@ -137,15 +138,17 @@ def mixture(
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 17, **options) -> DataFrame:
     """Return the mixture itself: each document's row as often as it is taken, shard by shard, shuffled inside each.
 
-    The columns are those of ``docs``. Options are those of ``mixture``.
+    The columns are those of ``docs``. Options are those of ``mixture``. Rows that share an id, or have none, are
+    taken each on its own.
     """
-    plan = mixture(docs, id_col=id_col, seed=seed, **options).where("copies > 0")
-    plan = plan.select(F.col(id_col).alias("__id"), F.posexplode("shards").alias("__copy", "__shard"))
+    rows = with_row_key(docs, id_col)
+    plan = mixture(rows, id_col=ROW, seed=seed, **options).where("copies > 0")
+    plan = plan.select(F.col(ROW).alias("__id"), F.posexplode("shards").alias("__copy", "__shard"))
     order = F.xxhash64(F.lit(seed), "__id", "__copy")
     return (
-        docs.join(plan, docs[id_col] == F.col("__id"))
+        rows.join(plan, rows[ROW] == F.col("__id"))
         .withColumn("__order", order)
         .repartitionByRange("__shard", "__order")
         .sortWithinPartitions("__shard", "__order")
-        .select(*[docs[c] for c in docs.columns])
+        .select(*[rows[c] for c in docs.columns])
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mpilake.llm.components import connected_components
+from mpilake.llm.rows import ROW, with_row_key
 from mpilake.llm.textarrays import Texts, mix, reduce_rows, slices, span_hashes, split_words, window_hashes
 from mpilake.session import stored
 
@@ -233,6 +234,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
-    """Return one document of each group of near duplicates, with all its columns."""
-    gone = near_duplicates(docs, id_col, text_col, threshold).where("NOT kept").select(F.col(id_col).alias("__gone"))
-    return docs.join(gone, docs[id_col] == F.col("__gone"), "left_anti")
+    """Return one row of each group of near duplicates, with all its columns. Ids may repeat or be missing."""
+    rows = with_row_key(docs, id_col)
+    gone = near_duplicates(rows, ROW, text_col, threshold).where("NOT kept").select(F.col(ROW).alias("__gone"))
+    return rows.join(gone, rows[ROW] == F.col("__gone"), "left_anti").drop(ROW)

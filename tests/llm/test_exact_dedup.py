@@ -35,3 +35,10 @@ def test_copies_go_and_columns_stay(documents):
 
 def test_empty_table(documents):
     assert exact_groups(documents([])).count() == 0
+
+
+def test_rows_that_share_an_id_are_decided_one_by_one(documents):
+    docs = documents(["a", "a", "b", "a", "c", "c", "d"]).withColumn("doc_id", F.expr("element_at(array(1, 1, 1, 2, null, null, null), int(doc_id) + 1)"))
+    for keep, id_of_a in (("smallest", 1), ("largest", 2)):
+        left = [(r.doc_id, r.text) for r in drop_exact_copies(docs, keep=keep).collect()]
+        assert sorted(left, key=lambda r: r[1]) == [(id_of_a, "a"), (1, "b"), (None, "c"), (None, "d")]

@@ -57,3 +57,10 @@ def test_mixture_repeats_rows(docs):
 def test_empty_table(documents):
     assert mixture(documents([])).count() == 0
     assert mixture(documents([None, ""])).count() == 2
+
+
+def test_rows_that_share_an_id_are_taken_each_on_its_own(documents):
+    docs = documents([(f"w{i} x", "en", "a") for i in range(60)])
+    docs = docs.withColumn("doc_id", F.when(F.col("doc_id") < 20, 7).when(F.col("doc_id") >= 30, F.col("doc_id")))
+    taken = {r.text: r["count"] for r in mixed_documents(docs, share=2.0).groupBy("text").count().collect()}
+    assert taken == {f"w{i} x": 2 for i in range(60)}

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from mpilake.llm.components import connected_components
 from mpilake.llm.near_dedup import drop_near_copies, near_duplicates
@@ -67,3 +68,11 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 60)] + [(300, 200), (200, 250)]
     rows = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.a: r.b for r in rows} == {i: 100 for i in range(101, 161)} | {i: 5 for i in range(6, 60)} | {250: 200, 300: 200}
+
+
+def test_rows_that_share_an_id_are_decided_one_by_one(documents):
+    one, other = " ".join(f"a{i}" for i in range(60)), " ".join(f"b{i}" for i in range(60))
+    docs = documents([one, one + " end", other, one, other + " end", "c"])
+    docs = docs.withColumn("doc_id", F.expr("element_at(array(1, 1, 1, 2, null, null), int(doc_id) + 1)"))
+    left = [r.text[0] for r in drop_near_copies(docs).collect()]
+    assert sorted(left) == ["a", "b", "c"]
