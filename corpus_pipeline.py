@@ -11,18 +11,23 @@ from pyspark.sql import functions as F
 
 from mpilake.llm import exact_dedup, language_id, mixing, near_dedup, packing
 from mpilake.llm.queries import tokenizer_file
+from mpilake.llm.rows import ROW, with_row_key
 from mpilake.session import read_table, stored
 
-#: Documents whose language is less certain than this go.
-LEAST_CERTAINTY = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that resemble no language enough."""
-    found = language_id.identify_language(docs, language_id.train(docs))
-    unclear = (F.col("lang_pred") == language_id.UNDETERMINED) | (F.col("score") < LEAST_CERTAINTY)
-    gone = found.where(unclear).select(F.col("doc_id").alias("__gone"))
-    return docs.join(gone, docs["doc_id"] == F.col("__gone"), "left_anti")
+    """Drop documents in no language: those without a letter.
+
+    Short and mixed texts resemble several languages and stay. Where no document names its language, none can be
+    learned, and all stay.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs
+    rows = with_row_key(docs)
+    found = language_id.identify_language(rows, model, id_col=ROW)
+    gone = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col(ROW).alias("__gone"))
+    return rows.join(gone, rows[ROW] == F.col("__gone"), "left_anti").drop(ROW)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
