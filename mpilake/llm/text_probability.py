@@ -3,12 +3,13 @@
 Every word has an 8-bit code: the most frequent words have their own, others share one by their last two bytes.
 Each bit of a code is predicted from the codes before it by several hashed contexts, whose counts cover all
 training texts. A gated set of weights combines their log-odds and is refined after every bit while a text is
-read. What tells words of one code apart is how often each occurs in the training texts.
+read. What tells words of one code apart is how often each occurs in the training texts. On top of this, each
+word is predicted from the very word before it: all pairs of words are counted, in a table that grows with the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mpilake.llm.samples import bounded_sample
-from mpilake.llm.textarrays import Texts, lower_ascii, row_sums, slices, span_hashes, split_words
+from mpilake.llm.textarrays import Texts, lower_ascii, mix, row_sums, slices, span_hashes, split_words
 from mpilake.session import stored
 
-#: Words whose counts every task knows; all others are looked up by a join.
+#: Words whose counts every task knows, and as many pairs of words; all others are looked up by a join.
 COMMON = 1 << 18
 
 #: Codes for single words; the last of them is the end of a text. The other codes are shared.
@@ -36,7 +37,11 @@ WINDOW = 256
 #: Step of the refinement.
 RATE = 0.02
 
-END = np.uint64(0)
+#: After a word that occurred so often, what followed it counts as much as the mixed contexts do.
+PRIOR = 100.0
+
+#: The hash of the end of a text, and what stands for any common word. Those of words are odd.
+END, ANY = np.uint64(0), np.uint64(2)
 
 
 def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,6 +57,12 @@ def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, shared, offset
 
 
+def pair_hashes(words: np.ndarray) -> np.ndarray:
+    """A hash of each word with the one before it; before a text stands an end. Even, so it is never that of a word."""
+    before = np.concatenate([np.full(1, END), words])[:-1]
+    return mix(before * np.uint64(3) + mix(words + np.uint64(1))) & ~np.uint64(1)
+
+
 class Vocabulary(NamedTuple):
     """Common words (sorted hashes) with counts and codes; all words' number, distinct words, and mass of each code."""
 
@@ -76,22 +87,25 @@ class Vocabulary(NamedTuple):
         return np.where(there & (own > 0), own - 1, shared).astype(np.int64)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in a one-column frame: (word, shared, count); tasks add up their own first."""
+def count_keys(texts: DataFrame, read: Callable[[Texts], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """How often each key that ``read`` finds occurs in a one-column frame: (key, tag, count).
+
+    ``read`` gives keys and their tags. Tasks add up their own first.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
         def merged() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            words, shared, counts = (np.concatenate(c) for c in zip(*held))
-            distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
-            return distinct, shared[first], np.bincount(which, counts, len(distinct)).astype(np.int64)
+            keys, tags, counts = (np.concatenate(c) for c in zip(*held))
+            distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
+            return distinct, tags[first], np.bincount(which, counts, len(distinct)).astype(np.int64)
 
         for batch in batches:
             for part in slices(batch.column(0)):
-                words, shared, _ = read_words(part)
-                distinct, first, counts = np.unique(words, return_index=True, return_counts=True)
-                held.append((distinct, shared[first], counts))
+                keys, tags = read(part)
+                distinct, first, counts = np.unique(keys, return_index=True, return_counts=True)
+                held.append((distinct, tags[first], counts))
                 if len(held) > 8:
                     held = [merged()]
                     if len(held[0][0]) > 2_000_000:
@@ -99,22 +113,54 @@ def count_words(texts: DataFrame) -> DataFrame:
         if held:
             yield as_batch(*merged())
 
-    def as_batch(words: np.ndarray, shared: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(shared.astype(np.int32)), pa.array(counts)], ["word", "shared", "count"])
+    def as_batch(keys: np.ndarray, tags: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(tags.astype(np.int64)), pa.array(counts)], ["key", "tag", "count"])
 
-    rows = texts.mapInArrow(count, "word long, shared int, count long")
-    return rows.groupBy("word").agg(F.first("shared").alias("shared"), F.sum("count").alias("count"))
+    rows = texts.mapInArrow(count, "key long, tag long, count long")
+    return rows.groupBy("key").agg(F.first("tag").alias("tag"), F.sum("count").alias("count"))
 
 
-def build_vocabulary(counted: DataFrame) -> Vocabulary:
-    """Gather the common words (those above a count that at most COMMON words reach) and the totals of all."""
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs: (word, shared, count)."""
+    return count_keys(texts, lambda part: read_words(part)[:2]).toDF("word", "shared", "count")
+
+
+def most_frequent(counted: DataFrame) -> DataFrame:
+    """The rows above a count that at most COMMON of them reach."""
     number, least = 0, None
-    for row in counted.groupBy("count").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("count")).toLocalIterator():
-        number += row["words"]
+    for row in counted.groupBy("count").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("count")).toLocalIterator():
+        number += row["rows"]
         if number > COMMON:
             break
         least = row["count"]
-    common = counted.where(F.col("count") >= F.lit(least)).orderBy(F.desc("count"), "word").toPandas()
+    return counted.where(F.col("count") >= F.lit(least))
+
+
+def count_pairs(texts: DataFrame, vocabulary: Vocabulary, counted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """How often each word follows each other one: (pair, value), and the most frequent pairs with their values.
+
+    The value is the count; if the second word is not a common one, it is divided by that word's own count, which
+    tasks do not know when they score.
+    """
+    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def read(part: Texts) -> tuple[np.ndarray, np.ndarray]:
+        words = read_words(part)[0]
+        return pair_hashes(words), np.where(shipped.value.find(words)[1], ANY, words)
+
+    pairs = stored(count_keys(texts, read).toDF("pair", "word", "count"), "pairs")
+    usual = pairs.where(F.col("word") == int(ANY))
+    totals = counted.select("word", (F.col("count") + 0.5).alias("total"))
+    rare = pairs.where(F.col("word") != int(ANY)).join(totals, "word").select("pair", (F.col("count") / F.col("total")).alias("value"))
+    common = most_frequent(usual).select("pair", "count").toPandas()
+    keys, counts = common["pair"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.float64)
+    order = np.argsort(keys)
+    return usual.select("pair", F.col("count").cast("double").alias("value")).unionByName(rare), keys[order], counts[order]
+
+
+def build_vocabulary(counted: DataFrame) -> Vocabulary:
+    """Gather the common words (those above a count that at most COMMON words reach) and the totals of all."""
+    common = most_frequent(counted).orderBy(F.desc("count"), "word").toPandas()
     words, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.int64)
     codes = np.zeros(len(words), np.uint8)
     single = np.flatnonzero(words != END)[: OWN_CODES - 1]
@@ -205,16 +251,19 @@ def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: n
 
 
 class TextModel(NamedTuple):
-    """Everything of fixed size that scoring needs, and the counts of all words as a table."""
+    """What every task needs for scoring, and the tables of all words and of all pairs of words."""
 
     vocabulary: Vocabulary
     odds: np.ndarray
     weights: np.ndarray
     counted: DataFrame
+    pairs: DataFrame
+    common_pairs: np.ndarray
+    pair_counts: np.ndarray
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1000) -> TextModel:
-    """Count words and bits over all texts, and fit the first weights by reading about ``limit`` of them."""
+    """Count words, pairs of words and bits over all texts, and fit the first weights by reading about ``limit`` of them."""
     texts = docs.select(text_col)
     counted = stored(count_words(texts), "words")
     vocabulary = build_vocabulary(counted)
@@ -236,7 +285,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit
     for at in range(0, len(read), 50):
         group = read[at : at + 50]
         weights = mix_bits(np.concatenate(group), np.cumsum([0, *map(len, group)]), odds, weights, RATE)[1]
-    return TextModel(vocabulary, odds, weights, counted)
+    return TextModel(vocabulary, odds, weights, counted, *count_pairs(texts, vocabulary, counted))
 
 
 def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -247,10 +296,10 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
     Null texts count as empty: they have the end alone. Ids are taken to be unique. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    shipped = spark.sparkContext.broadcast((model.vocabulary, model.odds, model.weights))
+    shipped = spark.sparkContext.broadcast((model.vocabulary, model.odds, model.weights, model.common_pairs, model.pair_counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, odds, weights = shipped.value
+        vocabulary, odds, weights, common_pairs, pair_counts = shipped.value
         for batch in batches:
             for part in slices(batch.column(1)):
                 words, shared, offset = read_words(part)
@@ -259,6 +308,13 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
                 count = np.where(there, vocabulary.counts[at] if len(vocabulary.counts) else 0, 0)
                 known = np.where(there, np.log10(count + 0.5), 0.0)
                 coded = mix_bits(codes, offset, odds, weights, RATE)[0] - np.log10(vocabulary.mass[codes])
+                # With n the count of the word before and c that of the pair, a word's chance p becomes
+                # (c + PRIOR p) / (n + PRIOR). Each word is once the one before, so its n is dealt with at its own place.
+                chance, pairs = 10.0 ** (coded + known), pair_hashes(words)
+                place = np.minimum(np.searchsorted(common_pairs, pairs), max(len(common_pairs) - 1, 0))
+                usual = common_pairs[place] == pairs if len(common_pairs) else np.zeros(len(pairs), bool)
+                coded = coded - np.log10(1 + count / PRIOR)
+                coded[usual] += np.log10(1 + pair_counts[place[usual]] / (PRIOR * chance[usual]))
                 rare = np.flatnonzero(~there)
                 row = np.searchsorted(offset, rare, "right") - 1
                 rare = words[rare]
@@ -270,26 +326,36 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
                 none = pa.nulls(len(ids), pa.int64())
                 sums = [np.diff(offset), row_sums(there, offset), row_sums(known, offset), row_sums(coded.astype(float), offset)]
                 sizes = pa.array(np.diff(part.bounds))
-                yield pa.RecordBatch.from_arrays([ids, none, none, *map(pa.array, sums), sizes], names)
+                yield pa.RecordBatch.from_arrays([ids, none, none, pa.nulls(len(ids), pa.float64()), *map(pa.array, sums), sizes], names)
                 for a in range(0, len(new), 100_000):
                     some = slice(a, a + 100_000)
-                    empty = [pa.nulls(len(new[some]), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
+                    empty = [pa.nulls(len(new[some]), t) for t in (pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
                     yield pa.RecordBatch.from_arrays([ids.take(pa.array(row[new[some]])), pa.array(rare[new[some]].view(np.int64)), pa.array(times[some]), *empty], names)
-
-    names = ["id", "word", "times", "n_tokens", "n_known", "counts", "coded", "n_bytes"]
+                other = np.flatnonzero(~usual)
+                row = np.searchsorted(offset, other, "right") - 1
+                for a in range(0, len(other), 100_000):
+                    some = other[a : a + 100_000]
+                    empty = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
+                    columns = [ids.take(pa.array(row[a : a + 100_000])), pa.array(pairs[some].view(np.int64)), pa.nulls(len(some), pa.int64()), pa.array(chance[some])]
+                    yield pa.RecordBatch.from_arrays([*columns, *empty], names)
+
+    names = ["id", "word", "times", "chance", "n_tokens", "n_known", "counts", "coded", "n_bytes"]
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, word long, times long, n_tokens long, n_known long, counts double, coded double, n_bytes long"
+    schema = f"id {kind}, word long, times long, chance double, n_tokens long, n_known long, counts double, coded double, n_bytes long"
     rows = docs.select(id_col, text_col).mapInArrow(score, schema)
-    # Rare words find their counts by a join; no word that is left for it is frequent.
-    counts = model.counted.select(F.col("word").alias("__word"), F.col("count").alias("__count"))
+    # Rare words and pairs find their counts by a join; none that is left for it is frequent.
+    counts = model.counted.select(F.col("word").alias("__word"), F.col("count").cast("double").alias("__count"))
+    counts = counts.unionByName(model.pairs.select(F.col("pair").alias("__word"), F.col("value").alias("__count")))
     # Rows without a word are dealt by document instead, or all would go to one task.
     rows = rows.join(counts, F.coalesce("word", F.xxhash64("id")) == F.col("__word"), "left")
-    found = F.coalesce(F.when(F.col("word").isNotNull(), F.col("__count")), F.lit(0))
+    found = F.coalesce(F.when(F.col("word").isNotNull(), F.col("__count")), F.lit(0.0))
+    followed = F.log10(1 + found / (F.col("chance") * PRIOR))
+    rare = F.coalesce(followed, -F.col("times") * F.log10(1 + found / PRIOR))
     sums = rows.groupBy("id").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.coalesce(F.sum(F.when(found > 0, F.col("times"))), F.lit(0))).alias("n_known"),
         (F.sum("counts") + F.coalesce(F.sum(F.col("times") * F.log10(found + 0.5)), F.lit(0.0))).alias("counts"),
-        F.sum("coded").alias("coded"),
+        (F.sum("coded") + F.coalesce(F.sum(rare), F.lit(0.0))).alias("coded"),
         F.sum("n_bytes").alias("n_bytes"),
     )
     tokens, distinct = model.vocabulary.tokens, model.vocabulary.distinct

@@ -34,6 +34,22 @@ def test_base_scores_equal_a_plain_count(documents, monkeypatch, common):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+@pytest.mark.parametrize("common", [1 << 18, 150])
+def test_phrases_of_rare_words_are_learned(documents, monkeypatch, common):
+    monkeypatch.setattr(tp, "COMMON", common)
+    usual = " ".join(f"usual{i}" for i in range(130))
+    model = tp.train(documents([usual] * 5 + [f"one{i}aa two{i}bb" for i in range(200)]))
+    learned, mixed = (r.score for r in tp.score_texts(documents(["one150aa two150bb", "one150aa two160bb"]), model).orderBy("doc_id").collect())
+    assert learned > mixed + 0.3
+
+
+def test_chances_of_different_texts_stay_below_one(documents):
+    texts = ["a b", "a c", "a a b", "b"]
+    model = tp.train(documents(texts))
+    ends = {r.doc_id: r.score for r in tp.score_texts(documents(["", "a", "b", "c"]), model).collect()}
+    assert all(score < 0 for score in ends.values()) and sum(10**score for score in ends.values()) < 1
+
+
 def test_probabilities_of_all_codes_sum_to_one():
     odds = np.random.default_rng(2).normal(0, 1, tp.CONTEXTS * tp.ROWS * 256).astype(np.float32)
     weights = np.full((8, tp.CONTEXTS), 0.3, np.float32)
