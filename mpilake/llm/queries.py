@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mpilake.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality_rules, text_probability, token_counts, toxicity, warc
+from mpilake.llm import exact_dedup, fingerprints, language_id, mixing, near_dedup, packing, quality_rules, text_probability, token_counts, toxicity, warc
 from mpilake.llm.samples import fold
 from mpilake.session import read_table
 
@@ -84,3 +84,8 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of near duplicates."""
     return near_dedup.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group that close fingerprints connect."""
+    return fingerprints.fingerprint_components(read_table(spark, tables_dir, "documents"))
