@@ -74,9 +74,9 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of each document, learned from four fifths of the documents."""
     docs = read_table(spark, tables_dir, "documents")
-    held_out = fold("doc_id", 5) == 1
+    held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))  # documents without an id are learned from
     model = text_probability.train(docs.where(~held_out))
-    scores = text_probability.score_texts(docs, model)
+    scores = text_probability.score_texts(docs, model, learned=~held_out)
     known = ["doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")]
     return scores.select(*known, "base_score", "score", "bits_per_byte")
 

@@ -4,7 +4,10 @@ Every word has an 8-bit code: the most frequent words have their own, others sha
 Each bit of a code is predicted from the codes before it by several hashed contexts, whose counts cover all
 training texts. A gated set of weights combines their log-odds and is refined after every bit while a text is
 read. What tells words of one code apart is how often each occurs in the training texts. On top of this, each
-word is predicted from the very word before it: all pairs of words are counted, in a table that grows with the texts.
+word is predicted from the very word before it, by the counts of all pairs of words in the training texts.
+
+Those counts grow with the texts, so no task holds them all. Words go to ranges of hashes, packed by the thousand; a
+range counts its own pairs and answers what they add to the texts they came from.
 """
 
 from __future__ import annotations
@@ -14,16 +17,28 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from mpilake.llm.samples import bounded_sample
 from mpilake.llm.textarrays import Texts, lower_ascii, mix, row_sums, slices, span_hashes, split_words
 from mpilake.session import stored
 
-#: Words whose counts every task knows, and as many pairs of words; all others are looked up by a join.
+#: Words whose counts every task knows; the other words' counts are found with those of pairs.
 COMMON = 1 << 18
 
+#: Every task also knows pairs of words that are more than this share of all pairs. There are at most so many.
+FREQUENT = 10_000
+
+#: Bytes of text whose words share a range of hashes, on average.
+RANGE_BYTES = 1 << 24
+
+#: Steps in which the logarithm of a chance is sent, for a power of ten.
+STEPS = 1000
+
 #: Codes for single words; the last of them is the end of a text. The other codes are shared.
 OWN_CODES = 128
 
@@ -40,8 +55,8 @@ RATE = 0.02
 #: After a word that occurred so often, what followed it counts as much as the mixed contexts do.
 PRIOR = 100.0
 
-#: The hash of the end of a text, and what stands for any common word. Those of words are odd.
-END, ANY = np.uint64(0), np.uint64(2)
+#: The hash of the end of a text. Those of words are odd.
+END = np.uint64(0)
 
 
 def read_words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +78,14 @@ def pair_hashes(words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + mix(words + np.uint64(1))) & ~np.uint64(1)
 
 
+def find_sorted(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key stands in a sorted array, and whether it is there at all."""
+    if not len(known):
+        return np.zeros(len(keys), int), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return place, known[place] == keys
+
+
 class Vocabulary(NamedTuple):
     """Common words (sorted hashes) with counts and codes; all words' number, distinct words, and mass of each code."""
 
@@ -121,8 +144,18 @@ def count_keys(texts: DataFrame, read: Callable[[Texts], tuple[np.ndarray, np.nd
 
 
 def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs: (word, shared, count)."""
-    return count_keys(texts, lambda part: read_words(part)[:2]).toDF("word", "shared", "count")
+    """How often each word occurs: (word, shared, count). Pairs that are frequent in some part of a task's texts come too.
+
+    Such a pair has null as ``shared``, and its count misses the parts in which it is not frequent.
+    """
+
+    def read(part: Texts) -> tuple[np.ndarray, np.ndarray]:
+        words, shared, _ = read_words(part)
+        distinct, which, counts = np.unique(pair_hashes(words), return_inverse=True, return_counts=True)
+        pairs = distinct[which[counts[which] * 2 * FREQUENT > len(words)]]
+        return np.concatenate([words, pairs]), np.concatenate([shared.astype(np.int64), np.full(len(pairs), -1)])
+
+    return count_keys(texts, read).select(F.col("key").alias("word"), F.when(F.col("tag") >= 0, F.col("tag")).alias("shared"), "count")
 
 
 def most_frequent(counted: DataFrame) -> DataFrame:
@@ -136,28 +169,6 @@ def most_frequent(counted: DataFrame) -> DataFrame:
     return counted.where(F.col("count") >= F.lit(least))
 
 
-def count_pairs(texts: DataFrame, vocabulary: Vocabulary, counted: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """How often each word follows each other one: (pair, value), and the most frequent pairs with their values.
-
-    The value is the count; if the second word is not a common one, it is divided by that word's own count, which
-    tasks do not know when they score.
-    """
-    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def read(part: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = read_words(part)[0]
-        return pair_hashes(words), np.where(shipped.value.find(words)[1], ANY, words)
-
-    pairs = stored(count_keys(texts, read).toDF("pair", "word", "count"), "pairs")
-    usual = pairs.where(F.col("word") == int(ANY))
-    totals = counted.select("word", (F.col("count") + 0.5).alias("total"))
-    rare = pairs.where(F.col("word") != int(ANY)).join(totals, "word").select("pair", (F.col("count") / F.col("total")).alias("value"))
-    common = most_frequent(usual).select("pair", "count").toPandas()
-    keys, counts = common["pair"].to_numpy(np.int64).view(np.uint64), common["count"].to_numpy(np.float64)
-    order = np.argsort(keys)
-    return usual.select("pair", F.col("count").cast("double").alias("value")).unionByName(rare), keys[order], counts[order]
-
-
 def build_vocabulary(counted: DataFrame) -> Vocabulary:
     """Gather the common words (those above a count that at most COMMON words reach) and the totals of all."""
     common = most_frequent(counted).orderBy(F.desc("count"), "word").toPandas()
@@ -191,32 +202,36 @@ def context_rows(codes: np.ndarray, offset: np.ndarray) -> np.ndarray:
     return (np.stack(hashed).astype(np.int32) + np.arange(CONTEXTS, dtype=np.int32)[:, None] * ROWS) * 256
 
 
-def count_bits(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Log-odds of a set bit at every node of the code tree (1 to 255) in every row, counted over all texts.
+def count_bits(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-odds of a set bit at every node of the code tree (1 to 255) in every row, and the counts of the given pairs.
 
-    Their size does not depend on the data.
+    All texts are counted. The size of neither depends on the data.
     """
-    shipped = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    shipped = texts.sparkSession.sparkContext.broadcast((tuple(vocabulary), pairs))
+    slots = CONTEXTS * ROWS * 256
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.zeros(CONTEXTS * ROWS * 256, np.int64)
+        vocabulary, pairs = Vocabulary(*shipped.value[0]), shipped.value[1]
+        found = np.zeros(slots + len(pairs), np.int64)
         for batch in batches:
             for part in slices(batch.column(0)):
                 words, shared, offset = read_words(part)
-                codes = shipped.value.code(words, shared)
+                codes = vocabulary.code(words, shared)
                 for row in context_rows(codes, offset):
-                    found += np.bincount(row + codes, minlength=len(found))
+                    found[:slots] += np.bincount(row + codes, minlength=slots)
+                place, there = find_sorted(pairs, pair_hashes(words))
+                found[slots:] += np.bincount(place[there], minlength=len(pairs))
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_pydict({"slot": used, "count": found[used]})
 
     table = texts.mapInArrow(count, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).toPandas()
-    below = np.zeros(CONTEXTS * ROWS * 256)
-    below[table["slot"].to_numpy(int)] = table["count"]
-    below, odds = below.reshape(-1, 256), np.zeros((CONTEXTS * ROWS, 256), np.float32)
+    found = np.zeros(slots + len(pairs))
+    found[table["slot"].to_numpy(int)] = table["count"]
+    below, odds = found[:slots].reshape(-1, 256), np.zeros((CONTEXTS * ROWS, 256), np.float32)
     for depth in range(7, -1, -1):
         odds[:, 1 << depth : 2 << depth] = np.log((below[:, 1::2] + 0.4) / (below[:, ::2] + 0.4))
         below = below[:, ::2] + below[:, 1::2]
-    return odds.ravel()
+    return odds.ravel(), found[slots:]
 
 
 def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
@@ -251,31 +266,33 @@ def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: n
 
 
 class TextModel(NamedTuple):
-    """What every task needs for scoring, and the tables of all words and of all pairs of words."""
+    """What every task needs for scoring, and the training texts, whose pairs of words are counted while scoring."""
 
     vocabulary: Vocabulary
     odds: np.ndarray
     weights: np.ndarray
-    counted: DataFrame
-    pairs: DataFrame
-    common_pairs: np.ndarray
-    pair_counts: np.ndarray
+    frequent: np.ndarray
+    frequent_counts: np.ndarray
+    texts: DataFrame
 
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1000) -> TextModel:
-    """Count words, pairs of words and bits over all texts, and fit the first weights by reading about ``limit`` of them."""
-    texts = docs.select(text_col)
-    counted = stored(count_words(texts), "words")
-    vocabulary = build_vocabulary(counted)
-    odds = count_bits(texts, vocabulary)
-    shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    """Count words and bits over all texts, and fit the first weights by reading about ``limit`` of them."""
+    texts = docs.select(F.col(text_col).alias("text"))
+    found = stored(count_words(texts), "words")
+    vocabulary = build_vocabulary(found.where("shared IS NOT NULL"))
+    pairs = found.where(F.col("shared").isNull() & (F.col("count") * FREQUENT > vocabulary.tokens)).select("word").toPandas()
+    frequent = np.sort(pairs["word"].to_numpy(np.int64).view(np.uint64))
+    odds, frequent_counts = count_bits(texts, vocabulary, frequent)
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(*shipped.value)
         for batch in batches:
             rows = []
             for part in slices(batch.column(0)):
                 words, shared, offset = read_words(part)
-                codes = shipped.value.code(words, shared).astype(np.uint8)
+                codes = vocabulary.code(words, shared).astype(np.uint8)
                 rows += [codes[a:b].tobytes() for a, b in zip(offset, offset[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["codes"])
 
@@ -285,86 +302,183 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit
     for at in range(0, len(read), 50):
         group = read[at : at + 50]
         weights = mix_bits(np.concatenate(group), np.cumsum([0, *map(len, group)]), odds, weights, RATE)[1]
-    return TextModel(vocabulary, odds, weights, counted, *count_pairs(texts, vocabulary, counted))
+    return TextModel(vocabulary, odds, weights, frequent, frequent_counts, texts)
+
 
+def pack(values: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes first, so that bytes that are mostly zero compress well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
-def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Score every whole text. One row per document: the id and
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def steps(rows: np.ndarray) -> np.ndarray:
+    """Ascending row numbers as the steps between them."""
+    return np.diff(rows, prepend=0).astype(np.uint32)
+
+
+class Asked(NamedTuple):
+    """Words of some rows that are sent to a range, in the order of their rows.
+
+    ``keys`` are 40 bits of each pair's hash, ``chances`` negative logarithms in STEPS with the highest bit set where the
+    text is one to learn from. Words whose counts tasks don't know come with their hashes, in ``words``.
+    """
+
+    keys: np.ndarray
+    rows: np.ndarray
+    chances: np.ndarray
+    words: np.ndarray
+
+    def packed(self) -> tuple[bytes, ...]:
+        low, high = (self.keys & np.uint64(0xFFFFFFFF)).astype(np.uint32), (self.keys >> np.uint64(32)).astype(np.uint8)
+        return low.tobytes() + high.tobytes(), pack(steps(self.rows)), self.chances.tobytes(), self.words.tobytes()
+
+    @staticmethod
+    def unpacked(keys: bytes, rows: bytes, chances: bytes, words: bytes) -> Asked:
+        split = len(keys) // 5 * 4
+        both = np.frombuffer(keys[:split], np.uint32).astype(np.uint64) | np.frombuffer(keys[split:], np.uint8).astype(np.uint64) << np.uint64(32)
+        return Asked(both, np.cumsum(unpack(rows, np.uint32)), np.frombuffer(chances, np.uint16), np.frombuffer(words, np.uint64))
+
+
+def answer(asked: Asked) -> np.ndarray:
+    """What each word adds to its text: known (0 or 1), log10 of its count, and what is learned from the word before.
+
+    With n the count of the word before and c that of the pair, a word's chance p becomes (c + PRIOR p) / (n + PRIOR).
+    Each word is once the one before, so its n is dealt with at its own place.
+    """
+    learned = asked.chances >> 15
+    chance = 10.0 ** ((asked.chances & 0x7FFF) / -STEPS)
+
+    def counted(keys: np.ndarray) -> np.ndarray:
+        _, which = np.unique(keys, return_inverse=True)
+        return np.bincount(which, learned)[which] if len(keys) else np.zeros(0)
+
+    known, base, own = np.zeros(len(chance)), np.zeros(len(chance)), np.zeros(len(chance))
+    if len(asked.words):
+        count = counted(asked.words)
+        known, base, own = count > 0, np.log10(count + 0.5), -np.log10(1 + count / PRIOR)
+        chance = chance * (count + 0.5)
+    return np.stack([known, base, own + np.log10(1 + counted(asked.keys) / (PRIOR * chance))])
+
+
+def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[dict]]]:
+    """Rows of batches that are sorted by their first column, for each of its values."""
+    key, held = None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            value = row[batch.schema.names[0]]
+            if held and value != key:
+                yield key, held
+                held = []
+            key = value
+            held.append(row)
+    if held:
+        yield key, held
+
+
+def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text", learned: Column | None = None) -> DataFrame:
+    """Score every whole text. One row per row of the table: the id and
 
     ``n_tokens`` (words and one end), ``n_known`` (those in the training texts), ``base_score`` (log10 probability
     from word counts alone), ``score`` (log10 probability by the model) and ``bits_per_byte`` (null without bytes).
-    Null texts count as empty: they have the end alone. Ids are taken to be unique. An empty table gives no rows.
+    If ``docs`` hold the training texts, ``learned`` may say which they are, and they are not read once more.
+    Null texts count as empty: they have the end alone. Ids may repeat or be missing. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    shipped = spark.sparkContext.broadcast((model.vocabulary, model.odds, model.weights, model.common_pairs, model.pair_counts))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, odds, weights, common_pairs, pair_counts = shipped.value
+    kind = docs.schema[id_col].dataType.simpleString()
+    one = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(True).alias("scored"), (F.lit(False) if learned is None else learned).alias("learned"))
+    if learned is None:
+        one = one.unionByName(model.texts.select(F.lit(None).cast(kind).alias("id"), "text", F.lit(False).alias("scored"), F.lit(True).alias("learned")))
+    size = one.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // RANGE_BYTES + 1
+    shipped = docs.sparkSession.sparkContext.broadcast((tuple(model.vocabulary), *model[1:5]))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, odds, weights, frequent, frequent_counts = shipped.value
+        vocabulary = Vocabulary(*vocabulary)
+        chunk = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch.column(1)):
+                chunk += 1
                 words, shared, offset = read_words(part)
-                codes = vocabulary.code(words, shared)
+                ids, scored, learn = (batch.column(c).slice(part.first, len(offset) - 1) for c in (0, 2, 3))
+                row = np.repeat(np.arange(len(ids), dtype=np.int64), np.diff(offset))
                 at, there = vocabulary.find(words)
                 count = np.where(there, vocabulary.counts[at] if len(vocabulary.counts) else 0, 0)
                 known = np.where(there, np.log10(count + 0.5), 0.0)
-                coded = mix_bits(codes, offset, odds, weights, RATE)[0] - np.log10(vocabulary.mass[codes])
-                # With n the count of the word before and c that of the pair, a word's chance p becomes
-                # (c + PRIOR p) / (n + PRIOR). Each word is once the one before, so its n is dealt with at its own place.
-                chance, pairs = 10.0 ** (coded + known), pair_hashes(words)
-                place = np.minimum(np.searchsorted(common_pairs, pairs), max(len(common_pairs) - 1, 0))
-                usual = common_pairs[place] == pairs if len(common_pairs) else np.zeros(len(pairs), bool)
+                codes, coded = vocabulary.code(words, shared), np.zeros(len(words))
+                if scored.true_count:
+                    coded = mix_bits(codes, offset, odds, weights, RATE)[0] - np.log10(vocabulary.mass[codes])
+                chance, pairs = coded + known, pair_hashes(words)
+                place, usual = find_sorted(frequent, pairs)
+                usual &= there
                 coded = coded - np.log10(1 + count / PRIOR)
-                coded[usual] += np.log10(1 + pair_counts[place[usual]] / (PRIOR * chance[usual]))
-                rare = np.flatnonzero(~there)
-                row = np.searchsorted(offset, rare, "right") - 1
-                rare = words[rare]
-                order = np.lexsort((rare, row))
-                rare, row = rare[order], row[order]
-                new = np.flatnonzero(np.concatenate([[True], (rare[1:] != rare[:-1]) | (row[1:] != row[:-1])])) if len(rare) else np.zeros(0, int)
-                times = np.diff(np.append(new, len(rare)))
-                ids = batch.column(0).slice(part.first, len(offset) - 1)
-                none = pa.nulls(len(ids), pa.int64())
-                sums = [np.diff(offset), row_sums(there, offset), row_sums(known, offset), row_sums(coded.astype(float), offset)]
-                sizes = pa.array(np.diff(part.bounds))
-                yield pa.RecordBatch.from_arrays([ids, none, none, pa.nulls(len(ids), pa.float64()), *map(pa.array, sums), sizes], names)
-                for a in range(0, len(new), 100_000):
-                    some = slice(a, a + 100_000)
-                    empty = [pa.nulls(len(new[some]), t) for t in (pa.float64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(row[new[some]])), pa.array(rare[new[some]].view(np.int64)), pa.array(times[some]), *empty], names)
-                other = np.flatnonzero(~usual)
-                row = np.searchsorted(offset, other, "right") - 1
-                for a in range(0, len(other), 100_000):
-                    some = other[a : a + 100_000]
-                    empty = [pa.nulls(len(some), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
-                    columns = [ids.take(pa.array(row[a : a + 100_000])), pa.array(pairs[some].view(np.int64)), pa.nulls(len(some), pa.int64()), pa.array(chance[some])]
-                    yield pa.RecordBatch.from_arrays([*columns, *empty], names)
-
-    names = ["id", "word", "times", "chance", "n_tokens", "n_known", "counts", "coded", "n_bytes"]
-    kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, word long, times long, chance double, n_tokens long, n_known long, counts double, coded double, n_bytes long"
-    rows = docs.select(id_col, text_col).mapInArrow(score, schema)
-    # Rare words and pairs find their counts by a join; none that is left for it is frequent.
-    counts = model.counted.select(F.col("word").alias("__word"), F.col("count").cast("double").alias("__count"))
-    counts = counts.unionByName(model.pairs.select(F.col("pair").alias("__word"), F.col("value").alias("__count")))
-    # Rows without a word are dealt by document instead, or all would go to one task.
-    rows = rows.join(counts, F.coalesce("word", F.xxhash64("id")) == F.col("__word"), "left")
-    found = F.coalesce(F.when(F.col("word").isNotNull(), F.col("__count")), F.lit(0.0))
-    followed = F.log10(1 + found / (F.col("chance") * PRIOR))
-    rare = F.coalesce(followed, -F.col("times") * F.log10(1 + found / PRIOR))
-    sums = rows.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("n_known") + F.coalesce(F.sum(F.when(found > 0, F.col("times"))), F.lit(0))).alias("n_known"),
-        (F.sum("counts") + F.coalesce(F.sum(F.col("times") * F.log10(found + 0.5)), F.lit(0.0))).alias("counts"),
-        (F.sum("coded") + F.coalesce(F.sum(rare), F.lit(0.0))).alias("coded"),
-        F.sum("n_bytes").alias("n_bytes"),
-    )
-    tokens, distinct = model.vocabulary.tokens, model.vocabulary.distinct
-    whole = float(np.log10(tokens + 0.5 * (distinct + 1)))
+                coded[usual] += np.log10(1 + frequent_counts[place[usual]] / (PRIOR * 10.0 ** chance[usual]))
+                sums = [np.diff(offset), row_sums(there, offset), row_sums(known, offset), row_sums(coded.astype(float), offset), np.diff(part.bounds)]
+                records = [(chunk % ranges, chunk, ids.filter(scored).to_pylist(), np.stack(sums)[:, scored.to_numpy(zero_copy_only=False)].astype(float).tobytes(), pack(steps(np.flatnonzero(scored))), b"", b"")]
+                sent = np.clip(-chance * STEPS, 0, 0x7FFF).astype(np.uint16) | learn.to_numpy(zero_copy_only=False)[row].astype(np.uint16) << np.uint16(15)
+                for which, by, rare in ((np.flatnonzero(there & ~usual), pairs, False), (np.flatnonzero(~there), words, True)):
+                    target = (by[which] >> np.uint64(1)) % np.uint64(ranges)
+                    order = np.argsort(target.astype(np.uint16) if ranges <= 1 << 16 else target, kind="stable")
+                    which, target = which[order], target[order]
+                    edges = [0, *(np.flatnonzero(target[1:] != target[:-1]) + 1), len(which)] if len(which) else [0]
+                    for a, b in zip(edges, edges[1:]):
+                        own = which[a:b]
+                        asked = Asked(pairs[own] >> np.uint64(24), row[own], sent[own], words[own] if rare else words[:0])
+                        records.append((int(target[a]), chunk, None, *asked.packed()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*records), types)], names)
+
+    def reply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, records in grouped(batches):
+            made = [(r["chunk"], r["ids"], r["keys"], r["rows"]) for r in records if r["ids"] is not None]
+            for rare in (False, True):
+                own = [r for r in records if r["ids"] is None and bool(r["words"]) == rare]
+                if not own:
+                    continue
+                parts = [Asked.unpacked(r["keys"], r["rows"], r["chances"], r["words"]) for r in own]
+                added = answer(Asked(*map(np.concatenate, zip(*parts))))
+                start = 0
+                for r, part in zip(own, parts):
+                    rows, first = np.unique(part.rows, return_index=True)
+                    sums = np.add.reduceat(added[:, start : start + len(part.rows)], first, axis=1)
+                    start += len(part.rows)
+                    made.append((r["chunk"], None, (sums if rare else sums[2:]).astype(np.float64 if rare else np.float32).tobytes(), pack(steps(rows))))
+            for at in range(0, len(made), 1000):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*made[at : at + 1000]), types[1:])], names[1:5])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, records in grouped(batches):
+            whole = next(r for r in records if r["ids"] is not None)
+            rows = np.cumsum(unpack(whole["rows"], np.uint32))
+            if not len(rows):
+                continue
+            sums = np.zeros((5, int(rows[-1]) + 1))
+            sums[:, rows] = np.frombuffer(whole["keys"]).reshape(5, -1)
+            for r in records:
+                if r["ids"] is None:
+                    at = np.cumsum(unpack(r["rows"], np.uint32))
+                    rare = len(r["keys"]) == 24 * len(at)
+                    added = np.frombuffer(r["keys"], np.float64 if rare else np.float32).reshape(-1, len(at))
+                    inside = at < sums.shape[1]
+                    sums[1 if rare else 3 : 4, at[inside]] += added[:, inside]
+            sums = sums[:, rows]
+            yield pa.RecordBatch.from_arrays([pa.array(whole["ids"], types[2].value_type), *(pa.array(s) for s in sums)], ["id", *totals])
+
+    names = ["range", "chunk", "ids", "keys", "rows", "chances", "words"]
+    asked = f"range long, chunk long, ids array<{kind}>, keys binary, rows binary, chances binary, words binary"
+    types = [to_arrow_type(field.dataType) for field in StructType.fromDDL(asked)]
+    totals = ["n_tokens", "n_known", "counts", "coded", "n_bytes"]
+    questions = one.mapInArrow(ask, asked).repartition("range").sortWithinPartitions("range", "chunk")
+    answers = questions.mapInArrow(reply, f"chunk long, ids array<{kind}>, keys binary, rows binary").repartition("chunk").sortWithinPartitions("chunk")
+    sums = answers.mapInArrow(add_up, f"id {kind}, {', '.join(f'{name} double' for name in totals)}")
+    whole = float(np.log10(model.vocabulary.tokens + 0.5 * (model.vocabulary.distinct + 1)))
     total = F.col("counts") + F.col("coded")
     return sums.select(
         F.col("id").alias(id_col),
-        "n_tokens",
-        "n_known",
+        F.col("n_tokens").cast("long"),
+        F.col("n_known").cast("long"),
         (F.col("counts") - F.col("n_tokens") * whole).alias("base_score"),
         total.alias("score"),
         F.try_divide(-total * float(np.log2(10)), F.col("n_bytes")).alias("bits_per_byte"),

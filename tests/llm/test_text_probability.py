@@ -62,3 +62,40 @@ def test_empty_tables(documents):
     model = tp.train(documents([]))
     assert tp.score_texts(documents([]), model).count() == 0
     assert tp.score_texts(documents(["a b"]), model).first().n_known == 0
+
+
+@pytest.mark.parametrize("common, range_bytes", [(1 << 18, 1 << 24), (60, 500)])
+def test_scores_equal_a_plain_sum_over_words(documents, monkeypatch, common, range_bytes):
+    monkeypatch.setattr(tp, "COMMON", common)
+    monkeypatch.setattr(tp, "RANGE_BYTES", range_bytes)
+    monkeypatch.setattr(tp, "FREQUENT", 20)
+    train = documents([t for t in TEXTS if t != TEXTS[4]])
+    model = tp.train(train)
+    pairs, counts = Counter(), Counter()
+    for text in (t for t in TEXTS if t != TEXTS[4]):
+        own = tokens(text)
+        counts.update(own)
+        pairs.update(zip([None, *own], own))
+    new = ["the cat sat on mat7 number3", "mat9 mat9 unseen the", "É the"]
+    texts = tp.Texts(0, np.frombuffer("".join(new).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in new)]))
+    words, shared, offset = tp.read_words(texts)
+    codes = model.vocabulary.code(words, shared)
+    mixed = tp.mix_bits(codes, offset, model.odds, model.weights, tp.RATE)[0]
+    got = {r.doc_id: r.score for r in tp.score_texts(documents(new), model).collect()}
+    for i, text in enumerate(new):
+        want, before = 0.0, None
+        for at, word in enumerate(tokens(text), int(offset[i])):
+            chance = 10.0 ** mixed[at] * (counts[word] + 0.5) / model.vocabulary.mass[codes[at]]
+            # The end before a text is no word of it; each word counts once as the one before.
+            want += math.log10((pairs[before, word] + tp.PRIOR * chance) / (counts[word] + tp.PRIOR))
+            before = word
+        assert got[i] == pytest.approx(want, rel=2e-3)
+
+
+def test_rows_with_one_id_or_none_are_scored_one_by_one(spark):
+    rows = spark.createDataFrame([(1, "one two three"), (1, "one two three"), (None, "one"), (None, None)], "doc_id long, text string")
+    model = tp.train(rows)
+    apart = sorted(tuple(r) for r in tp.score_texts(rows, model).select(tp.F.coalesce("doc_id", tp.F.lit(0)), "n_tokens", tp.F.round("score", 6)).collect())
+    assert [r[:2] for r in apart] == [(0, 1), (0, 2), (1, 4), (1, 4)]
+    together = tp.score_texts(rows, model, learned=tp.F.lit(True))
+    assert sorted(tuple(r) for r in together.select(tp.F.coalesce("doc_id", tp.F.lit(0)), "n_tokens", tp.F.round("score", 6)).collect()) == apart
