@@ -89,15 +89,5 @@ def indel_similarity(a, b) -> Column:
     return F.when(total == 0, F.lit(1.0)).otherwise(2.0 * lcs_length(a, b) / total)
 
 
-def name_term(lcs: Column, total_len: Column, weight_thousandths: int) -> Column:
-    """Weighted name similarity in integer thousandths, rounded half up: round(W * 2 * LCS / L).
-
-    Integer arithmetic keeps the rounding exact at half-thousandths; both names empty give the full weight.
-    """
-    w = int(weight_thousandths)
-    num = F.lit(4 * w) * lcs.cast("long") + total_len.cast("long")
-    return F.when(total_len == 0, F.lit(w)).otherwise(F.floor(num / (F.lit(2) * total_len.cast("long"))).cast("int"))
-
-
 # Ship this module's code with the UDF (by value), so Python workers need no installed copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

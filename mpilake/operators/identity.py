@@ -11,21 +11,22 @@ synchronous rounds of joins (each round checkpointed); only then is each linked
 
 The graph is never listed pair by pair. Exact matches are equivalence classes (same exact key, or same
 birth date and strong id), so they are read from per-group aggregates. Records identical in every compared
-field form one twin class, and probable matches are scored between classes with equi-joins chosen from the
+field form one twin class, and probable matches are scored between classes, within blocks chosen from the
 weights: when name, strong id and town together cannot reach the threshold, a match needs an equal birth
 date and, within a date, an equal town or an (almost) identical name. A group of copies holding a large
-share of all records therefore costs one class, not a clique of pairs, and no group is handled in one task.
+share of all records therefore costs one class, not a clique of pairs, and no block is handled in one task.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mpilake.functions import text as T
-from mpilake.functions.similarity import lcs_length, name_term
+from mpilake.operators.blocking import Weights, pairs_in_blocks
 from mpilake.operators.canonical import SOURCE_RANK
 from mpilake.operators.numbering import dense_number, master_id
 from mpilake.session import checkpoint_root
@@ -79,7 +80,6 @@ EXPLANATIONS = {
     "new_master": "aucun match explicable au-dessus du seuil",
 }
 
-_FIELDS = ["source_system", "source_patient_id", "src_rank", "birth_date", "strong", "city_key", "fold", "lname", "prefix"]
 _KEY = ["source_system", "source_patient_id"]
 
 
@@ -109,13 +109,6 @@ def _exact_key_empty(prefix: str = "") -> Column:
     return F.col(prefix + "birth_date").isNull() & (F.col(prefix + "strong") == "") & (F.col(prefix + "fold") == "")
 
 
-def _earlier(a: str, b: str) -> Column:
-    """Row ``a`` precedes row ``b`` in the processing order."""
-    return (F.col(a + "src_rank") < F.col(b + "src_rank")) | (
-        (F.col(a + "src_rank") == F.col(b + "src_rank")) & (F.col(a + "source_patient_id") < F.col(b + "source_patient_id"))
-    )
-
-
 # Join keys: name -> (key expressions, condition for a record to take part)
 def _join_keys(name: str, spec: MatchSpec):
     birth_known = F.col("birth_date").isNotNull()
@@ -161,60 +154,12 @@ def _probable_keys(spec: MatchSpec) -> list[str]:
     return names
 
 
-def _self_pairs(rows: DataFrame, fields: list[str], names: list[str], spec: MatchSpec, before) -> DataFrame:
-    """Pairs of rows sharing at least one of the join keys ``names`` and oriented by ``before(e, l)``.
-
-    Each row's keys are exploded into (kind, value) rows and paired by one self equi-join, so all key kinds
-    share a single shuffle; a pair found through several keys is kept once.
-    """
-    entries = F.filter(F.array(*[_key_entry(n, spec) for n in names]), lambda x: x.isNotNull())
-    keyed = rows.select(*fields, F.explode(entries).alias("_k")).select(
-        *fields, F.col("_k.kind").alias("_kind"), F.col("_k.value").alias("_value")
-    )
-    e = keyed.select(*[F.col(c).alias("e_" + c) for c in keyed.columns])
-    l = keyed.select(*[F.col(c).alias("l_" + c) for c in keyed.columns])
-    on = [F.col("e__kind") == F.col("l__kind"), F.col("e__value") == F.col("l__value"), before("e_", "l_")]
-    return e.join(l, on=on, how="inner").select(*[f"e_{c}" for c in fields], *[f"l_{c}" for c in fields])
-
-
-def block_pairs(view: DataFrame, spec: MatchSpec) -> DataFrame:
-    """Record pairs (earlier e_*, later l_*) sharing a name-prefix, birth-date or strong-id block."""
-    pairs = _self_pairs(view, _FIELDS, ["prefix", "birth", "cin"], spec, _earlier)
-    return pairs.dropDuplicates(["e_source_system", "e_source_patient_id", "l_source_system", "l_source_patient_id"])
-
-
-def _pair_features(pairs: DataFrame, spec: MatchSpec) -> DataFrame:
-    birth_eq = F.coalesce(F.col("e_birth_date") == F.col("l_birth_date"), F.lit(False))
-    strong_eq = (F.col("e_strong") != "") & (F.col("e_strong") == F.col("l_strong"))
-    city_eq = F.coalesce(F.col("e_city_key") == F.col("l_city_key"), F.lit(False))
-    prefix_eq = (F.col("e_prefix") != "") & (F.col("e_prefix") == F.col("l_prefix"))
-    exact_key_eq = (
-        F.col("e_birth_date").eqNullSafe(F.col("l_birth_date"))
-        & (F.col("e_strong") == F.col("l_strong"))
-        & (F.col("e_fold") == F.col("l_fold"))
-        & ~_exact_key_empty("e_")
-    )
-    block_rank = F.when(prefix_eq, 0).when(birth_eq, 1).when(strong_eq, 2)
-    other = (
-        F.when(birth_eq, spec.w_birth).otherwise(0)
-        + F.when(strong_eq, spec.w_strong).otherwise(0)
-        + F.when(city_eq, spec.w_city).otherwise(0)
-    )
-    la, lb = F.length("e_lname"), F.length("l_lname")
-    return (
-        pairs.withColumn("exact", exact_key_eq | (birth_eq & strong_eq))
-        .withColumn("block_rank", block_rank)
-        .withColumn("other", other)
-        .withColumn("total_len", la + lb)
-        .withColumn("name_ub", name_term(F.least(la, lb), la + lb, spec.w_name))
-    )
+def _block_keys(names: list[str], spec: MatchSpec) -> list[Column]:
+    return [_key_entry(name, spec)["value"] for name in names]
 
 
-def _with_lcs(df: DataFrame, needed: Column) -> DataFrame:
-    """LCS of the lower-cased names where ``needed``; the UDF sees empty strings elsewhere (free)."""
-    a = F.when(needed, F.col("e_lname")).otherwise(F.lit(""))
-    b = F.when(needed, F.col("l_lname")).otherwise(F.lit(""))
-    return df.withColumn("lcs", lcs_length(a, b))
+def _weights(spec: MatchSpec, least: int | None = None) -> Weights:
+    return Weights(spec.w_name, spec.w_birth, spec.w_strong, spec.w_city, least)
 
 
 # Fields of a twin class: records identical in everything the matcher compares.
@@ -248,17 +193,10 @@ def class_edges(keyed: DataFrame, spec: MatchSpec) -> DataFrame:
     schema = "a string, b string, score int, block_rank int"
     if not names:
         return keyed.sparkSession.createDataFrame([], schema)
-    classes = keyed.select(*_CLASS_FIELDS).dropDuplicates(["tkey"])
-    pairs = _self_pairs(classes, _CLASS_FIELDS, names, spec, lambda e, l: F.col(e + "tkey") < F.col(l + "tkey"))
-    feats = _pair_features(pairs, spec)
-    need = ~F.col("exact") & F.col("block_rank").isNotNull() & (F.col("other") + F.col("name_ub") >= spec.t)
-    # The bound leaves few pairs, so only those are shuffled to drop the ones found through several keys.
-    scored = _with_lcs(feats.where(need).dropDuplicates(["e_tkey", "l_tkey"]), F.lit(True)).withColumn(
-        "score", F.col("other") + name_term(F.col("lcs"), F.col("total_len"), spec.w_name)
-    ).where(F.col("score") >= spec.t)
-    one = scored.select(F.col("e_tkey").alias("a"), F.col("l_tkey").alias("b"), "score", "block_rank")
-    other = scored.select(F.col("l_tkey").alias("a"), F.col("e_tkey").alias("b"), "score", "block_rank")
-    return one.unionByName(other)
+    classes = keyed.select(*_CLASS_FIELDS).dropDuplicates(["tkey"]).withColumnRenamed("tkey", "id")
+    pairs = pairs_in_blocks(classes, _block_keys(names, spec), _weights(spec, spec.t))
+    ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return pairs.select(ways.alias("way"), "score", F.col("block").alias("block_rank")).select("way.a", "way.b", "score", "block_rank")
 
 
 def _memberships(state: DataFrame) -> DataFrame:
@@ -305,28 +243,33 @@ def _decide_masters(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     """State per record (1 master, 2 linked) by synchronous rounds: a record is linked once an earlier
     neighbour is a master, and becomes a master once all its earlier neighbours are linked.
 
-    Neighbours are read through group marks (earliest master and earliest open member of each exact-key
-    group, strong-id group and twin class), so a round is one aggregation of marks, one join and one
-    per-record aggregation; no round lists record pairs, however large a group is.
+    A round reads only the records still open, the groups they look at, and the masters of the round before: an
+    earlier master would have linked them already. Neighbours are read through group marks (earliest new master and
+    earliest open member), so no round lists record pairs, however large a group is.
     """
-    state = keyed.select(*_KEY, "ord", "tkey", "ekey", "skey", F.lit(0).alias("st")).checkpoint(eager=True)
-    neighbours = _neighbour_groups(keyed, edges).checkpoint(eager=True)
+    active = keyed.select(*_KEY, "ord", "tkey", "ekey", "skey", F.lit(0).alias("st"))
+    pending = _neighbour_groups(keyed, edges).checkpoint(eager=True)
+    settled = []
+    ord_ = F.col("ord")
     while True:  # every round settles at least the earliest open record
-        undecided = state.where(F.col("st") == 0)
-        if undecided.isEmpty():
-            return state
-        ord_ = F.col("ord")
-        pending = neighbours.join(undecided.select(*_KEY), _KEY, "left_semi")
-        votes = pending.join(_group_marks(state), ["kind", "key"]).groupBy(*_KEY).agg(
+        votes = pending.join(_group_marks(active), ["kind", "key"]).groupBy(*_KEY).agg(
             F.max(_before(F.col("mm"), ord_)).alias("has_master"), F.max(_before(F.col("mo"), ord_)).alias("open_before")
         )
         new_st = (
-            F.when(F.col("st") != 0, F.col("st"))
-            .when(F.coalesce(F.col("has_master"), F.lit(False)), F.lit(2))
+            F.when(F.coalesce(F.col("has_master"), F.lit(False)), F.lit(2))
             .when(~F.coalesce(F.col("open_before"), F.lit(False)), F.lit(1))
             .otherwise(F.lit(0))
         )
-        state = state.join(votes, _KEY, "left").select(*_KEY, "ord", "tkey", "ekey", "skey", new_st.alias("st")).checkpoint(eager=True)
+        active = active.where(F.col("st") == 0).join(votes, _KEY, "left").select(
+            *_KEY, "ord", "tkey", "ekey", "skey", new_st.alias("st")).checkpoint(eager=True)
+        settled.append(active.where(F.col("st") != 0))
+        if len(settled) == 16:  # a long chain of records takes many rounds
+            settled = [reduce(DataFrame.unionByName, settled).checkpoint(eager=True)]
+        left = active.where(F.col("st") == 0)
+        if left.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        pending = pending.join(left.select(*_KEY), _KEY, "left_semi").checkpoint(eager=True)
+        active = active.where(F.col("st") != 2)
 
 
 def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE,
@@ -419,35 +362,32 @@ def resolve_incremental(arrivals: DataFrame, prior_masters: DataFrame | None, of
 # --- blocking, scoring and clusters as published tables --------------------------------------------------
 
 
-def block_candidates(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
-    """Every pair sharing a block key (folded-name prefix, birth date, strong id), oriented earlier -> later,
-    with the first shared block kind and the unrounded Indel similarity of the lower-cased names."""
-    checkpoint_root(records.sparkSession)
-    view = match_view(records, spec).checkpoint(eager=True)
-    feats = _pair_features(block_pairs(view, spec), spec)
-    with_lcs = _with_lcs(feats, F.lit(True))
+def _scored_blocks(records: DataFrame, spec: MatchSpec) -> DataFrame:
+    """All pairs of records sharing a block, earlier record first, with the score in thousandths."""
+    rows = match_view(records, spec).withColumn("id", F.struct("src_rank", "source_patient_id", "source_system"))
+    pairs = pairs_in_blocks(rows, _block_keys(["prefix", "birth", "cin"], spec), _weights(spec))
     sim = F.when(F.col("total_len") == 0, F.lit(1.0)).otherwise(2.0 * F.col("lcs") / F.col("total_len"))
-    kinds = F.when(F.col("block_rank") == 0, "prefix").when(F.col("block_rank") == 1, "birth").otherwise("cin")
-    return with_lcs.select(
-        F.col("e_source_system").alias("earlier_source_system"),
-        F.col("e_source_patient_id").alias("earlier_id"),
-        F.col("l_source_system").alias("later_source_system"),
-        F.col("l_source_patient_id").alias("later_id"),
-        kinds.alias("block"),
+    pairs = pairs.withColumn("earlier", F.least("a", "b")).withColumn("later", F.greatest("a", "b"))
+    return pairs.select(
+        F.col("earlier.source_system").alias("earlier_source_system"),
+        F.col("earlier.source_patient_id").alias("earlier_id"),
+        F.col("later.source_system").alias("later_source_system"),
+        F.col("later.source_patient_id").alias("later_id"),
+        F.when(F.col("block") == 0, "prefix").when(F.col("block") == 1, "birth").otherwise("cin").alias("block"),
         sim.alias("name_sim"),
-        "lcs",
-        "total_len",
-        "other",
+        "score",
     )
 
 
+def block_candidates(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
+    """Every pair sharing a block key (folded-name prefix, birth date, strong id), oriented earlier -> later,
+    with the first shared block kind and the unrounded Indel similarity of the lower-cased names."""
+    return _scored_blocks(records, spec).drop("score")
+
+
 def score_pairs(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
-    """block_candidates with the weighted score (name, birth, strong id, town) in [0, 1]."""
-    blocks = block_candidates(records, spec)
-    score = (F.col("other") + name_term(F.col("lcs"), F.col("total_len"), spec.w_name)) / F.lit(1000.0)
-    return blocks.select(
-        "earlier_source_system", "earlier_id", "later_source_system", "later_id", "name_sim", score.alias("score")
-    )
+    """The pairs of block_candidates with the weighted score (name, birth, strong id, town) in [0, 1]."""
+    return _scored_blocks(records, spec).drop("block").withColumn("score", F.col("score") / F.lit(1000.0))
 
 
 def block_sizes(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
