@@ -4,17 +4,27 @@ A table is a folder of numbered versions (``v00000001``, ...). A write always cr
 version counts only once Spark's job commit has written its ``_SUCCESS`` marker, so a reader sees either the
 old or the new version, never half of one. Because the current version is never overwritten in place, a
 table can be rebuilt from itself without a staging copy. Rows that are only added get a folder of their own
-(``v00000002-added``), which belongs to the whole version before it, so an insert writes just the new rows.
+(``v00000002-added``), which belongs to the version before it, so an insert writes just the new rows.
+
+A table may also be kept in parts: hash buckets of its key, or the values of a column such as a month. A version
+(``version=00000003``) then holds only the parts that changed, and the file ``_parts`` in it lists the folders of all
+parts, most of them in earlier versions. It counts once that file is there.
 Old versions are left for the owner's retention policy; nothing here deletes data.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 _ADDED = "-added"
+_PARTED, _PARTS = "version=", "_parts"
+
+# Rows of a hash bucket when a table is first dealt to buckets, and the fewest buckets.
+BUCKET_ROWS, MIN_BUCKETS = 2_000_000, 8
 
 
 def _fs(spark: SparkSession, path: str):
@@ -34,47 +44,109 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def _number(name: str) -> int | None:
+    """The number of a version folder."""
+    digits = name.removesuffix(_ADDED).removeprefix(_PARTED).removeprefix("v")
+    return int(digits) if digits.isdigit() else None
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed version folders of a table, added rows included, oldest first."""
+    """Committed version folders of a table, added rows and changed parts included, oldest first."""
     fs, hpath, jvm = _fs(spark, root)
     if not fs.exists(hpath):
         return []
     out = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        marker = _PARTS if name.startswith(_PARTED) else "_SUCCESS"
+        if st.isDirectory() and _number(name) is not None and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), marker)):
             out.append(name)
-    return sorted(out)
+    return sorted(out, key=_number)
 
 
 def current_paths(spark: SparkSession, root: str) -> list[str]:
-    """Folders that make up the current version: the last whole one and the rows added to it since."""
+    """Folders that make up the current version: the last whole one, or all parts, and the rows added since."""
     paths: list[str] = []
     for name in committed_versions(spark, root):
-        paths = (paths if name.endswith(_ADDED) else []) + [f"{root.rstrip('/')}/{name}"]
+        if name.startswith(_PARTED):
+            fs, _, jvm = _fs(spark, root)
+            stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}", _PARTS))
+            try:
+                listed = bytes(stream.readAllBytes()).decode()
+            finally:
+                stream.close()
+            paths = [f"{root.rstrip('/')}/{part}" for part in listed.splitlines()]
+        else:
+            paths = (paths if name.endswith(_ADDED) else []) + [f"{root.rstrip('/')}/{name}"]
     return paths
 
 
+def _is_part(path: str) -> bool:
+    return path.rsplit("/", 2)[-2].startswith(_PARTED)
+
+
+def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of a table in parts, with the column it is divided by and the ``version`` each part is from.
+
+    None if the current version is not wholly in parts. Filters on both columns prune folders.
+    """
+    paths = current_paths(spark, root)
+    if not paths or not all(map(_is_part, paths)):
+        return None
+    return spark.read.option("basePath", root).parquet(*paths)
+
+
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The committed current version, or an empty frame of ``schema`` (None when neither exists)."""
     paths = current_paths(spark, root)
-    if paths:
-        return spark.read.parquet(*paths)
+    parts, others = [p for p in paths if _is_part(p)], [p for p in paths if not _is_part(p)]
+    frames = [spark.read.option("basePath", root).parquet(*parts).drop("version", "bucket")] if parts else []
+    frames += [spark.read.parquet(*others)] if others else []
+    if frames:
+        return reduce(DataFrame.unionByName, frames)
     if schema is not None:
         return spark.createDataFrame([], schema)
     return None
 
 
+def _next_number(spark: SparkSession, root: str) -> int:
+    fs, hpath, _ = _fs(spark, root)
+    names = [st.getPath().getName() for st in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return max((_number(name) or 0 for name in names), default=0) + 1
+
+
 def _next_version(spark: SparkSession, root: str) -> str:
-    fs, hpath, jvm = _fs(spark, root)
-    n = 0
-    if fs.exists(hpath):
-        for st in fs.listStatus(hpath):
-            name = st.getPath().getName()
-            number = name.removesuffix(_ADDED)[1:]
-            if name.startswith("v") and number.isdigit():
-                n = max(n, int(number))
-    return f"{root.rstrip('/')}/v{n + 1:08d}"
+    return f"{root.rstrip('/')}/v{_next_number(spark, root):08d}"
+
+
+def replace_parts(df: DataFrame, root: str, by: str, replaced: list[str | None] | None = None) -> None:
+    """Write ``df``, divided by its column ``by``, in place of the parts with the ``replaced`` values (None: of all).
+
+    A replaced part without new rows is gone. The files of all other parts stay as they are. ``df`` may only have rows
+    of replaced parts.
+    """
+    spark = df.sparkSession
+    version = f"{_PARTED}{_next_number(spark, root):08d}"
+    former = [] if replaced is None else [p[len(root.rstrip("/")) + 1 :] for p in current_paths(spark, root)]
+    if not all(_is_part(f"/{p}") for p in former):
+        raise ValueError(f"the table at {root} is not in parts")
+    folder = f"{root.rstrip('/')}/{version}"
+    df.write.mode("errorifexists").partitionBy(by).parquet(folder)
+    fs, hpath, jvm = _fs(spark, folder)
+    written = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    gone = {f"{by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in replaced or []}
+    if replaced is not None and not gone.issuperset(written):
+        raise ValueError(f"rows of parts that are not replaced: {sorted(set(written) - gone)}")
+    parts = [p for p in former if p.rsplit("/", 1)[-1] not in gone] + [f"{version}/{name}" for name in written]
+    # The list gets its name only once it is whole.
+    unfinished = jvm.org.apache.hadoop.fs.Path(hpath, f"{_PARTS}_unfinished")
+    stream = fs.create(unfinished, True)
+    try:
+        stream.write(bytearray("\n".join(sorted(parts)).encode()))
+    finally:
+        stream.close()
+    if not fs.rename(unfinished, jvm.org.apache.hadoop.fs.Path(hpath, _PARTS)):
+        raise OSError(f"could not commit {folder}")
 
 
 def register(spark: SparkSession, name: str, path: str) -> None:
@@ -124,13 +196,40 @@ def insert_if_absent(root: str, batch: DataFrame, keys: list[str]) -> DataFrame:
     return read_current(spark, root).select(*batch.columns)
 
 
-def upsert(root: str, batch: DataFrame, keys: list[str], name: str | None = None) -> DataFrame:
-    """Replace rows whose key is in the batch by the batch row (one per key); other rows stay."""
+def upsert(root: str, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Replace rows whose key is in the batch by the batch row (one per key); other rows stay.
+
+    The table is kept in hash buckets of its key. Only buckets in which the batch changes a row are written again, so a
+    small batch costs what its buckets hold, and a batch that was applied before writes nothing.
+    """
     spark = batch.sparkSession
-    current = read_current(spark, root, batch.schema)
     latest = one_per_key(batch, keys)
-    kept = current.join(latest.select(*keys), keys, "left_anti")
-    return publish(kept.unionByName(latest).select(*batch.columns), root, name)
+    parts = read_parts(spark, root)
+    if parts is None or "bucket" not in parts.columns:
+        current = read_current(spark, root, batch.schema)
+        kept = current.join(latest.select(*keys), keys, "left_anti").unionByName(latest).select(*batch.columns)
+        buckets = max(MIN_BUCKETS, current.count() // BUCKET_ROWS)
+        replace_parts(_in_buckets(kept, keys, buckets), root, "bucket")
+    else:
+        # Every bucket stays listed, but for those that never had a row; the name of each gives their number.
+        buckets = int(str(parts.select("bucket").first()["bucket"]).split("of")[1])
+        latest = _in_buckets(latest, keys, buckets)
+        # Numbers of buckets, not rows: other buckets are not even read.
+        parts = parts.where(F.col("bucket").isin([r["bucket"] for r in latest.select("bucket").distinct().collect()]))
+        same = [latest[c].eqNullSafe(parts[c]) for c in batch.columns]
+        on = [latest["bucket"] == parts["bucket"], *same]
+        touched = [r["bucket"] for r in latest.join(parts, on, "left_anti").select("bucket").distinct().collect()]
+        if touched:
+            inside = F.col("bucket").isin(touched)
+            old = parts.where(inside).drop("version").join(latest.select(*keys), keys, "left_anti")
+            replace_parts(old.unionByName(latest.where(inside)).repartition("bucket"), root, "bucket", touched)
+    return read_current(spark, root).select(*batch.columns)
+
+
+def _in_buckets(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Deal rows to numbered buckets by their key, such as ``3of8``."""
+    bucket = F.concat(F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"), F.lit(f"of{buckets}"))
+    return df.withColumn("bucket", bucket).repartition("bucket")
 
 
 def jdbc_merge_load(frames: dict[str, DataFrame], url: str, keys: dict[str, list[str]], properties: dict | None = None,
