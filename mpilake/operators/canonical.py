@@ -62,25 +62,29 @@ def source_id(df: DataFrame, layout: RegisterLayout):
     return F.trim(F.col(layout.id_col).cast("string"))
 
 
+def full_name(layout: RegisterLayout):
+    """The cleaned whole name of a register row."""
+    if layout.full_name_col is None:
+        return T.clean_text(F.concat_ws(" ", F.col(layout.first_name_col), F.col(layout.last_name_col)))
+    raw = F.col(layout.full_name_col)
+    return T.clean_text(F.regexp_replace(raw, r"\.", "") if layout.strip_dots else raw)
+
+
 def project_register(df: DataFrame, layout: RegisterLayout, source_file: str | None = None) -> DataFrame:
     """One canonical row per register row (repeats kept), with ``source_file`` lineage when given."""
+    name = full_name(layout)
     if layout.full_name_col is not None:
-        raw_name = F.col(layout.full_name_col)
-        if layout.strip_dots:
-            raw_name = F.regexp_replace(raw_name, r"\.", "")
-        full_name = T.clean_text(raw_name)
-        first, last = T.split_name(full_name)
+        first, last = T.split_name(name)
     else:
         first = T.clean_text(layout.first_name_col)
         last = T.clean_text(layout.last_name_col)
-        full_name = T.clean_text(F.concat_ws(" ", F.col(layout.first_name_col), F.col(layout.last_name_col)))
     address = T.clean_text(layout.address_col) if layout.address_col else F.lit("")
     cols = [
         F.lit(layout.source_system).alias("source_system"),
         source_id(df, layout).alias("source_patient_id"),
         first.alias("first_name"),
         last.alias("last_name"),
-        full_name.alias("full_name"),
+        name.alias("full_name"),
         T.parse_mixed_dates(layout.birth_col).alias("birth_date"),
         T.clean_national_id(layout.cin_col).alias("cin"),
         T.clean_text(layout.city_col).alias("birth_city"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mpilake.functions import text as T
 from mpilake.functions.similarity import lcs_length
-from mpilake.operators.marts import surrogate_ids
+from mpilake.operators.marts import ROW_ID, surrogate_ids
 
 # Target fields of the lake entities, in order, with their types.
 ENTITY_FIELDS = {
@@ -139,13 +139,15 @@ def match_columns(catalog: DataFrame, entities: DataFrame, synonyms: dict[str, l
 
 
 def conform_entity(
-    df: DataFrame, entity: str, mapping: dict[str, object], source: str, table: str, patient_id_col: str | None
+    df: DataFrame, entity: str, mapping: dict[str, object], source: str, table: str, patient_id_col: str | None,
+    row_id_col: str | None = None,
 ) -> DataFrame:
     """Rename, cast and complete a source table to an entity schema, tagging lineage.
 
     ``mapping`` maps target field -> source column name or Column. Date fields are parsed with the mixed-date
     parser and other types with ``try_cast``, so bad values become NULL instead of failing the job. Fields
-    without a mapping become typed NULLs. ``patient_uuid`` is the hashed source-qualified patient id.
+    without a mapping become typed NULLs. ``patient_uuid`` is the hashed source-qualified patient id. With
+    ``row_id_col`` the number of the source row is kept too, as lineage.
     """
     cols = []
     for field, ftype in ENTITY_FIELDS[entity]:
@@ -165,7 +167,8 @@ def conform_entity(
         else:
             c = c.try_cast(ftype)
         cols.append(c.alias(field))
-    return df.select(*cols, F.lit(table).alias("_source_table"), F.lit(source).alias("_source_system"))
+    row_id = [F.col(row_id_col).try_cast("long").alias(ROW_ID)] if row_id_col else []
+    return df.select(*cols, F.lit(table).alias("_source_table"), F.lit(source).alias("_source_system"), *row_id)
 
 
 def union_sources(frames: list[DataFrame]) -> DataFrame:

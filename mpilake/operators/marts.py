@@ -64,24 +64,28 @@ def conform_encounters(visits: DataFrame, source: str = "consultation", table: s
     )
 
 
-def clinic_patient_rows(patients: DataFrame, source: str = "consultation") -> DataFrame:
-    """One Patient row per clinic patient code (smallest name, birth date NULL last, gender)."""
-    spid, uuid = surrogate_ids("patient_code", source)
-    rows = patients.where(F.col("patient_code").isNotNull()).select(
-        F.col("patient_code"),
-        T.clean_text(F.concat_ws(" ", F.col("prenom"), F.col("nom"))).alias("name"),
-        T.parse_mixed_dates("date_naiss").alias("birth_date"),
-        T.gender_fhir("genre").alias("gender"),
+def person_rows(register: DataFrame, source: str, id_col, name, birth_col: str, sex_col: str) -> DataFrame:
+    """One row per patient of a register, as reports show it: smallest name, birth date NULL last, gender."""
+    spid, uuid = surrogate_ids("record_id", source)
+    rows = register.select(
+        (F.col(id_col) if isinstance(id_col, str) else id_col).alias("record_id"),
+        name.alias("name"), T.parse_mixed_dates(birth_col).alias("birth_date"), T.gender_fhir(sex_col).alias("gender"),
     )
-    best = rows.groupBy("patient_code").agg(
+    best = rows.where(F.col("record_id").isNotNull()).groupBy("record_id").agg(
         F.min(F.struct("name", F.col("birth_date").isNull().alias("nb"), "birth_date", F.col("gender").isNull().alias("ng"), "gender")).alias("p")
     )
     return best.select(
-        uuid.alias("patient_uuid"), spid.alias("source_patient_id"), "patient_code",
+        uuid.alias("patient_uuid"), spid.alias("source_patient_id"), "record_id",
         F.col("p.name").alias("name"), F.col("p.gender").alias("gender"), F.col("p.birth_date").alias("birth_date"),
     )
 
 
+def clinic_patient_rows(patients: DataFrame, source: str = "consultation") -> DataFrame:
+    """One Patient row per clinic patient code."""
+    name = T.clean_text(F.concat_ws(" ", F.col("prenom"), F.col("nom")))
+    return person_rows(patients, source, "patient_code", name, "date_naiss", "genre").withColumnRenamed("record_id", "patient_code")
+
+
 def gold_events(
     patients: DataFrame | None,
     visits: DataFrame | None,
@@ -105,26 +109,41 @@ def gold_events(
     if observations is None:
         observations = spark.createDataFrame([], "id bigint, patient_id bigint, mortality int, parity int, gravida int, live_births int")
 
-    enc = conform_encounters(visits, source)
-    pat = clinic_patient_rows(patients, source).withColumn("age", age_years("birth_date", as_of))
-    pat = pat.withColumn("age_tranche", age_band("age"))
+    people = clinic_patient_rows(patients, source)
     if decisions is not None:
         masters = decisions.where(F.col("source_system") == source).select(
             F.col("source_patient_id").alias("_code"), "master_patient_id"
         )
-        pat = pat.join(masters, pat["patient_code"].cast("string") == masters["_code"], "left").drop("_code")
+        people = people.join(masters, people["patient_code"].cast("string") == masters["_code"], "left").drop("_code")
     else:
-        pat = pat.withColumn("master_patient_id", F.lit(None).cast("string"))
+        people = people.withColumn("master_patient_id", F.lit(None).cast("string"))
+    _, uuid = surrogate_ids("patient_id", source)
+    children = [df.withColumn("patient_uuid", uuid).withColumn(ROW_ID, F.col("id")) for df in (diagnoses, observations)]
+    return events_from_entities(people, conform_encounters(visits, source), *children, as_of)
+
+
+#: Column of stored Condition and Observation rows: the id of the source row.
+ROW_ID = "_source_row_id"
 
-    _, d_uuid = surrogate_ids("patient_id", source)
-    cond = diagnoses.where(F.col("patient_id").isNotNull()).groupBy(d_uuid.alias("patient_uuid"), "diagnosis_code").agg(
-        F.min(F.struct("id", "category", "diagnosis")).alias("d")
+
+def events_from_entities(people: DataFrame, encounters: DataFrame, conditions: DataFrame, observations: DataFrame, as_of: str) -> DataFrame:
+    """The reporting fact table from lake entities. ``people`` has one row per patient, with its master.
+
+    Of a patient's conditions with one code, and of its observations, the row with the smallest source row id counts.
+    """
+    people = people.withColumn("age", age_years("birth_date", as_of))
+    people = people.select(
+        "patient_uuid", "source_patient_id", "master_patient_id", "name", "gender", "birth_date", "age", age_band("age").alias("age_tranche")
+    )
+    cond = conditions.where(F.col("patient_uuid").isNotNull()).groupBy("patient_uuid", "diagnosis_code").agg(
+        F.min(F.struct(ROW_ID, "category", "diagnosis")).alias("d")
     ).select("patient_uuid", "diagnosis_code", F.col("d.category").alias("category"), F.col("d.diagnosis").alias("diagnosis"))
-    obs = observations.where(F.col("patient_id").isNotNull()).groupBy(d_uuid.alias("patient_uuid")).agg(
-        F.min(F.struct("id", "mortality", "parity", "gravida", "live_births")).alias("o")
-    ).select("patient_uuid", *[F.col(f"o.{c}").alias(c) for c in ["mortality", "parity", "gravida", "live_births"]])
+    measures = ["mortality", "parity", "gravida", "live_births"]
+    obs = observations.where(F.col("patient_uuid").isNotNull()).groupBy("patient_uuid").agg(
+        F.min(F.struct(ROW_ID, *measures)).alias("o")
+    ).select("patient_uuid", *[F.col(f"o.{c}").alias(c) for c in measures])
 
-    gold = enc.join(pat.drop("patient_code"), "patient_uuid", "left").join(cond, "patient_uuid", "left").join(obs, "patient_uuid", "left")
+    gold = encounters.join(people, "patient_uuid", "left").join(cond, "patient_uuid", "left").join(obs, "patient_uuid", "left")
     return gold.select(
         "patient_uuid", "source_patient_id", "master_patient_id", "name", "gender", "birth_date", "age", "age_tranche",
         "encounter_id", "admission_date", "discharge_date", "visit_type", "diagnosis_code", "category", "diagnosis",
@@ -135,13 +154,20 @@ def gold_events(
 GOLD_PARTITION = "admission_month"
 
 
-def publish_gold_events(events: DataFrame, root: str) -> DataFrame:
-    """Write GOLD events as a new version laid out by admission month (yyyy-MM) and return the stored table
-    with its month column, which lets period filters prune whole folders."""
-    from mpilake.operators.tables import publish
+def admission_month(date: str = "admission_date"):
+    """The month (yyyy-MM) by which GOLD events are stored; NULL without a date."""
+    return F.date_format(date, "yyyy-MM")
+
+
+def publish_gold_events(events: DataFrame, root: str, months: list[str | None] | None = None) -> DataFrame:
+    """Write GOLD events laid out by admission month and return the stored table with its month column, which lets
+    period filters prune whole folders. With ``months`` only these are replaced, and ``events`` has only their rows."""
+    from mpilake.operators.tables import read_parts, replace_parts
 
-    laid_out = events.withColumn(GOLD_PARTITION, F.date_format("admission_date", "yyyy-MM"))
-    return publish(laid_out, root, partition_by=[GOLD_PARTITION])
+    laid_out = events.withColumn(GOLD_PARTITION, admission_month())
+    replace_parts(laid_out, root, GOLD_PARTITION, months)
+    stored = read_parts(events.sparkSession, root)
+    return laid_out.limit(0).withColumn("version", F.lit(None).cast("int")) if stored is None else stored
 
 
 def representative_uuid():

@@ -98,7 +98,11 @@ def read_parts(spark: SparkSession, root: str) -> DataFrame | None:
 
 def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The committed current version, or an empty frame of ``schema`` (None when neither exists)."""
-    paths = current_paths(spark, root)
+    return read_version(spark, root, current_paths(spark, root), schema)
+
+
+def read_version(spark: SparkSession, root: str, paths: list[str], schema=None) -> DataFrame | None:
+    """What ``read_current`` gave when ``current_paths`` were these."""
     parts, others = [p for p in paths if _is_part(p)], [p for p in paths if not _is_part(p)]
     frames = [spark.read.option("basePath", root).parquet(*parts).drop("version", "bucket")] if parts else []
     frames += [spark.read.parquet(*others)] if others else []

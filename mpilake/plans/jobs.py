@@ -591,11 +591,12 @@ def silver_build(spark, tables_dir):
 
 
 def gold_build(spark, tables_dir):
+    """SILVER tables written from the raw ones, then GOLD events and consent built from them."""
     from mpilake.plans import pipelines as P
 
-    idx = master_index(spark, tables_dir)
-    return P.gold_build(spark, lambda t: read_table(spark, tables_dir, t), idx.decisions, idx.records, idx.consent_events,
-                        new_work_dir(spark, "lake"))
+    lake, idx = new_work_dir(spark, "lake"), master_index(spark, tables_dir)
+    P.silver_build(spark, lambda t: read_table(spark, tables_dir, t), lake, decisions=idx.decisions)
+    return P.gold_build(spark, lake, idx.consent_events)
 
 
 def mpi_load(spark, tables_dir):

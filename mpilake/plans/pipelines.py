@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,17 +131,33 @@ def conform_tables(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]
     for key, entity in sorted(entity_of.items()):
         if entity in ("Patient", "ignored"):
             continue
-        frame = H.conform_entity(tables[key], entity, fields.get(key, {}), *key, links.get(key))
-        out[entity] = frame if entity not in out else out[entity].unionByName(frame)
+        # Encounters have an id of their own; of the other entities the number of the source row is kept.
+        row_id = None if entity == "Encounter" else next((c for c in tables[key].columns if c.lower() == "id"), None)
+        frame = H.conform_entity(tables[key], entity, fields.get(key, {}), *key, links.get(key), row_id)
+        out[entity] = frame if entity not in out else out[entity].unionByName(frame, allowMissingColumns=True)
     return out
 
 
-def silver_build(spark: SparkSession, read, lake_root: str, spec: I.MatchSpec = I.CIN_PROFILE) -> DataFrame:
+def people_of(registers: dict[str, DataFrame], decisions: DataFrame) -> DataFrame:
+    """One row per patient of each register, as reports show it, with its master."""
+    rows = []
+    for system, register in registers.items():
+        layout = C.LAYOUTS[system]
+        people = M.person_rows(register, system, C.source_id(register, layout), C.full_name(layout), layout.birth_col, layout.sex_col)
+        rows.append(people.withColumn("source_system", F.lit(system)))
+    masters = decisions.select("source_system", F.col("source_patient_id").alias("record_id"), "master_patient_id")
+    return reduce(DataFrame.unionByName, rows).join(masters, ["source_system", "record_id"], "left")
+
+
+def silver_build(spark: SparkSession, read, lake_root: str, spec: I.MatchSpec = I.CIN_PROFILE,
+                 decisions: DataFrame | None = None) -> DataFrame:
     """Conform raw tables to the four SILVER entities and write them (new versions); return the Patient rows
-    with their master, match method, score and duplicate flag."""
+    with their master, match method, score and duplicate flag. GOLD is built from what is written here.
+
+    ``decisions`` are those of ``resolve_identities`` over the same registers, if they are there already."""
     registers = {s: read(C.LAYOUTS[s].table) for s in C.LAYOUTS}
-    records = C.canonicalize(registers).checkpoint(eager=True)
-    decisions = I.resolve_identities(records, spec).checkpoint(eager=True)
+    if decisions is None:
+        decisions = I.resolve_identities(C.canonicalize(registers).checkpoint(eager=True), spec).checkpoint(eager=True)
     rows = H.union_sources([C.project_register(df, C.LAYOUTS[s], C.LAYOUTS[s].table) for s, df in registers.items()])
     patients = M.attach_master(rows, decisions).withColumn("patient_uuid", M.representative_uuid())
     flagged = (
@@ -153,6 +169,7 @@ def silver_build(spark: SparkSession, read, lake_root: str, spec: I.MatchSpec =
     silver = f"{lake_root}/silver"
     TB.publish(flagged, f"{silver}/patient")
     TB.publish(decisions, f"{silver}/decisions")
+    TB.publish(people_of(registers, decisions), f"{silver}/person")
     for entity, frame in conform_children(spark, read).items():
         TB.publish(frame, f"{silver}/{entity.lower()}")
     return TB.read_current(spark, f"{silver}/patient").select(
@@ -161,30 +178,83 @@ def silver_build(spark: SparkSession, read, lake_root: str, spec: I.MatchSpec =
     )
 
 
-def gold_build(spark: SparkSession, read, decisions: DataFrame, records: DataFrame, consent_events: DataFrame,
-               lake_root: str, as_of: str = GOLD_AS_OF) -> DataFrame:
-    """Write GOLD events and GOLD consent (new versions) and return the events."""
-    try:
-        patients = read("clinic_patients")
-    except Exception as exc:
-        raise ValueError("the Patient entity is missing; GOLD cannot be built") from exc
-
-    def optional(name):
-        try:
-            return read(name)
-        except AnalysisException as exc:
-            if exc.getCondition() != "PATH_NOT_FOUND":  # only a table that does not exist counts as empty
-                raise
-            return None
+# SILVER tables that GOLD events are made from, and what a missing one looks like.
+_EVENT_ENTITIES = {
+    "encounter": "patient_uuid string, encounter_id string, admission_date date, discharge_date date, visit_type string",
+    "condition": f"patient_uuid string, diagnosis_code string, category string, diagnosis string, {M.ROW_ID} long",
+    "observation": f"patient_uuid string, mortality int, parity int, gravida int, live_births int, {M.ROW_ID} long",
+}
+_BUILT_FROM = "entity string, paths array<string>, as_of string"
+
+
+def _silver_paths(spark: SparkSession, lake_root: str) -> dict[str, list[str]]:
+    """The folders of the present version of each SILVER table behind GOLD events."""
+    return {e: TB.current_paths(spark, f"{lake_root}/silver/{e}") for e in ["person", *_EVENT_ENTITIES]}
 
-    events = M.gold_events(patients, optional("clinic_visits"), optional("clinic_diagnoses"), optional("clinic_observations"),
-                           decisions, as_of=as_of)
-    gold = f"{lake_root}/gold"
-    out = M.publish_gold_events(events, f"{gold}/events")
-    TB.publish(M.gold_consent(decisions, records, consent_events), f"{gold}/consent")
+
+def _silver(spark: SparkSession, lake_root: str, paths: dict[str, list[str]]) -> dict[str, DataFrame]:
+    if not paths["person"]:
+        raise ValueError("the Patient entity is missing; GOLD cannot be built")
+    return {e: TB.read_version(spark, f"{lake_root}/silver/{e}", p, _EVENT_ENTITIES.get(e)) for e, p in paths.items()}
+
+
+def _note_origin(spark: SparkSession, lake_root: str, paths: dict[str, list[str]], as_of: str) -> None:
+    rows = spark.createDataFrame([(e, p, str(as_of)) for e, p in paths.items()], _BUILT_FROM)
+    TB.publish(rows, f"{lake_root}/gold/built_from")
+
+
+def gold_build(spark: SparkSession, lake_root: str, consent_events: DataFrame, as_of: str = GOLD_AS_OF) -> DataFrame:
+    """Build GOLD events and GOLD consent from the stored SILVER tables (new versions) and return the events.
+
+    Without people in SILVER this fails; other missing tables count as empty."""
+    paths = _silver_paths(spark, lake_root)
+    tables = _silver(spark, lake_root, paths)
+    events = M.events_from_entities(*tables.values(), as_of)
+    out = M.publish_gold_events(events, f"{lake_root}/gold/events")
+    people = tables["person"].select("source_system", F.col("record_id").alias("source_patient_id"), F.col("name").alias("full_name"))
+    decisions = TB.read_current(spark, f"{lake_root}/silver/decisions")
+    TB.publish(M.gold_consent(decisions, people, consent_events), f"{lake_root}/gold/consent")
+    _note_origin(spark, lake_root, paths, as_of)
     return out.select(*events.columns)
 
 
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that one of two versions of a table has more often than the other."""
+    signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)), allowMissingColumns=True)
+    return signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign")).where("_sign <> 0").drop("_sign")
+
+
+def gold_refresh(spark: SparkSession, lake_root: str, as_of: str = GOLD_AS_OF) -> DataFrame:
+    """Bring GOLD events up to the stored SILVER tables and return them with the ``version`` that wrote each row.
+
+    The SILVER tables are compared with those that GOLD was built from. Only the months of encounters that changed, or
+    whose patient, diagnoses or observations did, are built and written again; without a change nothing is."""
+    root = f"{lake_root}/gold/events"
+    noted = {r["entity"]: r for r in TB.read_current(spark, f"{lake_root}/gold/built_from").collect()}
+    if any(r["as_of"] != str(as_of) for r in noted.values()):
+        raise ValueError("ages are stated as of another day; build GOLD anew")
+    paths = _silver_paths(spark, lake_root)
+    former = {e: list(noted[e]["paths"]) for e in paths}
+    if former == paths:
+        return TB.read_parts(spark, root)
+    old, new = _silver(spark, lake_root, former), _silver(spark, lake_root, paths)
+    seen = old["encounter"].select("patient_uuid", "admission_date").unionByName(new["encounter"].select("patient_uuid", "admission_date"))
+    touched = [changed_rows(old["encounter"], new["encounter"]).select("admission_date")]
+    for entity in ("person", "condition", "observation"):
+        if former[entity] != paths[entity]:
+            patients = changed_rows(old[entity], new[entity]).select("patient_uuid").distinct()
+            touched.append(seen.join(patients, "patient_uuid", "left_semi").select("admission_date"))
+    # Months, not rows, reach the driver.
+    months = [r[0] for r in reduce(DataFrame.unionByName, touched).select(M.admission_month()).distinct().collect()]
+    if months:
+        month = M.admission_month()
+        inside = month.isin([m for m in months if m is not None]) | (month.isNull() if None in months else F.lit(False))
+        new["encounter"] = new["encounter"].where(inside)
+        M.publish_gold_events(M.events_from_entities(*new.values(), as_of), root, months)
+    _note_origin(spark, lake_root, paths, as_of)
+    return TB.read_parts(spark, root)
+
+
 def mpi_load(spark: SparkSession, tables_dir: str, store_root: str, spec: I.MatchSpec = I.CIN_PROFILE) -> DataFrame:
     """Registers -> raw envelopes, resolved masters, identity links and re-keyed business records in the
     central store (keyed writes, so reruns and restarts converge); the integrity check must pass."""
@@ -260,9 +330,7 @@ def lake_run(spark: SparkSession, tables_dir: str, lake_root: str, resume: bool
             elif step == "silver_build":
                 silver_build(spark, read, lake_root)
             else:
-                decisions = TB.read_current(spark, f"{lake_root}/silver/decisions")
-                records = C.canonicalize({s: read(C.LAYOUTS[s].table) for s in C.LAYOUTS})
-                gold_build(spark, read, decisions, records, read_table(spark, tables_dir, "consent_events"), lake_root, as_of)
+                gold_build(spark, lake_root, read_table(spark, tables_dir, "consent_events"), as_of)
             _log_step(spark, lake_root, run_id, step)
         if step == stop_after:
             return None

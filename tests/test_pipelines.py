@@ -204,3 +204,46 @@ def test_tables_named_alike_in_two_sources_keep_their_own_links(spark):
     rows = {r["_source_system"]: r for r in out["Encounter"].collect()}
     assert {(s, str(r["admission_date"])) for s, r in rows.items()} == {("south", "2024-05-01"), ("north", "2024-06-01")}
     assert all(r["patient_uuid"] for r in rows.values())
+
+
+def test_gold_refresh_writes_only_the_months_that_changed(spark, data_dir, tmp_path):
+    from mpilake.session import read_table
+
+    folder, lake = os.path.join(data_dir, "sf0.001"), str(tmp_path / "lake")
+    consent = read_table(spark, folder, "consent_events")
+    P.silver_build(spark, lambda t: read_table(spark, folder, t), lake)
+    before = P.gold_build(spark, lake, consent).cache()
+    assert before.count() and {r["version"] for r in P.gold_refresh(spark, lake).select("version").distinct().collect()} == {1}
+
+    # One visit is corrected to another month, and one diagnosis gets another label.
+    visit = before.where("admission_date IS NOT NULL").orderBy("encounter_id").first()
+    patient = before.where("diagnosis IS NOT NULL").orderBy("patient_uuid").first()["patient_uuid"]
+    encounters, conditions = (TB.read_current(spark, f"{lake}/silver/{e}") for e in ("encounter", "condition"))
+    moved = f"IF(encounter_id = '{visit['encounter_id']}', DATE'2031-05-06', admission_date)"
+    TB.publish(encounters.selectExpr(*(f"{moved} AS {c}" if c == "admission_date" else c for c in encounters.columns)), f"{lake}/silver/encounter")
+    label = f"IF(patient_uuid = '{patient}', 'corrected', diagnosis)"
+    TB.publish(conditions.selectExpr(*(f"{label} AS {c}" if c == "diagnosis" else c for c in conditions.columns)), f"{lake}/silver/condition")
+    refreshed = P.gold_refresh(spark, lake)
+    month = "date_format(admission_date, 'yyyy-MM')"
+    hit = {visit["admission_date"].strftime("%Y-%m"), "2031-05", *(r[0] for r in before.where(f"patient_uuid = '{patient}'").selectExpr(month).collect())}
+    assert {r[0] for r in refreshed.where("version = 2").selectExpr(month).distinct().collect()} <= hit
+    assert {r[0] for r in refreshed.where("version = 1").selectExpr(month).distinct().collect()}.isdisjoint(hit)
+    got = _rows(refreshed.select(*before.columns))
+    assert got == _rows(P.gold_build(spark, lake, consent)) != _rows(before)
+    assert any(r["diagnosis"] == "corrected" for r in refreshed.collect())
+
+
+def test_gold_needs_people_but_no_other_table(spark, tmp_path):
+    import pytest
+
+    lake = str(tmp_path / "lake")
+    consent = spark.createDataFrame([], "consent_id long, master_patient_id string, purpose string, granted boolean, recorded_at timestamp")
+    with pytest.raises(ValueError, match="Patient entity is missing"):
+        P.gold_build(spark, lake, consent)
+    decisions = spark.createDataFrame([("PAT-0001", "consultation", "7", "new_master", 1.0)],
+                                      "master_patient_id string, source_system string, source_patient_id string, method string, score double")
+    clinic = spark.createDataFrame([(7, "Ana", "Rabe", "1990-01-02", "F")], "patient_code long, prenom string, nom string, date_naiss string, genre string")
+    TB.publish(decisions, f"{lake}/silver/decisions")
+    TB.publish(P.people_of({"consultation": clinic}, decisions), f"{lake}/silver/person")
+    assert P.gold_build(spark, lake, consent).count() == 0
+    assert [tuple(r) for r in TB.read_current(spark, f"{lake}/gold/consent").select("master_patient_id", "name").collect()] == [("PAT-0001", "Ana Rabe")]
