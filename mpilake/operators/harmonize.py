@@ -7,6 +7,10 @@ Catalog work (tables, columns) runs on small metadata DataFrames; row work stays
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +105,8 @@ def _token_sorted(c):
 
 def match_columns(catalog: DataFrame, entities: DataFrame, synonyms: dict[str, list[str]] = FIELD_SYNONYMS) -> DataFrame:
     """Source column per (source, table, entity field): synonyms in order, then the exact name, then the best
-    token-sort similarity of at least 60. A column feeds only the first field (in field order) claiming it.
+    token-sort similarity of at least 60. A column feeds one field only: of the fields that like it best, the first in
+    field order. The others then choose among the columns still free, and so on.
 
     ``entities`` has (source, table_name, entity). Returns source, table_name, entity, field, field_position, column_name,
     rule and similarity.
@@ -130,12 +135,25 @@ def match_columns(catalog: DataFrame, entities: DataFrame, synonyms: dict[str, l
     named = ranked.where("rule <> 'fuzzy'")
     alike = ranked.where("rule = 'fuzzy'").join(named.select(*column), column, "left_anti")
     ranked = named.unionByName(alike)
-    best = ranked.groupBy("source", "table_name", "entity", "field", "field_position").agg(
-        F.min(F.struct("_p", (-F.col("similarity")).alias("_s"), "position", "column_name", "rule", "similarity")).alias("b")
-    )
-    picked = best.select("source", "table_name", "entity", "field", "field_position", "b.column_name", "b.rule", "b.similarity")
-    first_claim = picked.groupBy(*column).agg(F.min("field_position").alias("field_position"))
-    return picked.join(first_claim, [*column, "field_position"], "left_semi")
+    ranked = ranked.select(*column, "entity", "field", "field_position", "position", "rule", "similarity", "_p")
+    out = "source string, table_name string, entity string, field string, field_position int, column_name string, rule string, similarity int"
+    return ranked.groupBy("source", "table_name").applyInPandas(_claim_columns, out)
+
+
+def _claim_columns(choices: pd.DataFrame) -> pd.DataFrame:
+    """Deal the columns of one table to its fields, in rounds of first choices. There is a row for each possible choice."""
+    choices = choices.assign(_s=-choices["similarity"]).sort_values(["field_position", "_p", "_s", "position"])
+    taken = []
+    while len(choices):
+        first = choices.drop_duplicates("field_position").drop_duplicates("column_name")
+        taken.append(first)
+        choices = choices[~choices["field_position"].isin(first["field_position"]) & ~choices["column_name"].isin(first["column_name"])]
+    fields = ["source", "table_name", "entity", "field", "field_position", "column_name", "rule", "similarity"]
+    return pd.concat(taken)[fields]
+
+
+# Ship this module's code by value, so Python workers need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def conform_entity(
@@ -204,23 +222,33 @@ def fk_enrich(df: DataFrame, fk_col: str, target: DataFrame | None, field: str,
     return joined.select(*[df[c] for c in df.columns], F.col("_v").alias(field))
 
 
+def common_values(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, common_values): how many distinct values of each column both tables have.
+
+    All columns are counted in one pass over (column, value) with a mark for the side it was seen on, combined before it
+    is shuffled. Columns without a common value are left out."""
+
+    def seen(df: DataFrame, side: int) -> DataFrame:
+        entries = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+        return df.select(entries.alias("e")).select("e.column_name", "e.value", F.lit(side).alias("side")).where("value IS NOT NULL")
+
+    both = seen(left, 1).unionByName(seen(right, 2)).groupBy("column_name", "value").agg(F.bit_or("side").alias("sides"))
+    return both.where("sides = 3").groupBy("column_name").agg(F.count(F.lit(1)).alias("common_values"))
+
+
 def discover_join_key(left: DataFrame, right: DataFrame) -> tuple[str | None, int, str]:
     """(key column, common distinct values, 'left_join' or 'union') for two tables.
 
-    Candidates are shared column names that are 'id' or end in '_id'; common values are counted over the
-    whole tables with a distributed intersect (only the counts reach the driver).
+    Candidates are shared column names that are 'id' or end in '_id'; the one with the most common values is the key,
+    the first by name if several have as many. Only the counts reach the driver.
     """
-    shared = [c for c in left.columns if c in right.columns and (c == "id" or c.endswith("_id"))]
-    best, best_n = None, 0
-    for c in sorted(shared):
-        lv = left.select(F.col(c).cast("string").alias("v")).where(F.col("v").isNotNull())
-        rv = right.select(F.col(c).cast("string").alias("v")).where(F.col("v").isNotNull())
-        n = lv.intersect(rv).count()
-        if best is None or n > best_n:
-            best, best_n = c, n
-    if best is None:
+    shared = sorted(c for c in left.columns if c in right.columns and (c == "id" or c.endswith("_id")))
+    if not shared:
         return None, 0, "union"
-    return best, best_n, "left_join" if best_n >= 2 else "union"
+    counts = {r["column_name"]: r["common_values"] for r in common_values(left, right, shared).collect()}
+    best = max(shared, key=lambda c: counts.get(c, 0))
+    found = counts.get(best, 0)
+    return best, found, "left_join" if found >= 2 else "union"
 
 
 def join_or_union(left: DataFrame, right: DataFrame) -> DataFrame:

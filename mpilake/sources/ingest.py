@@ -72,12 +72,13 @@ def file_fingerprint(spark: SparkSession, paths: list[str]) -> DataFrame:
 def table_signature(spark: SparkSession, path: str) -> tuple[str | None, int | None]:
     """(signature, size in bytes) of a table that is one file or a folder of files at any depth.
 
-    A single file's signature is its own SHA-256; several files are signed by the SHA-256 of their sorted
-    digests, so rewriting the same files under other names changes nothing. A table whose files cannot be
+    A single file's signature is its own SHA-256. Several files are signed by the sums of their digests' words, so
+    tasks add up their own files first, and neither order nor names of files matter. A table whose files cannot be
     read has no signature (None, None); it then never counts as unchanged.
     """
-    digests = F.sort_array(F.collect_list("sha256"))
-    signature = F.when(F.size(digests) == 1, digests[0]).otherwise(F.sha2(F.concat_ws(",", digests), 256))
+    words = [F.sum(F.conv(F.substring("sha256", at, 8), 16, 10).cast("long")) for at in range(1, 65, 8)]
+    files = F.count("sha256")
+    signature = F.when(files == 1, F.max("sha256")).when(files > 1, F.sha2(F.concat_ws(",", files, *words), 256))
     try:
         row = file_fingerprint(spark, [path]).agg(signature.alias("signature"), F.sum("size").alias("size")).first()
     except Exception as exc:  # extraction opens the table next and reports what is wrong with it
