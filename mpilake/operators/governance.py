@@ -112,13 +112,14 @@ def patient_360(
 ) -> DataFrame:
     """Each consenting master with its links, consent history and business record counts."""
     visible, _ = consent_filter(masters, current, purpose)
-    links = identity.groupBy("master_patient_id").agg(
+    shown = visible.select("master_patient_id")
+    links = identity.join(shown, "master_patient_id", "left_semi").groupBy("master_patient_id").agg(
         F.sort_array(
             F.collect_list(F.struct("source_system", "source_patient_id", "match_method", "match_score"))
         ).alias("links")
     )
     # Newest first: sort ascending on the negated order keys, then drop them.
-    ev = events.dropDuplicates(["consent_id"]).join(visible.select("master_patient_id"), "master_patient_id", "left_semi")
+    ev = events.dropDuplicates(["consent_id"]).join(shown, "master_patient_id", "left_semi")
     consents = ev.groupBy("master_patient_id").agg(
         F.sort_array(
             F.collect_list(F.struct(F.col("recorded_at").alias("t"), F.col("consent_id").alias("c"),
