@@ -70,8 +70,10 @@ def full_name(layout: RegisterLayout):
     return T.clean_text(F.regexp_replace(raw, r"\.", "") if layout.strip_dots else raw)
 
 
-def project_register(df: DataFrame, layout: RegisterLayout, source_file: str | None = None) -> DataFrame:
-    """One canonical row per register row (repeats kept), with ``source_file`` lineage when given."""
+def project_register(df: DataFrame, layout: RegisterLayout, source_file: str | None = None, keep: list[str] | None = None) -> DataFrame:
+    """One canonical row per register row (repeats kept), with ``source_file`` lineage when given.
+
+    Columns of the register named in ``keep`` come along unchanged."""
     name = full_name(layout)
     if layout.full_name_col is not None:
         first, last = T.split_name(name)
@@ -94,7 +96,7 @@ def project_register(df: DataFrame, layout: RegisterLayout, source_file: str | N
     ]
     if source_file is not None:
         cols.append(F.lit(source_file).alias("source_file"))
-    return df.select(*cols)
+    return df.select(*cols, *(keep or []))
 
 
 def union_registers(registers: dict[str, DataFrame], with_lineage: bool = False) -> DataFrame:
@@ -130,6 +132,43 @@ def canonicalize(registers: dict[str, DataFrame]) -> DataFrame:
     return best.select("source_system", "source_patient_id", *[F.col(f"r.{c}").alias(c) for c in CANONICAL_COLUMNS[2:]])
 
 
+def quality_report(registers: dict[str, DataFrame]) -> DataFrame:
+    """Per source and identity field: rows with a missing, an unusable and a usable value, and the most frequent value.
+
+    A value is unusable if it is there but cleaning leaves nothing of it, such as an impossible date. Very frequent values
+    show placeholder dates and copied card numbers. All fields are counted in one pass over (field, value).
+    """
+    fields = ["full_name", "birth_date", "cin", "birth_city", "gender", "phone"]
+    entries = []
+    for system, register in registers.items():
+        layout = LAYOUTS[system]
+        names = [layout.full_name_col] if layout.full_name_col else [layout.first_name_col, layout.last_name_col]
+        sources = dict(zip(fields, [names, [layout.birth_col], [layout.cin_col], [layout.city_col], [layout.sex_col], [layout.phone_col]]))
+        given = [(T.clean_text(F.concat_ws(" ", *[F.col(c).cast("string") for c in sources[f]])) != "").alias(f"given_{f}") for f in fields]
+        # Both the raw and the cleaned value are needed of each row.
+        cleaned = project_register(register.select("*", F.array(*given).alias("_given")), layout, keep=["_given"])
+        pairs = [F.struct(F.lit(f).alias("field"), F.col("_given")[i].alias("given"), F.col(f).cast("string").alias("value")) for i, f in enumerate(fields)]
+        entries.append(cleaned.select("source_system", F.explode(F.array(*pairs)).alias("e")).select("source_system", "e.*"))
+    rows = entries[0]
+    for more in entries[1:]:
+        rows = rows.unionByName(more)
+    usable = F.col("given") & (F.coalesce("value", F.lit("")) != "")
+    values = rows.groupBy("source_system", "field", "given", F.when(usable, F.col("value")).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    report = values.groupBy("source_system", "field").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(~F.col("given"), F.col("n"))), F.lit(0)).alias("missing"),
+        F.coalesce(F.sum(F.when(F.col("given") & ~known, F.col("n"))), F.lit(0)).alias("unusable"),
+        F.coalesce(F.sum(F.when(known, F.col("n"))), F.lit(0)).alias("usable"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.when(known, F.struct((-F.col("n")).alias("order"), "value"))).alias("top"),
+    )
+    return report.select(
+        "source_system", "field", "rows", "missing", "unusable", "usable", (100.0 * F.col("usable") / F.col("rows")).alias("usable_pct"),
+        "distinct_values", F.col("top.value").alias("top_value"), F.coalesce(-F.col("top.order"), F.lit(0)).alias("top_rows"),
+    )
+
+
 def read_registers(spark, tables_dir: str) -> dict[str, DataFrame]:
     """The three source registers of a folder of tables, keyed by source system."""
     from mpilake.session import read_table

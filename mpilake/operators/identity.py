@@ -19,7 +19,7 @@ share of all records therefore costs one class, not a clique of pairs, and no bl
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -281,7 +281,11 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE,
     """
     checkpoint_root(view.sparkSession)
     keyed = _keys(view).checkpoint(eager=True)
-    edges = class_edges(keyed, spec).checkpoint(eager=True)
+    return _decide(keyed, class_edges(keyed, spec).checkpoint(eager=True), existing, offset)
+
+
+def _decide(keyed: DataFrame, edges: DataFrame, existing: DataFrame | None = None, offset: int = 0) -> DataFrame:
+    """Settle the masters, then pick each linked record's master."""
     state = _decide_masters(keyed, edges)
 
     all_masters = state.where(F.col("st") == 1).select(*_KEY, "ord")
@@ -327,6 +331,50 @@ def resolve_identities(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> Dat
     return resolve_view(match_view(records, spec), spec)
 
 
+def resolve_at_thresholds(records: DataFrame, percents: list[int], spec: MatchSpec = CIN_PROFILE) -> DataFrame:
+    """The decisions of ``resolve_identities`` for each threshold, with ``threshold_pct``.
+
+    Pairs are compared once, at the lowest threshold. Then all thresholds are settled side by side, each with records and
+    groups of its own. Master ids are numbered over all of them, so they only tell masters apart.
+    """
+    checkpoint_root(records.sparkSession)
+    keyed = _keys(match_view(records, spec)).checkpoint(eager=True)
+    edges = class_edges(keyed, replace(spec, threshold=min(percents) / 100)).checkpoint(eager=True)
+    percent = F.explode(F.array(*map(F.lit, percents))).alias("pct")
+
+    def apart(df: DataFrame, columns: list[str]) -> DataFrame:
+        marked = {c: F.concat_ws(":", "pct", c) for c in columns}
+        return df.withColumns({c: F.when(F.col(c).isNotNull(), marked[c]) for c in columns}).drop("pct")
+
+    copies = apart(keyed.select("*", percent), ["source_system", "tkey", "ekey", "skey"])
+    kept = apart(edges.select("*", percent).where(F.col("score") >= F.col("pct") * 10), ["a", "b"])
+    # The order of records only matters within one threshold, but each record needs an order of its own.
+    copies = copies.withColumn("ord", F.struct("src_rank", "source_patient_id", F.col("source_system").alias("copy")))
+    parts = F.split("source_system", ":")
+    decided = _decide(copies.checkpoint(eager=True), kept.checkpoint(eager=True))
+    return decided.withColumn("threshold_pct", parts[0].cast("int")).withColumn("source_system", parts[1])
+
+
+def merge_conflicts(decisions: DataFrame, records: DataFrame) -> DataFrame:
+    """Masters whose records hold different national ids, genders or birth dates, with all values and records.
+
+    Missing values never conflict. Only the records of masters in conflict are gathered.
+    """
+    fields = {"cin": "cins", "gender": "genders", "birth_date": "birth_dates"}
+    known = {c: F.when(F.col(c).cast("string") != "", F.col(c)) for c in fields}
+    rows = decisions.select("master_patient_id", *_KEY).join(records.select(*_KEY, *(known[c].alias(c) for c in fields)), _KEY)
+    differ = {c: F.min(c) != F.max(c) for c in fields}
+    names = F.filter(F.array(*[F.when(differ[c], F.lit(c)) for c in fields]), lambda x: x.isNotNull())
+    found = rows.groupBy("master_patient_id").agg(F.count(F.lit(1)).alias("n_records"), names.alias("in_conflict")).where(F.size("in_conflict") > 0)
+    order = F.struct(source_rank().alias("rank"), "source_patient_id", F.concat_ws(":", *_KEY).alias("name"))
+    gathered = rows.join(found.select("master_patient_id"), "master_patient_id", "left_semi").groupBy("master_patient_id").agg(
+        *[F.sort_array(F.collect_set(c)).alias(many) for c, many in fields.items()], F.sort_array(F.collect_list(order)).alias("r")
+    )
+    return found.join(gathered, "master_patient_id").select(
+        "master_patient_id", "n_records", "in_conflict", *fields.values(), F.col("r.name").alias("records")
+    )
+
+
 def _touching(prior: DataFrame, fresh: DataFrame, spec: MatchSpec) -> DataFrame:
     """Rows of ``prior`` sharing at least one matching key (exact group, strong-id group or a probable-match
     key) with some row of ``fresh``; other prior rows cannot influence any fresh decision."""

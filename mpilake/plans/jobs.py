@@ -730,3 +730,28 @@ def malaria_kpis(spark, tables_dir):
 
 def _is_positive(result: str):
     return F.lower(T.clean_text(result)) == "positif"
+
+
+def merge_conflicts(spark, tables_dir):
+    """Masters whose records contradict each other, for a data steward to confirm or split."""
+    idx = master_index(spark, tables_dir)
+    return I.merge_conflicts(idx.decisions, idx.records)
+
+
+def match_threshold_curve(spark, tables_dir):
+    """Precision and recall of identity resolution at match thresholds from 0.60 to 0.95."""
+    truth = read_table(spark, tables_dir, "linkage_truth")
+    return V.threshold_curve(master_index(spark, tables_dir).records, truth, list(range(60, 100, 5)))
+
+
+def data_quality_report(spark, tables_dir):
+    """How much of each register's identity data is missing, unusable or suspiciously repeated."""
+    return C.quality_report(C.read_registers(spark, tables_dir))
+
+
+def linked_encounters_build(spark, tables_dir):
+    """The Encounter entity of purchases, visits and exams, each tied to its patient."""
+    from mpilake.plans import pipelines as P
+
+    out = P.linked_encounters(spark, lambda t: read_table(spark, tables_dir, t), new_work_dir(spark, "encounters"))
+    return out.select("source_system", "encounter_id", "patient_uuid", "admission_date", "discharge_date", "create_date", "visit_type", "patient_known")

@@ -111,11 +111,12 @@ def conform_children(spark: SparkSession, read) -> dict[str, DataFrame]:
 
 
 def conform_tables(spark: SparkSession, tables: dict[tuple[str, str], DataFrame], main_tables: dict[str, str],
-                   mapping: dict[tuple[str, str], str], patient_links: dict[tuple[str, str], str] | None = None) -> dict[str, DataFrame]:
+                   mapping: dict[tuple[str, str], str], patient_links: dict[tuple[str, str], str] | None = None,
+                   columns: dict[tuple[str, str], dict[str, str]] | None = None) -> dict[str, DataFrame]:
     """Entities other than Patient from (source, table) frames, driven by metadata: tables are assigned by
     the classification rules and their fields by the column matcher. The column that links a table to its
-    patient is the one in ``patient_links``, else the one that key detection finds. Tables of one entity are
-    unioned."""
+    patient is the one in ``patient_links``, else the one that key detection finds. A table in ``columns`` has just
+    these fields, from these columns. Tables of one entity are unioned."""
     catalog = H.catalog_of(spark, tables)
     mains = spark.createDataFrame(list(main_tables.items()), "source string, main_table string")
     classes = H.classify_tables(catalog, mains, spark.createDataFrame([(*k, e) for k, e in mapping.items()],
@@ -127,6 +128,7 @@ def conform_tables(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]
     fields: dict[tuple[str, str], dict[str, str]] = {}
     for r in H.match_columns(catalog, wanted).collect():
         fields.setdefault((r["source"], r["table_name"]), {})[r["field"]] = r["column_name"]
+    fields |= columns or {}
     out: dict[str, DataFrame] = {}
     for key, entity in sorted(entity_of.items()):
         if entity in ("Patient", "ignored"):
@@ -138,6 +140,30 @@ def conform_tables(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]
     return out
 
 
+# Where each source keeps what its patients did: the table, the column that links a row to its patient, and the columns
+# of the Encounter entity if they are not found by name.
+ACTIVITY = {
+    "pharmacy": ("pharmacy_purchases", "customer_id", {"encounter_id": "purchase_id", "admission_date": "purchase_date"}),
+    "consultation": ("clinic_visits", "patient_id", None),
+    "imaging": ("imaging_exams", "patient_code", {"encounter_id": "exam_id", "admission_date": "exam_date"}),
+}
+
+
+def linked_encounters(spark: SparkSession, read, root: str) -> DataFrame:
+    """Write the Encounter entity of all sources to ``root``, and say of each row whether its patient is registered.
+
+    The sources' tables have the same names in the lake, ``patients`` and ``visits``, so they are told apart by source."""
+    registers = {s: read(C.LAYOUTS[s].table) for s in ACTIVITY}
+    tables = {(s, "patients"): df for s, df in registers.items()} | {(s, "visits"): read(t) for s, (t, _, _) in ACTIVITY.items()}
+    made = conform_tables(
+        spark, tables, dict.fromkeys(ACTIVITY, "patients"), {(s, "visits"): "Encounter" for s in ACTIVITY},
+        {(s, "visits"): link for s, (_, link, _) in ACTIVITY.items()}, {(s, "visits"): c for s, (_, _, c) in ACTIVITY.items() if c},
+    )["Encounter"].withColumnRenamed("_source_system", "source_system").drop("_source_table")
+    known = C.union_registers(registers).select(M.representative_uuid().alias("patient_uuid"), F.lit(True).alias("_known")).distinct()
+    rows = TB.one_per_key(made, ["source_system", "encounter_id"]).join(known, "patient_uuid", "left")
+    return TB.publish(rows.withColumn("patient_known", F.coalesce("_known", F.lit(False))).drop("_known"), root)
+
+
 def people_of(registers: dict[str, DataFrame], decisions: DataFrame) -> DataFrame:
     """One row per patient of each register, as reports show it, with its master."""
     rows = []

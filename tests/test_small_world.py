@@ -1,10 +1,13 @@
 """Whole jobs over a few made-up people whose results are known by hand."""
 
 import datetime as dt
+import hashlib
 
 import pytest
 
+from mpilake.operators import canonical as C
 from mpilake.operators import evaluation as V
+from mpilake.operators import identity as I
 from mpilake.operators import marts as M
 from mpilake.plans import jobs
 from mpilake.sources import ingest as ING
@@ -145,3 +148,51 @@ def test_each_variation_changes_what_its_label_says(spark, level):
             assert name == "Hanitra Ravelo"
         assert r["gender"] == "F"
     assert seen == set(V.NOISE_LEVELS[level][1])
+
+
+def test_contradictions_within_a_master(spark):
+    D = dt.date
+    decisions = spark.createDataFrame([("P1", "imaging", "b"), ("P1", "pharmacy", "z"), ("P1", "pharmacy", "a"), ("P2", "pharmacy", "c"), ("P2", "imaging", "d")],
+                                      "master_patient_id string, source_system string, source_patient_id string")
+    records = spark.createDataFrame([
+        ("imaging", "b", "12", "M", D(1990, 1, 1)), ("pharmacy", "z", "", "", D(1990, 1, 2)), ("pharmacy", "a", "11", "M", None),
+        ("pharmacy", "c", "15", "F", None), ("imaging", "d", "", "F", D(1980, 1, 1))],
+        "source_system string, source_patient_id string, cin string, gender string, birth_date date")
+    assert rows(I.merge_conflicts(decisions, records)) == [
+        ("P1", 3, ["cin", "birth_date"], ["11", "12"], ["M"], [D(1990, 1, 1), D(1990, 1, 2)], ["pharmacy:a", "pharmacy:z", "imaging:b"])]
+
+
+def test_thresholds_side_by_side_equal_single_runs(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    records = jobs.canonicalize(spark, folder)
+    truth = spark.read.parquet(f"{folder}/linkage_truth.parquet")
+    curve = {r["threshold_pct"]: r for r in V.threshold_curve(records, truth, [60, 80, 95]).collect()}
+    for percent, found in curve.items():
+        alone = I.resolve_identities(records, I.MatchSpec(threshold=percent / 100)).cache()
+        want = V.pairwise_metrics(alone, truth).first()
+        assert found["masters"] == alone.where("method = 'new_master'").count()
+        assert [found[c] for c in ("tp", "fp", "fn", "precision", "recall", "f1")] == [want[c] for c in ("tp", "fp", "fn", "precision", "recall", "f1")]
+    assert [p for p, r in curve.items() if r["best"]] == [max(curve, key=lambda p: (curve[p]["f1"], p))]
+
+
+def test_quality_of_identity_fields(spark, world):
+    found = {(r["source_system"], r["field"]): tuple(r)[2:] for r in jobs.data_quality_report(spark, world).collect()}
+    assert len(found) == 18
+    assert found["pharmacy", "cin"] == (2, 1, 0, 1, 50.0, 1, "301958022811", 1)
+    assert found["consultation", "birth_city"] == (2, 1, 0, 1, 50.0, 1, "Toliara", 1)
+    assert found["imaging", "phone"] == (1, 1, 0, 0, 0.0, 0, None, 0)
+    bad = spark.createDataFrame([("1", " ", "00/00/0000", "N/A", "x", "?", "x"), ("2", "A. B", "1900-01-01", "", "x", "F", "x"), ("3", "A B", "01/01/1900", None, "y", "M", None)],
+                                "id_personne string, patient_name string, dob string, cin_number string, birth_place string, sex string, tel string")
+    found = {r["field"]: tuple(r)[2:] for r in C.quality_report({"imaging": bad}).collect()}
+    assert found["birth_date"] == (3, 0, 1, 2, 200 / 3, 1, "1900-01-01", 2) and found["cin"][:4] == (3, 2, 1, 0)
+    assert found["full_name"] == (3, 1, 0, 2, 200 / 3, 1, "A B", 2) and found["birth_city"][-2:] == ("x", 2)
+
+
+def test_encounters_of_all_sources(spark, world):
+    made = {(r["source_system"], r["encounter_id"]): r for r in jobs.linked_encounters_build(spark, world).collect()}
+    assert {k: r["patient_known"] for k, r in made.items()} == {
+        ("pharmacy", "b1"): True, ("pharmacy", "b2"): False, ("pharmacy", "b3"): False, ("consultation", "1"): True,
+        ("consultation", "2"): True, ("consultation", "3"): False, ("imaging", "e1"): True}
+    assert made["consultation", "1"]["visit_type"] == "urgence" and made["imaging", "e1"]["visit_type"] is None
+    assert made["pharmacy", "b1"]["admission_date"] == dt.date(2024, 1, 2) and made["pharmacy", "b3"]["patient_uuid"] is None
+    assert made["imaging", "e1"]["patient_uuid"] == hashlib.sha256(b"imaging|imaging_IM1").hexdigest()
