@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 
 def folded_letters() -> np.ndarray:
     """For each code point of the first planes: its lower-case letter, or a space for what is no letter."""
-    table = np.full(0x32000, 32, np.uint32)
+    table = np.full(0x40000, 32, np.uint32)
     for i in range(len(table)):
         c = chr(i)
         if c.isalpha():
@@ -152,6 +152,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
         # a constant last feature would need its own slot: number 0 serves, as it has no other use
         values = np.frombuffer(shares, np.float32) * idf[used]
         rows.append((np.append(used[used > 0], 0).astype(int), np.append(values[used > 0], 1.0)))
+    # Shares of a text are small numbers; at a length of about 1 the first steps are as large as they should be.
+    scale = 1 / max(np.mean([np.linalg.norm(values[:-1]) for _, values in rows]), 1e-9)
+    rows = [(used, np.append(values[:-1] * scale, 1.0)) for used, values in rows]
     answers = np.array([languages.index(lang) for lang in table["lang"]])
     held = np.arange(len(rows)) % 5 == 0 if len(rows) >= 50 else np.zeros(len(rows), bool)
     weights = follow_regularised_leader([r for r, h in zip(rows, held) if not h], answers[~held], len(languages))
@@ -160,7 +163,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
     loss = [-np.log(softmax(scores * s)[np.arange(len(scores)), answers[held]] + 1e-12).sum() for s in sharpness]
     weights *= sharpness[int(np.argmin(loss))] if held.any() else 1.0
     bias = weights[0].copy()
-    weights *= idf[:, None]
+    weights *= scale * idf[:, None]
     return Model(languages, weights.astype(np.float32), bias)
 
 
@@ -169,7 +172,7 @@ def identify_language(docs: DataFrame, model: Model, id_col: str = "doc_id", tex
 
     Null texts and texts without a letter give ``und`` and 0. Only the text is looked at. An empty table gives no rows.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, weights, bias = shipped.value

@@ -50,7 +50,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of each document, learned from two thirds of the documents."""
     docs = read_table(spark, tables_dir, "documents")
-    held_out = fold("doc_id", 3) == 1
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))  # documents without an id are learned from
     model = toxicity.train(docs.where(~held_out), read_table(spark, tables_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= 0.7).cast("int")
     scores = toxicity.score_toxicity(docs, model)
@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of each document, learned from three quarters of the documents."""
     docs = read_table(spark, tables_dir, "documents")
-    held_out = fold("doc_id", 4) == 2
+    held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))  # documents without an id are learned from
     found = language_id.identify_language(docs, language_id.train(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 

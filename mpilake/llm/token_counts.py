@@ -31,9 +31,9 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 
 
 def character_classes() -> np.ndarray:
-    """White space, letter, number or other for each code point below the last assigned letter's plane."""
+    """White space, letter, number or other for each code point up to the last plane with letters."""
     kinds = {"L": LETTER, "N": NUMBER, "Z": SPACE}
-    table = np.array([kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x32000)], np.uint8)
+    table = np.array([kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x40000)], np.uint8)
     table[[9, 10, 11, 12, 13, 0x85]] = SPACE
     return table
 

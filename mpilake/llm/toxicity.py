@@ -203,10 +203,10 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, id_col: str = "doc_i
     ``flagged`` compares the score with the threshold of the document's language (0.5 for unknown ones); the score
     itself depends on the text only. Null and empty texts get the score of a text without words.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(classifier.network)
+    shipped = docs.sparkSession.sparkContext.broadcast(tuple(classifier.network))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = shipped.value
+        network = Network(*shipped.value)
         for batch in batches:
             found = [np.zeros(0)]
             for texts in slices(batch.column(2)):

@@ -19,6 +19,7 @@ ODD = [
     "'",
     "s",
     "aaaaaaaa!!!!!!!!????" * 30,
+    "photographs\U00032001 a \U000323af\U0001f3f4\U000e0067 b",
 ]
 
 
