@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from mpilake.llm.samples import bounded_sample
 from mpilake.llm.textarrays import Texts, lower_ascii, mix, row_sums, slices, span_hashes, split_words
 from mpilake.session import stored
 
@@ -46,8 +45,8 @@ OWN_CODES = 128
 #: counts for the 256 codes.
 CONTEXTS, ROWS = 4, 512
 
-#: Words after which the weights start anew from the trained ones.
-WINDOW = 256
+#: Words to which weights are fitted at a time.
+FITTED = 1 << 16
 
 #: Step of the refinement.
 RATE = 0.02
@@ -234,35 +233,73 @@ def count_bits(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray) -> t
     return odds.ravel(), found[slots:]
 
 
-def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: np.ndarray, rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """Log10 probability of each word's code, and the weights after reading, averaged over windows.
+def code_paths(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the 8 bits of each code: its node in the code tree, and the bit itself as -1 or 1."""
+    code, depth = codes.astype(np.int32) | 256, np.arange(8)[:, None]
+    return code >> (8 - depth), ((code >> (7 - depth) & 1) * 2 - 1).astype(np.float32)
 
-    Windows of WINDOW words are read side by side, each with weights of its own. The gate picks the weights
-    by the depth in the code.
+
+def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: np.ndarray, rate: float) -> np.ndarray:
+    """Log10 probability of each word's code.
+
+    The gate picks the weights by the depth in the code. Every text starts with the given weights and refines its own
+    after each word, to its end. Texts are read side by side, the longest to the last.
     """
-    rows = context_rows(codes, offset)
-    counts = np.diff(offset)
-    windows = -(-counts // WINDOW)
-    first = np.repeat(offset[:-1], windows) + WINDOW * (np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows))
-    length = np.minimum(np.repeat(offset[1:], windows) - first, WINDOW)
+    rows, length = context_rows(codes, offset), np.diff(offset)
     order = np.argsort(-length, kind="stable")
-    first, length = first[order], length[order]
-    own = np.repeat(weights[:, :, None], len(first), 2)  # gate, context, window
+    first, length = offset[:-1][order], length[order]
+    own = np.repeat(weights.astype(np.float32)[:, :, None], len(first), 2)  # depth, context, text
     out = np.zeros(len(codes), np.float32)
-    for step in range(int(length[0]) if len(length) else 0):
-        active = int(np.searchsorted(-length, -step, "left"))
-        at = first[:active] + step
-        code, row, likely = codes[at].astype(np.int32) | 256, rows[:, at], np.ones(active, np.float32)
-        for depth in range(8):
-            side = ((code >> (7 - depth)) & 1).astype(np.float32) * 2 - 1
-            inputs = odds.take(row + (code >> (8 - depth)))
-            gate = own[depth, :, :active]
-            chance = 1 / (1 + np.exp(np.clip(np.einsum("cw,cw->w", gate, inputs) * -side, -9, 9)))
-            likely *= chance
-            inputs *= side * (1 - chance) * np.float32(rate)
-            gate += inputs
-        out[at] = np.log10(likely)
-    return out, own.mean(2) if len(first) else weights
+    active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
+    for step, number in enumerate(active.tolist()):
+        at = first[:number] + step
+        node, side = code_paths(codes[at])
+        inputs = odds.take(rows[:, at] + node[:, None])
+        gate = own[:, :, :number]
+        chance = 1 / (1 + np.exp(np.clip((gate * inputs).sum(1) * -side, -9, 9)))
+        out[at] = np.log10(chance).sum(0)
+        inputs *= (side * (1 - chance) * np.float32(rate))[:, None]
+        gate += inputs
+    return out
+
+
+def fit_weights(codes: np.ndarray, rows: np.ndarray, odds: np.ndarray, passes: int = 4) -> np.ndarray:
+    """The weights under which the codes are likeliest, by Newton's method; few words leave them near the mean."""
+    node, side = code_paths(codes)
+    inputs = odds.take(rows + node[:, None]) * side[:, None]  # depth, context, word
+    start = np.full((8, CONTEXTS), 1 / CONTEXTS)
+    weights = start
+    for _ in range(passes):
+        chance = 1 / (1 + np.exp(np.clip(-(weights.astype(np.float32)[:, None] @ inputs)[:, 0], -9, 9)))
+        slope = (inputs @ (1 - chance)[:, :, None])[:, :, 0] - (weights - start)
+        curve = (inputs * (chance * (1 - chance))[:, None]) @ inputs.transpose(0, 2, 1) + np.eye(CONTEXTS)
+        weights = weights + np.linalg.solve(curve, slope[:, :, None])[:, :, 0]
+    return weights
+
+
+def first_weights(texts: DataFrame, vocabulary: Vocabulary, odds: np.ndarray) -> np.ndarray:
+    """Weights fitted to every run of FITTED words of all texts, averaged by words."""
+    shipped = texts.sparkSession.sparkContext.broadcast((tuple(vocabulary), odds))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, odds = Vocabulary(*shipped.value[0]), shipped.value[1]
+        total, number = np.zeros((8, CONTEXTS)), 0
+        for batch in batches:
+            for part in slices(batch.column(0)):
+                words, shared, offset = read_words(part)
+                codes = vocabulary.code(words, shared)
+                rows = context_rows(codes, offset)
+                for at in range(0, len(codes), FITTED):
+                    run = slice(at, at + FITTED)
+                    total += fit_weights(codes[run], rows[:, run], odds) * len(codes[run])
+                number += len(codes)
+        yield pa.RecordBatch.from_pydict({"slot": np.arange(total.size + 1), "value": np.append(total, number)})
+
+    sums = texts.mapInArrow(fit, "slot long, value double").groupBy("slot").agg(F.sum("value").alias("value")).orderBy("slot").toPandas()
+    total = sums["value"].to_numpy(float)
+    if not len(total) or not total[-1]:
+        return np.full((8, CONTEXTS), 1 / CONTEXTS, np.float32)
+    return (total[:-1] / total[-1]).reshape(8, CONTEXTS).astype(np.float32)
 
 
 class TextModel(NamedTuple):
@@ -276,33 +313,15 @@ class TextModel(NamedTuple):
     texts: DataFrame
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1000) -> TextModel:
-    """Count words and bits over all texts, and fit the first weights by reading about ``limit`` of them."""
+def train(docs: DataFrame, text_col: str = "text") -> TextModel:
+    """Count words and bits over all texts, and fit the first weights to all of them."""
     texts = docs.select(F.col(text_col).alias("text"))
     found = stored(count_words(texts), "words")
     vocabulary = build_vocabulary(found.where("shared IS NOT NULL"))
     pairs = found.where(F.col("shared").isNull() & (F.col("count") * FREQUENT > vocabulary.tokens)).select("word").toPandas()
     frequent = np.sort(pairs["word"].to_numpy(np.int64).view(np.uint64))
     odds, frequent_counts = count_bits(texts, vocabulary, frequent)
-    shipped = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shipped.value)
-        for batch in batches:
-            rows = []
-            for part in slices(batch.column(0)):
-                words, shared, offset = read_words(part)
-                codes = vocabulary.code(words, shared).astype(np.uint8)
-                rows += [codes[a:b].tobytes() for a, b in zip(offset, offset[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["codes"])
-
-    sample = bounded_sample(docs.select(id_col, text_col), id_col, limit).select(text_col)
-    read = [np.frombuffer(c, np.uint8).astype(np.int64) for c in sample.mapInArrow(encode, "codes binary").toPandas()["codes"]]
-    weights = np.full((8, CONTEXTS), 1 / CONTEXTS, np.float32)
-    for at in range(0, len(read), 50):
-        group = read[at : at + 50]
-        weights = mix_bits(np.concatenate(group), np.cumsum([0, *map(len, group)]), odds, weights, RATE)[1]
-    return TextModel(vocabulary, odds, weights, frequent, frequent_counts, texts)
+    return TextModel(vocabulary, odds, first_weights(texts, vocabulary, odds), frequent, frequent_counts, texts)
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -410,7 +429,7 @@ def score_texts(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
                 known = np.where(there, np.log10(count + 0.5), 0.0)
                 codes, coded = vocabulary.code(words, shared), np.zeros(len(words))
                 if scored.true_count:
-                    coded = mix_bits(codes, offset, odds, weights, RATE)[0] - np.log10(vocabulary.mass[codes])
+                    coded = mix_bits(codes, offset, odds, weights, RATE) - np.log10(vocabulary.mass[codes])
                 chance, pairs = coded + known, pair_hashes(words)
                 place, usual = find_sorted(frequent, pairs)
                 usual &= there

@@ -54,7 +54,7 @@ def test_probabilities_of_all_codes_sum_to_one():
     odds = np.random.default_rng(2).normal(0, 1, tp.CONTEXTS * tp.ROWS * 256).astype(np.float32)
     weights = np.full((8, tp.CONTEXTS), 0.3, np.float32)
     codes = np.stack([np.full(256, 7), np.full(256, 200), np.arange(256)], 1).ravel()
-    scores, _ = tp.mix_bits(codes, np.arange(0, 769, 3), odds, weights, 0.02)
+    scores = tp.mix_bits(codes, np.arange(0, 769, 3), odds, weights, 0.02)
     assert (10.0 ** scores[2::3]).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -80,7 +80,7 @@ def test_scores_equal_a_plain_sum_over_words(documents, monkeypatch, common, ran
     texts = tp.Texts(0, np.frombuffer("".join(new).encode(), np.uint8), np.cumsum([0, *(len(t.encode()) for t in new)]))
     words, shared, offset = tp.read_words(texts)
     codes = model.vocabulary.code(words, shared)
-    mixed = tp.mix_bits(codes, offset, model.odds, model.weights, tp.RATE)[0]
+    mixed = tp.mix_bits(codes, offset, model.odds, model.weights, tp.RATE)
     got = {r.doc_id: r.score for r in tp.score_texts(documents(new), model).collect()}
     for i, text in enumerate(new):
         want, before = 0.0, None
@@ -99,3 +99,39 @@ def test_rows_with_one_id_or_none_are_scored_one_by_one(spark):
     assert [r[:2] for r in apart] == [(0, 1), (0, 2), (1, 4), (1, 4)]
     together = tp.score_texts(rows, model, learned=tp.F.lit(True))
     assert sorted(tuple(r) for r in together.select(tp.F.coalesce("doc_id", tp.F.lit(0)), "n_tokens", tp.F.round("score", 6)).collect()) == apart
+
+
+def test_weights_are_refined_through_a_whole_text():
+    draw = np.random.default_rng(4)
+    odds = draw.normal(0, 1, tp.CONTEXTS * tp.ROWS * 256).astype(np.float32)
+    offset = np.array([0, 3, 3, 903, 1000])
+    codes = draw.integers(0, 256, 1000)
+    start = draw.normal(0.3, 0.1, (8, tp.CONTEXTS))
+    rows, got = tp.context_rows(codes, offset), tp.mix_bits(codes, offset, odds, start, 0.02)
+    for first, after in zip(offset, offset[1:]):
+        weights = start.copy()
+        for at in range(first, after):
+            node, want = 1, 0.0
+            for depth in range(8):
+                bit = codes[at] >> (7 - depth) & 1
+                inputs = odds[rows[:, at] + node].astype(float)
+                chance = 1 / (1 + math.exp(-weights[depth] @ inputs))
+                want += math.log10(chance if bit else 1 - chance)
+                weights[depth] += 0.02 * (bit - chance) * inputs
+                node = node * 2 + bit
+            assert got[at] == pytest.approx(want, abs=1e-3)
+
+
+def test_first_weights_are_the_likeliest():
+    draw = np.random.default_rng(5)
+    odds = draw.normal(0, 1, tp.CONTEXTS * tp.ROWS * 256).astype(np.float32)
+    codes = draw.integers(0, 256, 3000)
+    rows = tp.context_rows(codes, np.array([0, 3000]))
+
+    def likelihood(weights):
+        return tp.mix_bits(codes, np.array([0, 3000]), odds, weights, 0.0).sum() / math.log10(math.e) - ((weights - 0.25) ** 2).sum() / 2
+
+    best = tp.fit_weights(codes, rows, odds)
+    for _ in range(20):
+        assert likelihood(best) > likelihood(best + draw.normal(0, 0.05, best.shape))
+    assert tp.fit_weights(codes[:0], rows[:, :0], odds) == pytest.approx(0.25)
