@@ -22,14 +22,14 @@ DICTIONARY_FRAME = 0x184D2A5D
 #: Payloads shorter than this are always stored whole.
 LEAST_SHARED = 100
 
-#: Bytes of records from which a file's dictionary is built, and the dictionary's size.
-SAMPLE_BYTES, DICTIONARY_BYTES = 4 << 20, 64 << 10
+#: Size of a file's dictionary.
+DICTIONARY_BYTES = 64 << 10
 
 
 class Record(NamedTuple):
     """A response with its payload, or a revisit that refers to the record of the same payload."""
 
-    page_id: int
+    page_id: int | None
     uri: str
     kind: str
     digest: str
@@ -37,9 +37,9 @@ class Record(NamedTuple):
     payload: bytes
 
 
-def record_urn(page_id: int) -> str:
-    """A record id that depends on the page only."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, str(page_id))}>"
+def record_urn(page_id: int | None, digest: str) -> str:
+    """A record id that depends on the page and its payload only."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id} {digest}')}>"
 
 
 def format_record(record: Record, date: str) -> bytes:
@@ -47,18 +47,19 @@ def format_record(record: Record, date: str) -> bytes:
     body = record.payload if record.kind == "response" else b""
     fields = {
         "WARC-Type": record.kind,
-        "WARC-Record-ID": record_urn(record.page_id),
+        "WARC-Record-ID": record_urn(record.page_id, record.digest),
         "WARC-Date": date,
         "WARC-Target-URI": "".join(record.uri.split()),
         "WARC-Payload-Digest": f"sha256:{record.digest}",
-        "X-Page-ID": str(record.page_id),
         "X-Payload-Length": str(len(record.payload)),
         "Content-Type": "text/html; charset=utf-8",
         "Content-Length": str(len(body)),
     }
+    if record.page_id is not None:
+        fields["X-Page-ID"] = str(record.page_id)
     if record.refers_to is not None:
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-        fields["WARC-Refers-To"] = record_urn(record.refers_to)
+        fields["WARC-Refers-To"] = record_urn(record.refers_to, record.digest)
         fields["X-Refers-To-Page-ID"] = str(record.refers_to)
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + body + b"\r\n\r\n"
@@ -79,16 +80,16 @@ def build_dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | No
         return None
 
 
-def compress(records: Iterator[bytes]) -> Iterator[bytes]:
+def compress(records: Iterator[bytes], sample_bytes: int = 4 << 20) -> Iterator[bytes]:
     """Yield the parts of one archive: the dictionary's frame, then a frame for each record.
 
-    The dictionary is built from the first SAMPLE_BYTES of the records, which are held back until then.
+    The dictionary is built from the first ``sample_bytes`` of the records, which are held back until then.
     """
     held, size = [], 0
     for record in records:
         held.append(record)
         size += len(record)
-        if size >= SAMPLE_BYTES:
+        if size >= sample_bytes:
             break
     dictionary = build_dictionary(held)
     if dictionary:
@@ -102,7 +103,7 @@ def compress(records: Iterator[bytes]) -> Iterator[bytes]:
 
 
 def decompress(file: pa.NativeFile) -> Iterator[bytes]:
-    """Yield the records of one archive, reading it bit by bit."""
+    """Yield the records of one archive, reading it bit by bit. A file that ends inside a record is an error."""
     chunk = file.read(8)
     dictionary = None
     if len(chunk) == 8 and struct.unpack("<II", chunk)[0] == DICTIONARY_FRAME:
@@ -117,6 +118,8 @@ def decompress(file: pa.NativeFile) -> Iterator[bytes]:
         if frame.eof:
             yield b"".join(parts)
             chunk, frame, parts = frame.unused_data, reader.decompressobj(), []
+    if parts:
+        raise ValueError("the archive ends inside a record")
 
 
 def with_record_types(pages: DataFrame) -> DataFrame:
@@ -124,15 +127,18 @@ def with_record_types(pages: DataFrame) -> DataFrame:
     rows = pages.select("page_id", F.coalesce("uri", F.lit("")).alias("uri"), F.coalesce("payload", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     stored = rows.where(F.octet_length("payload") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("stored"))
-    refers = F.when(F.col("stored") < F.col("page_id"), F.col("stored"))
+    refers = F.when(F.col("page_id").isNull() | (F.col("stored") < F.col("page_id")), F.col("stored"))
     return rows.join(stored, "digest", "left").select("page_id", "uri", "payload", "digest", refers.alias("refers_to"))
 
 
-def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z", sample_bytes: int = 4 << 20) -> DataFrame:
     """Write all rows of (page_id, uri, payload) as WARC files under a shared folder; return (name, records, bytes).
 
     Each task writes one file under a name of its own, so a repeated task never touches another's file; only
-    files in the returned list belong to the archive. Null payloads and addresses are empty.
+    files in the returned list belong to the archive. Null payloads and addresses are empty. Pages without an id
+    get a record without one. Where an id repeats, each of its rows has a record; rows with the stored id and its
+    payload are all stored. An empty table gives archives without records. The dictionary of each file is built
+    from its first ``sample_bytes`` of records, which a task holds in memory; all records are compressed with it.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +157,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
         store.create_dir(root, recursive=True)
         name, size = f"{uuid.uuid4().hex}.warc.zst", 0
         with store.open_output_stream(f"{root}/{name}") as out:
-            for part in compress(records()):
+            for part in compress(records(), sample_bytes):
                 size += out.write(part)
         yield pa.RecordBatch.from_pydict({"name": [name], "records": [count], "bytes": [size]})
 
@@ -160,32 +166,38 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:
 
 
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
-    """Read the records of listed archive files: page id, type, digest, reference, payload length and body."""
+    """Read the records of listed archive files: page id, type, digest, reference, payload length and body.
+
+    ``files`` is what ``write_archives`` returns. Damaged or missing records are an error.
+    """
     names = ["page_id", "uri", "record_type", "payload_digest", "payload_bytes", "refers_to", "body"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         for batch in batches:
-            for name in batch.column(0).to_pylist():
+            for name, records in zip(*(c.to_pylist() for c in batch.columns)):
                 with store.open_input_stream(f"{root}/{name}") as file:
-                    rows, size = [], 0
+                    rows, size, count = [], 0, 0
                     for raw in decompress(file):
+                        count += 1
                         fields, body = parse_record(raw)
                         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
                         if fields["WARC-Type"] == "response" and hashlib.sha256(body).hexdigest() != digest:
                             raise ValueError(f"damaged record {fields['WARC-Record-ID']} in {name}")
-                        refers = fields.get("X-Refers-To-Page-ID")
-                        rows.append((int(fields["X-Page-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"], digest, int(fields["X-Payload-Length"]), refers and int(refers), body))
+                        page_id, refers = fields.get("X-Page-ID"), fields.get("X-Refers-To-Page-ID")
+                        rows.append((page_id and int(page_id), fields["WARC-Target-URI"], fields["WARC-Type"], digest, int(fields["X-Payload-Length"]), refers and int(refers), body))
                         size += len(body)
                         if size > 4 << 20:
                             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), layout.types)], schema=layout)
                             rows, size = [], 0
+                    if count != records:
+                        raise ValueError(f"{name} has {count} records instead of {records}")
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), layout.types)], schema=layout)
 
     layout = pa.schema(zip(names, [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.binary()]))
     schema = "page_id long, uri string, record_type string, payload_digest string, payload_bytes long, refers_to long, body binary"
-    return files.select("name").repartition(max(1, files.count())).mapInArrow(read, schema)
+    return files.select("name", "records").repartition(max(1, files.count())).mapInArrow(read, schema)
 
 
 def archive_folder(pages: DataFrame) -> str:

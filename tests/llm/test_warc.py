@@ -42,3 +42,25 @@ def test_dictionary_shrinks_similar_records(tmp_path):
 def test_empty_table(pages):
     folder = archive_folder(pages)
     assert read_archives(write_archives(pages.limit(0), folder), folder).count() == 0
+
+
+def test_pages_without_an_id_or_with_a_repeated_one(spark):
+    long = "made up for this test " * 10
+    rows = [(None, "a", long), (7, "b", long), (7, "c", "other" + long), (None, "d", "alone" + long), (None, "e", None), (9, "f", long)]
+    pages = spark.createDataFrame(rows, "page_id long, uri string, payload string")
+    folder = archive_folder(pages)
+    read = {r.uri: (r.page_id, r.record_type, r.refers_to) for r in read_archives(write_archives(pages, folder), folder).collect()}
+    stored = {"b": 7, "c": 7, "d": None, "e": None}
+    assert read == {uri: (i, "response", None) for uri, i in stored.items()} | {"a": (None, "revisit", 7), "f": (9, "revisit", 7)}
+
+
+def test_a_cut_off_archive_is_an_error(spark, pages, tmp_path):
+    files = write_archives(pages.coalesce(1), f"file://{tmp_path}")
+    path = next(tmp_path.glob("*.zst"))
+    whole = path.read_bytes()
+    path.write_bytes(whole[:-5])
+    with path.open("rb") as file, pytest.raises(ValueError, match="ends inside a record"):
+        list(decompress(file))
+    path.write_bytes(whole)
+    with pytest.raises(Exception, match="instead of"):
+        read_archives(files.withColumn("records", files["records"] + 1), f"file://{tmp_path}").collect()
