@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mpilake.llm.rows import ROW, with_row_key
+from mpilake.llm.rows import with_row_key, without_rows
 from mpilake.session import stored
 
 
@@ -56,6 +56,5 @@ def exact_groups(
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """Return one row of each group of equal texts, with all its columns. Ids may repeat or be missing."""
-    rows = with_row_key(docs, id_col)
-    gone = exact_groups(rows, ROW, text_col, keep).where("NOT kept").select(F.col(ROW).alias("__gone"))
-    return rows.join(gone, rows[ROW] == F.col("__gone"), "left_anti").drop(ROW)
+    rows, key = with_row_key(docs, id_col)
+    return without_rows(rows, key, exact_groups(rows, key, text_col, keep).where("NOT kept").select(key))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mpilake.llm.rows import with_row_key, without_rows
 from mpilake.llm.samples import bounded_sample
 from mpilake.llm.textarrays import Texts, reduce_rows, slices
 
@@ -168,7 +169,7 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_
 
 
 def identify_language(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Predict each whole text's language: the id, ``lang_pred`` and ``score`` (probability of that language).
+    """Predict each whole text's language: the id, ``lang_pred``, ``score`` (probability of that language) and ``letters``.
 
     Null texts and texts without a letter give ``und`` and 0. Only the text is looked at. An empty table gives no rows.
     """
@@ -179,9 +180,10 @@ def identify_language(docs: DataFrame, model: Model, id_col: str = "doc_id", tex
         by_language = np.ascontiguousarray(weights.T)
         folded = folded_letters()
         for batch in batches:
-            names, scores = [], []
+            names, scores, found = [], [], []
             for texts in slices(batch.column(1)):
                 grams, offset, letters = ngrams(texts, folded)
+                found.append(letters)
                 totals = np.zeros((len(letters), len(languages)))
                 for k, own in enumerate(by_language):
                     totals[:, k] = reduce_rows(np.add, own[grams[0]] + own[grams[1]] + own[grams[2]], offset)
@@ -192,9 +194,33 @@ def identify_language(docs: DataFrame, model: Model, id_col: str = "doc_id", tex
                 else:
                     names += [UNDETERMINED] * len(letters)
                     scores.append(np.zeros(len(letters)))
-            columns = [batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score"])
+            columns = [batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores])), pa.array(np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "lang_pred", "score", "letters"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    found = docs.select(id_col, text_col).mapInArrow(predict, f"id {kind}, lang_pred string, score double")
+    found = docs.select(id_col, text_col).mapInArrow(predict, f"id {kind}, lang_pred string, score double, letters long")
     return found.withColumnRenamed("id", id_col)
+
+
+def keep_languages(
+    docs: DataFrame,
+    model: Model,
+    languages: Collection[str] | None = None,
+    sure: float = 0.9,
+    least_letters: int = 20,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Drop texts without a letter, and those that are in a language not wanted with a probability of at least ``sure``.
+
+    All languages are wanted by default. Texts with fewer than ``least_letters`` letters tell too little to be sure, and
+    stay. A model that has learned no language drops nothing. All columns are returned; ids may repeat or be missing.
+    """
+    if not model.languages:
+        return docs
+    rows, key = with_row_key(docs, id_col)
+    found = identify_language(rows, model, key, text_col)
+    gone = F.col("lang_pred") == UNDETERMINED
+    if languages is not None:
+        gone |= ~F.col("lang_pred").isin(list(languages)) & (F.col("score") >= sure) & (F.col("letters") >= least_letters)
+    return without_rows(rows, key, found.where(gone).select(key))

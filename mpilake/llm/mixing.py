@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mpilake.llm.rows import ROW, with_row_key
+from mpilake.llm.rows import free_name, with_row_key
 from mpilake.session import stored
 
 #: A word: a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
@@ -141,14 +141,14 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", seed: int = 17, **o
     The columns are those of ``docs``. Options are those of ``mixture``. Rows that share an id, or have none, are
     taken each on its own.
     """
-    rows = with_row_key(docs, id_col)
-    plan = mixture(rows, id_col=ROW, seed=seed, **options).where("copies > 0")
-    plan = plan.select(F.col(ROW).alias("__id"), F.posexplode("shards").alias("__copy", "__shard"))
-    order = F.xxhash64(F.lit(seed), "__id", "__copy")
+    rows, key = with_row_key(docs, id_col)
+    plan = mixture(rows, id_col=key, seed=seed, **options).where("copies > 0")
+    plan = plan.select(F.col(key).alias("id"), F.posexplode("shards").alias("copy", "shard"))
+    place = free_name(rows, "__place")
+    plan = plan.select("id", F.struct("shard", F.xxhash64(F.lit(seed), "id", "copy")).alias(place)).withColumnRenamed("id", f"{place}_id")
     return (
-        rows.join(plan, rows[ROW] == F.col("__id"))
-        .withColumn("__order", order)
-        .repartitionByRange("__shard", "__order")
-        .sortWithinPartitions("__shard", "__order")
+        rows.join(plan, rows[key] == plan[f"{place}_id"])
+        .repartitionByRange(place)
+        .sortWithinPartitions(place)
         .select(*[rows[c] for c in docs.columns])
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mpilake.llm.components import connected_components
-from mpilake.llm.rows import ROW, with_row_key
+from mpilake.llm.rows import has_clear_ids, with_row_key, without_rows
 from mpilake.llm.textarrays import Texts, mix, reduce_rows, slices, span_hashes, split_words, window_hashes
 from mpilake.session import stored
 
@@ -212,10 +212,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents that are connected by pairs of at least the given similarity.
 
     Returns one row per document: the id, ``class_id`` (the smallest id of its group), ``class_size`` and ``kept``
-    (it is that smallest one). Texts without words, nulls among them, are like no other. Ids are taken to be
-    unique. An empty table gives no rows; other columns are ignored. Documents with equal sets of runs are one
-    from the start, so large groups of copies cost no comparisons.
+    (true for one row of the group, one with that id). Texts without words, nulls among them, are like no other. Rows
+    whose id repeats or is missing are compared one by one; a group without any id has a null ``class_id``. An empty
+    table gives no rows; other columns are ignored. Documents with equal sets of runs are one from the start, so large
+    groups of copies cost no comparisons.
     """
+    if has_clear_ids(docs, id_col):
+        return group_rows(docs, id_col, text_col, threshold, width)
+    rows, key = with_row_key(docs.select(id_col, text_col), id_col)
+    found = group_rows(rows, key, text_col, threshold, width).withColumnRenamed("class_id", "class")
+    found = stored(found.join(rows.select(key, F.col(id_col).alias("id")), key), "classes")
+    firsts = found.where("id IS NOT NULL").groupBy("class").agg(F.min(F.struct("id", key)).alias("first"))
+    found = found.join(firsts, "class", "left")
+    kept = F.col(key) == F.coalesce(F.col("first")[key], F.col("class"))
+    return found.select(F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "class_size", kept.alias("kept"))
+
+
+def group_rows(docs: DataFrame, id_col: str, text_col: str, threshold: float, width: int) -> DataFrame:
+    """``near_duplicates`` of a table in which every row has an id of its own."""
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     weights = inverse_frequencies(slim.select("text"), width)
     described = stored(describe(slim, weights, width), "shingles")
@@ -233,8 +247,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return found.select(F.col("id").alias(id_col), "class_id", "class_size", (F.col("id") == F.col("class_id")).alias("kept"))
 
 
-def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, width: int = 5) -> DataFrame:
     """Return one row of each group of near duplicates, with all its columns. Ids may repeat or be missing."""
-    rows = with_row_key(docs, id_col)
-    gone = near_duplicates(rows, ROW, text_col, threshold).where("NOT kept").select(F.col(ROW).alias("__gone"))
-    return rows.join(gone, rows[ROW] == F.col("__gone"), "left_anti").drop(ROW)
+    rows, key = with_row_key(docs, id_col)
+    return without_rows(rows, key, group_rows(rows, key, text_col, threshold, width).where("NOT kept").select(key))

@@ -23,6 +23,19 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert right.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
 
 
+def test_only_documents_surely_in_an_unwanted_language_go(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
+    model = language_id.train(docs)
+    extra = docs.limit(1).withColumn("lang", F.lit("none"))
+    docs = docs.unionByName(extra.withColumn("text", F.lit("12 + 3"))).unionByName(extra.withColumn("text", F.lit("ok")))
+    kept = language_id.keep_languages(docs, model, ["en"])
+    assert kept.columns == docs.columns
+    counts = {r.lang: r["count"] for r in docs.where("length(text) > 40").groupBy("lang").count().collect()}
+    left = {r.lang: r["count"] for r in kept.where("length(text) > 40").groupBy("lang").count().collect()}
+    assert left["en"] > 0.99 * counts["en"] and left.get("fr", 0) < 0.1 * counts["fr"]
+    assert [r.text for r in kept.where("lang = 'none'").collect()] == ["ok"]
+
+
 def test_language_scores_equal_a_plain_sum(documents):
     rng = np.random.default_rng(4)
     model = language_id.Model(["de", "en"], rng.normal(size=(language_id.FEATURES, 2)).astype(np.float32), np.array([0.1, -0.2]))

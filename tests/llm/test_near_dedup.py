@@ -76,3 +76,18 @@ def test_rows_that_share_an_id_are_decided_one_by_one(documents):
     docs = docs.withColumn("doc_id", F.expr("element_at(array(1, 1, 1, 2, null, null), int(doc_id) + 1)"))
     left = [r.text[0] for r in drop_near_copies(docs).collect()]
     assert sorted(left) == ["a", "b", "c"]
+
+
+def test_every_row_is_reported_whatever_its_id(documents):
+    one, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    docs = documents([one, one + " end", other, one, other + " end", third, third])
+    docs = docs.withColumn("doc_id", F.expr("element_at(array(4, 4, 1, 2, null, null, null), int(doc_id) + 1)"))
+    found = [(r.doc_id, r.class_id, r.class_size) for r in near_duplicates(docs).collect()]
+    assert Counter(found) == Counter([(4, 2, 3), (4, 2, 3), (2, 2, 3), (1, 1, 2), (None, 1, 2), (None, None, 2), (None, None, 2)])
+    kept = [(r.doc_id, r.class_id) for r in near_duplicates(docs).where("kept").collect()]
+    assert Counter(kept) == Counter([(2, 2), (1, 1), (None, None)])
+
+
+def test_columns_named_like_helpers_survive(documents):
+    docs = documents(["a b c", "a b c", "d"]).withColumn("__row", F.lit("x")).withColumn("__gone", F.lit("y"))
+    assert {(r.doc_id, r["__row"], r["__gone"]) for r in drop_near_copies(docs).collect()} == {(0, "x", "y"), (2, "x", "y")}
