@@ -7,27 +7,18 @@ return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mpilake.llm import exact_dedup, language_id, mixing, near_dedup, packing
 from mpilake.llm.queries import tokenizer_file
-from mpilake.llm.rows import ROW, with_row_key
 from mpilake.session import read_table, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without a letter.
+    """Drop documents in no language: those without a letter. Every language is wanted.
 
-    Short and mixed texts resemble several languages and stay. Where no document names its language, none can be
-    learned, and all stay.
+    Where no document names its language, none can be learned, and all stay.
     """
-    model = language_id.train(docs)
-    if not model.languages:
-        return docs
-    rows = with_row_key(docs)
-    found = language_id.identify_language(rows, model, id_col=ROW)
-    gone = found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col(ROW).alias("__gone"))
-    return rows.join(gone, rows[ROW] == F.col("__gone"), "left_anti").drop(ROW)
+    return language_id.keep_languages(docs, language_id.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
