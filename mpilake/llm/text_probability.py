@@ -45,7 +45,7 @@ OWN_CODES = 128
 #: counts for the 256 codes.
 CONTEXTS, ROWS = 4, 512
 
-#: Words to which weights are fitted at a time.
+#: Words to which weights are fitted at a time, and for which odds are looked up at a time.
 FITTED = 1 << 16
 
 #: Step of the refinement.
@@ -233,10 +233,11 @@ def count_bits(texts: DataFrame, vocabulary: Vocabulary, pairs: np.ndarray) -> t
     return odds.ravel(), found[slots:]
 
 
-def code_paths(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each of the 8 bits of each code: its node in the code tree, and the bit itself as -1 or 1."""
-    code, depth = codes.astype(np.int32) | 256, np.arange(8)[:, None]
-    return code >> (8 - depth), ((code >> (7 - depth) & 1) * 2 - 1).astype(np.float32)
+def signed_odds(codes: np.ndarray, rows: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """What each context says for each of the 8 bits of each code, as log-odds of its true value: (depth, context, word)."""
+    code, depth = codes.astype(np.int32) | 256, np.arange(8, dtype=np.int32)[:, None]
+    side = ((code >> (7 - depth) & 1) * 2 - 1).astype(np.float32)
+    return odds.take(rows + (code >> (8 - depth))[:, None]) * side[:, None]
 
 
 def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: np.ndarray, rate: float) -> np.ndarray:
@@ -247,26 +248,31 @@ def mix_bits(codes: np.ndarray, offset: np.ndarray, odds: np.ndarray, weights: n
     """
     rows, length = context_rows(codes, offset), np.diff(offset)
     order = np.argsort(-length, kind="stable")
-    first, length = offset[:-1][order], length[order]
-    own = np.repeat(weights.astype(np.float32)[:, :, None], len(first), 2)  # depth, context, text
-    out = np.zeros(len(codes), np.float32)
-    active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), "left")
-    for step, number in enumerate(active.tolist()):
-        at = first[:number] + step
-        node, side = code_paths(codes[at])
-        inputs = odds.take(rows[:, at] + node[:, None])
-        gate = own[:, :, :number]
-        chance = 1 / (1 + np.exp(np.clip((gate * inputs).sum(1) * -side, -9, 9)))
-        out[at] = np.log10(chance).sum(0)
-        inputs *= (side * (1 - chance) * np.float32(rate))[:, None]
-        gate += inputs
+    active = np.searchsorted(-length[order], -np.arange(length.max(initial=0)), "left")
+    starts = np.concatenate([[0], np.cumsum(active)])
+    text = np.repeat(np.argsort(order), length)
+    turn = np.empty(len(codes), np.int64)  # all first words, then all second ones, and so on
+    turn[starts[np.arange(len(codes)) - np.repeat(offset[:-1], length)] + text] = np.arange(len(codes))
+    own = np.repeat(weights.astype(np.float32)[None], len(length), 0)  # text, depth, context
+    chances, loaded, end = np.empty((len(codes), 8), np.float32), 0, 0
+    for first, after in zip(starts.tolist(), starts[1:].tolist()):
+        if after > end:
+            loaded, end = first, max(after, int(starts[np.searchsorted(starts, first + FITTED, "right") - 1]))
+            at = turn[loaded:end]
+            inputs = np.ascontiguousarray(signed_odds(codes[at], rows[:, at], odds).transpose(2, 0, 1))
+        one, gate = inputs[first - loaded : after - loaded], own[: after - first]
+        total = np.einsum("tdc,tdc->td", gate, one)
+        chance = 1 / (1 + np.exp(-total.clip(-9, 9, out=total)))
+        chances[first:after] = chance
+        gate += one * ((1 - chance) * np.float32(rate))[:, :, None]
+    out = np.empty(len(codes), np.float32)
+    out[turn] = np.log10(chances).sum(1)
     return out
 
 
-def fit_weights(codes: np.ndarray, rows: np.ndarray, odds: np.ndarray, passes: int = 4) -> np.ndarray:
+def fit_weights(codes: np.ndarray, rows: np.ndarray, odds: np.ndarray, passes: int = 3) -> np.ndarray:
     """The weights under which the codes are likeliest, by Newton's method; few words leave them near the mean."""
-    node, side = code_paths(codes)
-    inputs = odds.take(rows + node[:, None]) * side[:, None]  # depth, context, word
+    inputs = signed_odds(codes, rows, odds)
     start = np.full((8, CONTEXTS), 1 / CONTEXTS)
     weights = start
     for _ in range(passes):
