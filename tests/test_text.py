@@ -2,6 +2,7 @@ import datetime as dt
 import re
 import unicodedata
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from mpilake.functions import text as T
@@ -94,3 +95,14 @@ def test_common_subsequence_of_long_names():
     names = ["".join(draw.choices("abcd é", k=n)) for n in (0, 1, 63, 64, 65, 66, 128, 129, 200, 200)]
     pairs = [(a, b) for a in names for b in names]
     assert lcs_lengths(*zip(*pairs)).tolist() == [plain(a, b) for a, b in pairs]
+
+
+def test_pairs_of_numbered_names_compare_short_and_long_names():
+    from mpilake.functions.similarity import lcs_lengths, lcs_of_pairs
+
+    names = ["", "rakoto jean", "ràkoto jéan", "x" * 64, "x" * 65 + "rakoto", "a\0b", "a\0c", "漢字 rakoto"]
+    a, b = (x.ravel() for x in np.indices((len(names), len(names))))
+    found = lcs_of_pairs(names, a, b)
+    assert found.tolist() == lcs_lengths([names[i] for i in a], [names[i] for i in b]).tolist()
+    assert found.reshape(len(names), -1).diagonal().tolist() == [len(name) for name in names]
+    assert found.reshape(len(names), -1)[1].tolist() == [0, 11, 9, 0, 6, 1, 1, 6]
