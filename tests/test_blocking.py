@@ -36,6 +36,14 @@ def test_no_tile_pair_holds_a_large_part_of_a_hot_block(spark, monkeypatch):
     assert len(sizes) == 15 * 16 / 2 and max(sizes) < 90
 
 
+def test_pairs_of_few_rows_are_spread_over_many_tasks(spark):
+    rng = random.Random(5)
+    rows = [rec(f"{i:03d}", "rama" + invented_name(rng), birth=dt.date(1950, 1, 1) + dt.timedelta(i % 90)) for i in range(180)]
+    pairs = I.block_candidates(spark.createDataFrame(rows, SCHEMA))
+    assert pairs.count() == 180 * 179 // 2
+    assert pairs.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_few_names_of_a_hot_block_are_compared(monkeypatch):
     # 1,500 made-up people share a placeholder date and a town; some names are altered copies of others.
     rng = random.Random(6)
