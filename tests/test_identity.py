@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mpilake.operators import identity as I
+from mpilake.operators.blocking import pair_groups
 from sequential_model import resolve as model_resolve
 
 SCHEMA = ("source_system string, source_patient_id string, first_name string, last_name string, full_name string, "
@@ -231,3 +232,20 @@ def test_probable_matches_brute_force(spark):
     got = {(r["earlier_id"], r["later_id"]): (r["earlier_records"], r["later_records"], round(r["score"] * 1000))
            for r in I.probable_matches(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert want and got == want
+
+
+@pytest.mark.parametrize("percent", [45, 50, 60, 65, 70])
+def test_low_thresholds_match_sequential_model(spark, percent):
+    rows = _random_rows(random.Random(percent), 60)
+    cols = ["source_system", "source_patient_id", "first_name", "last_name", "full_name", "birth_date", "cin", "birth_city", "address", "gender", "phone"]
+    want = model_resolve([dict(zip(cols, r)) for r in rows], threshold=10 * percent)
+    got = decide(spark, rows, I.MatchSpec(threshold=percent / 100))
+    assert {k[1]: (v[0], v[1], round(v[2], 3)) for k, v in want.items()} == {k: (v[0], v[1], round(v[2], 3)) for k, v in got.items()}
+
+
+def test_a_common_name_beginning_alone_makes_no_pairs_to_score(spark):
+    # Made-up people of one town with different names and birth dates: at 0.60 only equal names could match.
+    rows = [rec(f"{i:03d}", f"rama {'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}", birth=dt.date(1950, 1, 1) + dt.timedelta(i), city="Tana") for i in range(100)]
+    spec = I.MatchSpec(threshold=0.60)
+    view = I.match_view(spark.createDataFrame(rows, SCHEMA), spec).withColumn("id", F.col("source_patient_id"))
+    assert pair_groups(view, I._block_keys(I._probable_keys(spec), spec)).count() == 0
