@@ -186,19 +186,28 @@ _NONE = "\u0002"
 
 
 def _keys(view: DataFrame) -> DataFrame:
-    """Per record: its order, twin class (tkey), exact-key group (ekey) and birth+strong-id group (skey).
+    """Per record: its number in processing order (ord), twin class (tkey), exact-key group (ekey) and
+    birth+strong-id group (skey). A group is named by the number of its first record; an ekey or skey that no
+    other record has is NULL.
 
     Two records are exact matches exactly when they share an ekey or an skey, so both are equivalence
-    classes and exact matching never needs record pairs.
+    classes and exact matching never needs record pairs. All that follows shuffles these numbers, not names.
     """
+    checkpoint_root(view.sparkSession)
+    # Stored before the sort, which reads its input twice; stored after it, because the numbers depend on the partitions.
+    rows = view.checkpoint(eager=True).orderBy("src_rank", *reversed(_KEY)).withColumn("ord", F.monotonically_increasing_id()).checkpoint(eager=True)
     birth = F.coalesce(F.col("birth_date").cast("string"), F.lit(_NONE))
-    tkey = F.concat_ws("\u0001", birth, "strong", "fold", "lname", F.coalesce("city_key", F.lit(_NONE)))
-    ekey = F.when(~_exact_key_empty(), F.concat_ws("\u0001", birth, "strong", "fold"))
-    skey = F.when(F.col("birth_date").isNotNull() & (F.col("strong") != ""), F.concat_ws("\u0001", birth, "strong"))
-    return view.select(
-        *_KEY, "src_rank", F.struct("src_rank", "source_patient_id").alias("ord"), tkey.alias("tkey"), ekey.alias("ekey"),
-        skey.alias("skey"), "birth_date", "strong", "city_key", "fold", "lname", "prefix",
-    )
+    texts = {
+        "tkey": F.concat_ws("\u0001", birth, "strong", "fold", "lname", F.coalesce("city_key", F.lit(_NONE))),
+        "ekey": F.when(~_exact_key_empty(), F.concat_ws("\u0001", birth, "strong", "fold")),
+        "skey": F.when(F.col("birth_date").isNotNull() & (F.col("strong") != ""), F.concat_ws("\u0001", birth, "strong")),
+    }
+    digests = F.array(*(F.unhex(F.md5(F.concat(F.lit(name), text))) for name, text in texts.items()))
+    entries = rows.select("ord", F.posexplode(digests).alias("kind", "digest")).where("digest IS NOT NULL")
+    shared = entries.groupBy("digest").agg(F.min("ord").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    firsts = [F.max(F.when(F.col("kind") == i, F.col("first"))).alias(name) for i, name in enumerate(texts)]
+    groups = entries.join(shared, "digest").groupBy("ord").agg(*firsts)
+    return rows.join(groups, "ord", "left").withColumn("tkey", F.coalesce("tkey", "ord"))
 
 
 def class_edges(keyed: DataFrame, spec: MatchSpec) -> DataFrame:
@@ -208,10 +217,10 @@ def class_edges(keyed: DataFrame, spec: MatchSpec) -> DataFrame:
     Copies of one record form one class, so a heavily copied record costs one row here, not a clique.
     """
     names = _probable_keys(spec)
-    schema = "a string, b string, score int, block_rank int"
+    schema = "a bigint, b bigint, score int, block_rank int"
     if not names:
         return keyed.sparkSession.createDataFrame([], schema)
-    classes = keyed.select(*_CLASS_FIELDS).dropDuplicates(["tkey"]).withColumnRenamed("tkey", "id")
+    classes = keyed.where("ord = tkey").select(*_CLASS_FIELDS).withColumnRenamed("tkey", "id")
     pairs = pairs_in_blocks(classes, _block_keys(names, spec), _weights(spec, spec.t))
     ways = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     return pairs.select(ways.alias("way"), "score", F.col("block").alias("block_rank")).select("way.a", "way.b", "score", "block_rank")
@@ -240,16 +249,14 @@ def _group_marks(state: DataFrame) -> DataFrame:
 
 def _neighbour_groups(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     """Per record, the groups holding its possible earlier matches: its own exact-key and strong-id groups
-    (every member is an exact match) and every twin class with a probable edge to its own class."""
-    own = keyed.select(
-        *_KEY, "ord",
-        F.explode(F.filter(F.array(
-            F.struct(F.lit("e").alias("kind"), F.col("ekey").alias("key")),
-            F.struct(F.lit("s").alias("kind"), F.col("skey").alias("key")),
-        ), lambda g: g["key"].isNotNull())).alias("g"),
-    ).select(*_KEY, "ord", F.col("g.kind").alias("kind"), F.col("g.key").alias("key"))
-    near = keyed.join(edges.withColumnRenamed("b", "tkey"), "tkey").select(*_KEY, "ord", F.lit("t").alias("kind"), F.col("a").alias("key"))
-    return own.unionByName(near)
+    (every member is an exact match) and every twin class with a probable edge to its own class. Groups that
+    begin with the record or after it hold none."""
+    own = keyed.select("ord", F.explode(F.array(
+        F.struct(F.lit("e").alias("kind"), F.col("ekey").alias("key")),
+        F.struct(F.lit("s").alias("kind"), F.col("skey").alias("key")),
+    )).alias("g")).select("ord", "g.kind", "g.key")
+    near = keyed.select("ord", "tkey").join(edges.withColumnRenamed("b", "tkey"), "tkey").select("ord", F.lit("t").alias("kind"), F.col("a").alias("key"))
+    return own.unionByName(near).where("key < ord")
 
 
 def _before(a, b) -> Column:
@@ -265,12 +272,12 @@ def _decide_masters(keyed: DataFrame, edges: DataFrame) -> DataFrame:
     earlier master would have linked them already. Neighbours are read through group marks (earliest new master and
     earliest open member), so no round lists record pairs, however large a group is.
     """
-    active = keyed.select(*_KEY, "ord", "tkey", "ekey", "skey", F.lit(0).alias("st"))
+    active = keyed.select("ord", "tkey", "ekey", "skey", F.lit(0).alias("st"))
     pending = _neighbour_groups(keyed, edges).checkpoint(eager=True)
     settled = []
     ord_ = F.col("ord")
     while True:  # every round settles at least the earliest open record
-        votes = pending.join(_group_marks(active), ["kind", "key"]).groupBy(*_KEY).agg(
+        votes = pending.join(_group_marks(active), ["kind", "key"]).groupBy("ord").agg(
             F.max(_before(F.col("mm"), ord_)).alias("has_master"), F.max(_before(F.col("mo"), ord_)).alias("open_before")
         )
         new_st = (
@@ -278,15 +285,15 @@ def _decide_masters(keyed: DataFrame, edges: DataFrame) -> DataFrame:
             .when(~F.coalesce(F.col("open_before"), F.lit(False)), F.lit(1))
             .otherwise(F.lit(0))
         )
-        active = active.where(F.col("st") == 0).join(votes, _KEY, "left").select(
-            *_KEY, "ord", "tkey", "ekey", "skey", new_st.alias("st")).checkpoint(eager=True)
+        active = active.where(F.col("st") == 0).join(votes, "ord", "left").select(
+            "ord", "tkey", "ekey", "skey", new_st.alias("st")).checkpoint(eager=True)
         settled.append(active.where(F.col("st") != 0))
         if len(settled) == 16:  # a long chain of records takes many rounds
             settled = [reduce(DataFrame.unionByName, settled).checkpoint(eager=True)]
         left = active.where(F.col("st") == 0)
         if left.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        pending = pending.join(left.select(*_KEY), _KEY, "left_semi").checkpoint(eager=True)
+        pending = pending.join(left.select("ord"), "ord", "left_semi").checkpoint(eager=True)
         active = active.where(F.col("st") != 2)
 
 
@@ -297,51 +304,48 @@ def resolve_view(view: DataFrame, spec: MatchSpec = CIN_PROFILE,
     ``existing`` lists masters decided earlier (source_system, source_patient_id, master_patient_id): they
     keep their ids and get no new decision; new masters are numbered from ``offset`` + 1.
     """
-    checkpoint_root(view.sparkSession)
     keyed = _keys(view).checkpoint(eager=True)
-    return _decide(keyed, class_edges(keyed, spec).checkpoint(eager=True), existing, offset)
+    names = keyed.select("ord", *_KEY)
+    if existing is not None:
+        existing = names.join(existing.select(*_KEY, "master_patient_id"), _KEY).select("ord", "master_patient_id")
+    decided = _decide(keyed, class_edges(keyed, spec).checkpoint(eager=True), existing, offset)
+    return decided.join(names, "ord").select("master_patient_id", *_KEY, "method", "score")
 
 
 def _decide(keyed: DataFrame, edges: DataFrame, existing: DataFrame | None = None, offset: int = 0) -> DataFrame:
-    """Settle the masters, then pick each linked record's master."""
+    """Settle the masters, then pick each linked record's master: ord, master_patient_id, method, score."""
     state = _decide_masters(keyed, edges)
 
-    all_masters = state.where(F.col("st") == 1).select(*_KEY, "ord")
+    new = state.where(F.col("st") == 1).select("ord")
     if existing is not None:
-        old = all_masters.join(existing.select(*_KEY, "master_patient_id"), _KEY)
-        new = all_masters.join(existing.select(*_KEY), _KEY, "left_anti")
-    else:
-        old, new = None, all_masters
-    numbered = dense_number(new.withColumn("src_rank", F.col("ord.src_rank")), ["src_rank", "source_patient_id"], "master_no")
-    masters = numbered.select("ord", *_KEY, master_id(F.col("master_no") + F.lit(offset)).alias("master_patient_id"))
-    new_masters = masters.select("master_patient_id", *_KEY, F.lit("new_master").alias("method"), F.lit(1.0).alias("score"))
-    if old is not None:
-        masters = masters.unionByName(old.select("ord", *_KEY, "master_patient_id"))
+        old = new.join(existing, "ord")
+        new = new.join(existing, "ord", "left_anti")
+    masters = dense_number(new, ["ord"], "master_no").select("ord", master_id(F.col("master_no") + F.lit(offset)).alias("master_patient_id"))
+    new_masters = masters.select("ord", "master_patient_id", F.lit("new_master").alias("method"), F.lit(1.0).alias("score"))
+    if existing is not None:
+        masters = masters.unionByName(old)
 
     # Each linked record: its oldest exact master, else the best probable class (score, block kind, age).
     linked = state.where(F.col("st") == 2)
-    marks = _group_marks(state)
-    marks_t = marks.where(F.col("kind") == "t").select(F.col("key").alias("tkey"), "mm")
-    marks_e = marks.where(F.col("kind") == "e").select(F.col("key").alias("ekey"), F.col("mm").alias("mm_e"))
-    marks_s = marks.where(F.col("kind") == "s").select(F.col("key").alias("skey"), F.col("mm").alias("mm_s"))
+    marks = _group_marks(state).where(F.col("mm").isNotNull())
+    marks_t, marks_e, marks_s = (marks.where(F.col("kind") == k).select(F.col("key").alias(f"{k}key"), F.col("mm").alias(f"mm_{k}")) for k in "tes")
     ord_ = F.col("ord")
     exact = linked.join(marks_e, "ekey", "left").join(marks_s, "skey", "left").select(
-        *_KEY, "ord", "tkey",
+        "ord", "tkey",
         F.least(F.when(_before(F.col("mm_e"), ord_), F.col("mm_e")), F.when(_before(F.col("mm_s"), ord_), F.col("mm_s"))).alias("exact_master"),
     )
-    options = edges.join(marks_t.withColumnRenamed("tkey", "a"), "a").select(F.col("b").alias("tkey"), "mm", "score", "block_rank")
-    probable = exact.where(F.col("exact_master").isNull()).join(options, "tkey").where(_before(F.col("mm"), ord_)).groupBy(*_KEY).agg(
-        F.min(F.struct((-F.col("score")).alias("k1"), F.col("block_rank").alias("k2"), F.col("mm").alias("k3"), F.col("score").alias("s"))).alias("b")
+    options = edges.join(marks_t.withColumnRenamed("tkey", "a"), "a").select(F.col("b").alias("tkey"), F.col("mm_t").alias("mm"), "score", "block_rank")
+    probable = exact.where(F.col("exact_master").isNull()).join(options, "tkey").where(_before(F.col("mm"), ord_)).groupBy("ord").agg(
+        F.min(F.struct((-F.col("score")).alias("k1"), F.col("block_rank").alias("k2"), F.col("mm").alias("k3"))).alias("b")
     )
-    chosen = exact.join(probable, _KEY, "left").select(
-        *_KEY,
+    chosen = exact.join(probable, "ord", "left").select(
+        "ord",
         F.coalesce(F.col("exact_master"), F.col("b.k3")).alias("master_ord"),
         F.when(F.col("exact_master").isNotNull(), F.lit("exact")).otherwise(F.lit("probabilistic")).alias("method"),
-        F.when(F.col("exact_master").isNotNull(), F.lit(1.0)).otherwise(F.col("b.s") / F.lit(1000.0)).alias("score"),
+        F.when(F.col("exact_master").isNotNull(), F.lit(1.0)).otherwise(-F.col("b.k1") / F.lit(1000.0)).alias("score"),
     )
     ids = masters.select(F.col("ord").alias("master_ord"), "master_patient_id")
-    linked_decisions = chosen.join(ids, "master_ord").select("master_patient_id", *_KEY, "method", "score")
-    return new_masters.unionByName(linked_decisions)
+    return new_masters.unionByName(chosen.join(ids, "master_ord").select("ord", "master_patient_id", "method", "score"))
 
 
 def resolve_identities(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataFrame:
@@ -355,22 +359,18 @@ def resolve_at_thresholds(records: DataFrame, percents: list[int], spec: MatchSp
     Pairs are compared once, at the lowest threshold. Then all thresholds are settled side by side, each with records and
     groups of its own. Master ids are numbered over all of them, so they only tell masters apart.
     """
-    checkpoint_root(records.sparkSession)
     keyed = _keys(match_view(records, spec)).checkpoint(eager=True)
     edges = class_edges(keyed, replace(spec, threshold=min(percents) / 100)).checkpoint(eager=True)
     percent = F.explode(F.array(*map(F.lit, percents))).alias("pct")
 
     def apart(df: DataFrame, columns: list[str]) -> DataFrame:
-        marked = {c: F.concat_ws(":", "pct", c) for c in columns}
-        return df.withColumns({c: F.when(F.col(c).isNotNull(), marked[c]) for c in columns}).drop("pct")
+        # Numbers of different thresholds differ, and those of one threshold keep their order.
+        return df.withColumns({c: F.col(c) * 128 + F.col("pct") for c in columns}).drop("pct")
 
-    copies = apart(keyed.select("*", percent), ["source_system", "tkey", "ekey", "skey"])
+    copies = apart(keyed.select("ord", "tkey", "ekey", "skey", percent), ["ord", "tkey", "ekey", "skey"])
     kept = apart(edges.select("*", percent).where(F.col("score") >= F.col("pct") * 10), ["a", "b"])
-    # The order of records only matters within one threshold, but each record needs an order of its own.
-    copies = copies.withColumn("ord", F.struct("src_rank", "source_patient_id", F.col("source_system").alias("copy")))
-    parts = F.split("source_system", ":")
-    decided = _decide(copies.checkpoint(eager=True), kept.checkpoint(eager=True))
-    return decided.withColumn("threshold_pct", parts[0].cast("int")).withColumn("source_system", parts[1])
+    decided = _decide(copies, kept).withColumn("threshold_pct", (F.col("ord") % 128).cast("int")).withColumn("ord", F.expr("ord div 128"))
+    return decided.join(keyed.select("ord", *_KEY), "ord").select("master_patient_id", *_KEY, "method", "score", "threshold_pct")
 
 
 def merge_conflicts(decisions: DataFrame, records: DataFrame) -> DataFrame:
@@ -471,7 +471,6 @@ def probable_matches(records: DataFrame, spec: MatchSpec = CIN_PROFILE) -> DataF
     Records alike in every compared field count as one: a pair names the first record of either side, in
     processing order, and how many records each side has.
     """
-    checkpoint_root(records.sparkSession)
     keyed = _keys(match_view(records, spec)).checkpoint(eager=True)
     first = F.min(F.struct("src_rank", "source_patient_id", "source_system"))
     sides = keyed.groupBy("tkey").agg(first.alias("r"), F.count(F.lit(1)).alias("n"))

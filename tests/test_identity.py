@@ -249,3 +249,11 @@ def test_a_common_name_beginning_alone_makes_no_pairs_to_score(spark):
     spec = I.MatchSpec(threshold=0.60)
     view = I.match_view(spark.createDataFrame(rows, SCHEMA), spec).withColumn("id", F.col("source_patient_id"))
     assert pair_groups(view, I._block_keys(I._probable_keys(spec), spec)).count() == 0
+
+
+def test_records_like_no_other_need_no_look_at_groups(spark):
+    rows = [rec(f"{i:02d}", f"hery {'abcdefghij'[i % 10] * 4}{i}", birth=dt.date(1950, 1, 1) + dt.timedelta(i), cin=f"9{i:05d}") for i in range(30)]
+    keyed = I._keys(I.match_view(spark.createDataFrame([*rows, rec("99", *rows[0][4:5], birth=rows[0][5], cin=rows[0][6])], SCHEMA)))
+    assert {keyed.schema[c].dataType.simpleString() for c in ("ord", "tkey", "ekey", "skey")} == {"bigint"}
+    looks = I._neighbour_groups(keyed, I.class_edges(keyed, I.CIN_PROFILE)).collect()
+    assert sorted(r["kind"] for r in looks) == ["e", "s"] and len({r["ord"] for r in looks}) == 1
