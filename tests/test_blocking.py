@@ -44,6 +44,17 @@ def test_pairs_of_few_rows_are_spread_over_many_tasks(spark):
     assert pairs.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
 
 
+def test_listed_pairs_need_no_further_step(spark):
+    rng = random.Random(7)
+    rows = [rec(f"{i:03d}", "rama" + invented_name(rng)) for i in range(40)]
+    pairs = I.block_candidates(spark.createDataFrame(rows, SCHEMA))
+    assert pairs._jdf.queryExecution().optimizedPlan().nodeName() == "MapInArrow"
+    names = {r[1]: r[4].lower() for r in rows}
+    for r in pairs.collect():
+        a, b = names[r["earlier_id"]], names[r["later_id"]]
+        assert r["earlier_id"] < r["later_id"] and r["block"] == "prefix" and r["name_sim"] == 2.0 * lcs(a, b) / len(a + b)
+
+
 def test_few_names_of_a_hot_block_are_compared(monkeypatch):
     # 1,500 made-up people share a placeholder date and a town; some names are altered copies of others.
     rng = random.Random(6)
