@@ -66,12 +66,12 @@ def fold_name_key(c) -> Column:
     """
     src, dst, expansions = _fold_tables()
     value = F.coalesce(_col(c), F.lit(""))
-    several = F.str_to_map(F.lit(",".join(f"{ch}:{out}" for ch, out in expansions.items())), F.lit(","), F.lit(":"))
+    several = F.map_from_arrays(*(F.split(F.lit(",".join(side)), ",") for side in (expansions, expansions.values())))
     letters = F.regexp_extract_all(value, F.lit("(?s)."), F.lit(0))
     expanded = F.array_join(F.transform(letters, lambda ch: F.coalesce(F.element_at(several, ch), ch)), "")
-    value = F.when(value.rlike("[" + re.escape("".join(expansions)) + "]"), expanded).otherwise(value)
-    value = F.translate(value, src, dst)
-    return F.regexp_replace(F.lower(value), "[^a-z0-9]", "")
+    # Most names are ASCII, one byte for each character, and need no table.
+    plain = F.octet_length(value) == F.length(value)
+    return F.regexp_replace(F.lower(F.when(plain, value).otherwise(F.translate(expanded, src, dst))), "[^a-z0-9]+", "")
 
 
 def digits_only(c) -> Column:

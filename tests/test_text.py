@@ -36,6 +36,22 @@ def test_fold_name_key_matches_nfkd(spark):
     assert got[:3] == ["jeandupont", "helene", "jravo"]
 
 
+def test_names_without_accents_fold_about_as_fast_as_they_are_lower_cased(spark):
+    import time
+
+    names = spark.range(0, 400_000, 1, 4).select(F.concat(F.lit("Rakoto Jean-"), F.col("id").cast("string")).alias("v"))
+
+    def seconds(column):
+        taken = []
+        for _ in range(4):  # the first runs also compile
+            start = time.perf_counter()
+            names.agg(F.sum(F.hash(column))).collect()
+            taken.append(time.perf_counter() - start)
+        return min(taken)
+
+    assert seconds(T.fold_name_key("v")) < 4 * seconds(F.regexp_replace(F.lower("v"), "[^a-z0-9]", ""))
+
+
 def test_national_id(spark):
     values = ["101 02404 5", "abc123", "N/A", None, "1234567890123", "00012345", "115-057-297-677"]
     assert _one(spark, values, T.clean_national_id) == ["101024045", "", "", "", "", "00012345", "115057297677"]
