@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mpilake.functions.similarity import lcs_lengths, lcs_of_pairs
@@ -173,15 +173,22 @@ def pair_groups(rows: DataFrame, keys: list[Column]) -> DataFrame:
     slim = rows.select("id", "lname", "city_key", *missing, *(key.alias(name) for key, name in zip(keys, named)))
     entries = F.posexplode(F.array(*named)).alias("kind", "value")
     entered = slim.select(*fields, entries).where("value IS NOT NULL")
-    # Blocks of one record have no pairs.
-    sizes = entered.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    tiled = entered.join(sizes, ["kind", "value"]).withColumn("tiles", F.ceil(F.col("size") / TILE))
+    # Only blocks of more than a tile are cut. They are few, so that rows need not be moved to learn of them. Blocks are counted
+    # by a hash: if two share one, both are cut into more tiles than they need.
+    entered = entered.withColumn("block", F.xxhash64("kind", "value"))
+    large = entered.groupBy("block").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > TILE)
+    tiled = entered.join(F.broadcast(large), "block", "left").withColumn("tiles", F.coalesce(F.ceil(F.col("size") / TILE), F.lit(1)))
     tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     low, high = F.least("tile", "other"), F.greatest("tile", "other")
     side = F.when(F.col("tile") == F.col("other"), 0).when(F.col("tile") < F.col("other"), 1).otherwise(2)
-    # Two hashes name a group; its rows are still compared by the keys themselves.
-    group = F.concat(*(F.hex(F.xxhash64(F.lit(seed), "kind", "value", low, high)) for seed in (1, 2)))
-    return tiled.select(group.alias("group"), side.alias("side"), "kind", *fields)
+    # A digest names a group; its rows are still compared by the keys themselves.
+    group = F.unhex(F.md5(F.concat_ws("\u0001", "kind", "value", low, high)))
+    # A few rows make very many pairs, so the number of tasks must not follow from the size of the rows.
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    dealt = tiled.select(group.alias("group"), side.alias("side"), "kind", *fields).repartition(tasks, "group")
+    # One record has no pairs. A group lies whole in its task, so that is seen there.
+    return dealt.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("group"))).where("n > 1").drop("n")
 
 
 def pairs_in_blocks(rows: DataFrame, keys: list[Column], weights: Weights, columns: dict[str, str] = PLAIN_PAIRS) -> DataFrame:
@@ -198,10 +205,7 @@ def pairs_in_blocks(rows: DataFrame, keys: list[Column], weights: Weights, colum
     types = {side: rows.schema["id"].dataType for side in "ab"}
     types |= {f"{side}.{f.name}": f.dataType for side in "ab" for f in getattr(types[side], "fields", [])}
     schema = ", ".join(f"`{name}` {PAIR_TYPES.get(source) or types[source].simpleString()}" for name, source in columns.items())
-    # A few rows make very many pairs, so the number of tasks must not follow from the size of the rows.
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    placed = pair_groups(rows, keys).repartition(tasks, "group").sortWithinPartitions("group", "side")
+    placed = pair_groups(rows, keys).sortWithinPartitions("group", "side")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []

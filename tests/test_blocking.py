@@ -36,6 +36,18 @@ def test_no_tile_pair_holds_a_large_part_of_a_hot_block(spark, monkeypatch):
     assert len(sizes) == 15 * 16 / 2 and max(sizes) < 90
 
 
+def test_names_are_moved_once_to_be_compared(spark):
+    rows = spark.createDataFrame(_random_rows(random.Random(3), 50), SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to be broadcast
+    try:
+        view = I.match_view(rows).withColumn("id", F.col("source_patient_id"))
+        plan = B.pair_groups(view, [F.col("birth_date").cast("string")])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The other one counts the rows of each block.
+    assert plan.count("Exchange hashpartitioning(group") == 1 and plan.count("Exchange hashpartitioning") == 2
+
+
 def test_pairs_of_few_rows_are_spread_over_many_tasks(spark):
     rng = random.Random(5)
     rows = [rec(f"{i:03d}", "rama" + invented_name(rng), birth=dt.date(1950, 1, 1) + dt.timedelta(i % 90)) for i in range(180)]
