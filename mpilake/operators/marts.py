@@ -195,9 +195,9 @@ BUSINESS_DOMAINS = [
 ]
 
 
-def _payload(df: DataFrame):
-    """JSON object of the row's non-null columns, values as text."""
-    return F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns]))
+def _as_text(df: DataFrame):
+    """The row's columns as text, in one struct."""
+    return F.struct(*[F.col(c).cast("string").alias(c) for c in df.columns])
 
 
 def link_records(frames: dict[str, DataFrame], decisions: DataFrame):
@@ -212,10 +212,11 @@ def link_records(frames: dict[str, DataFrame], decisions: DataFrame):
             F.col(id_col).cast("string").alias("source_record_id"),
             F.lit(system).alias("source_system"),
             F.col(patient_col).cast("string").alias("source_patient_id"),
-            _payload(df).alias("payload"),
+            _as_text(df).alias("_row"),
         )
         masters = decisions.where(F.col("source_system") == system).select("source_patient_id", "master_patient_id")
-        joined = keyed.join(masters, "source_patient_id", "left")
+        # The JSON object has the non-null columns. It is longer than the row, so it is made once rows need not be moved any more.
+        joined = keyed.join(masters, "source_patient_id", "left").withColumn("payload", F.to_json("_row")).drop("_row")
         linked.append(joined.where(F.col("master_patient_id").isNotNull()))
         rejects.append(
             joined.where(F.col("master_patient_id").isNull()).select(
